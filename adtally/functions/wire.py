@@ -30,7 +30,8 @@ def user_field(payload: Column) -> Column:
 
 def ad_field(payload: Column) -> Column:
     """The second field, or null when the payload has none."""
-    second = F.split_part(payload.cast("string"), F.lit(SEPARATOR), F.lit(2))
+    first_two = F.substring_index(payload.cast("string"), SEPARATOR, 2)
+    second = F.substring_index(first_two, SEPARATOR, -1)
     return F.when(has_more_fields(payload, than=1), F.make_valid_utf8(second))
 
 

@@ -120,11 +120,12 @@ def salted_join(
         return rows.join(table, list(keys), how)
     sample, stride = _sample(rows, rows.columns, piece_rows)
     # Only keys above a piece's size are listed, and there can't be more than MAX_PIECES of them.
-    fan_outs = small_copy(
+    hot_keys = (
         sample.groupBy(key.alias("_key"))
         .agg(F.ceil(F.count("*") * stride / piece_rows).alias("_tasks"))
         .where("_tasks > 1")
     )
+    fan_outs = rows.sparkSession.createDataFrame(hot_keys.toArrow(), hot_keys.schema)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.withColumn("_key", key).join(F.broadcast(fan_outs), "_key", "left")

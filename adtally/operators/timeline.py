@@ -24,7 +24,7 @@ class Fold:
     over: Callable[[str, WindowSpec], Column]
     # Aggregates a column to the summary of its piece, given the rows' position.
     summarize: Callable[[str, Column], Column]
-    # Combines the result inside the piece with the result over the other pieces.
+    # Combines the result inside the piece with the result across pieces, which may be null.
     combine: Callable[[str, str], Column]
 
 
@@ -40,23 +40,24 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sum(value: Column | str, frame: Callable[[WindowSpec], WindowSpec]) -> Fold:
+def sum_before(value: Column | str) -> Fold:
+    """The sum over the key's earlier rows, 0 if there are none."""
     return Fold(
         _column(value),
-        over=lambda name, window: F.zeroifnull(F.sum(name).over(frame(window))),
+        over=lambda name, window: F.zeroifnull(F.sum(name).over(_earlier(window))),
         summarize=lambda name, _: F.sum(name),
-        combine=lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside),
+        combine=lambda inside, across: F.col(inside) + F.zeroifnull(across),
     )
 
 
-def sum_before(value: Column | str) -> Fold:
-    """The sum over the key's earlier rows, 0 if there are none."""
-    return _sum(value, _earlier)
-
-
 def sum_overall(value: Column | str) -> Fold:
     """The sum over all rows of the key."""
-    return _sum(value, _whole)
+    return Fold(
+        _column(value),
+        over=lambda name, window: F.sum(name).over(_whole(window)),
+        summarize=lambda name, _: F.sum(name),
+        combine=lambda inside, across: F.coalesce(across, inside),
+    )
 
 
 def max_before(value: Column | str) -> Fold:

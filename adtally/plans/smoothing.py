@@ -25,18 +25,19 @@ def running_smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.select("seq", "clicked", "ad_id", "ts", "n", *AVERAGES, smoothed_ctr())
 
 
-def current_rates(signals: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """Each ad's signal counts, and its averages and rate after its last signal."""
-    return final_averages(signals, alpha).select(
-        "ad_id", F.expr("n - matches AS impressions"), "matches", "last_ts", *AVERAGES, smoothed_ctr()
+def report_current_rates(signals: DataFrame, folder: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Each ad's signal counts and last averages and rate, also written as text to ``folder``."""
+    impressions = F.expr("n - matches AS impressions")
+    rates = freeze(final_averages(signals, alpha), "final-averages").select(
+        "ad_id", impressions, "matches", "last_ts", *AVERAGES, smoothed_ctr()
     )
+    write_report(rates, folder)
+    return rates
 
 
-def latest_smoothed_ctr(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Each ad's current smoothed rate, also written as text lines to the folder ``report``."""
-    rates = freeze(current_rates(load_signals(spark, data_dir)), "current-rates")
-    write_report(rates, report or scratch_path(spark, "report"))
-    return rates
+def latest_smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's smoothed rate after the last of the stored signals."""
+    return report_current_rates(load_signals(spark, data_dir), scratch_path(spark, "report"))
 
 
 def chart_points(signals: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
