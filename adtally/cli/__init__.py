@@ -12,7 +12,7 @@ from adtally.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="adtally", description="Click-through analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="adtally", description="Click-through analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*live.COMMANDS, *batch.COMMANDS):
         subparser = commands.add_parser(

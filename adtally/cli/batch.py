@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.catalog import all_queries
 from adtally.cli.options import Commands
 from adtally.maintenance import backfills, daily_loads, saved_state
-from adtally.operators.events import distinct_signals
 from adtally.operators.windows import Windows
 from adtally.sources.tables import AD_EVENTS, AD_SIGNALS, KNOWN_USERS, SAVED_AVERAGES, Table, store
 
@@ -48,7 +47,7 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add("signals", "initial", "output", "alpha")
 def _merge_averages(spark: SparkSession, args: Namespace) -> None:
     """Bring saved moving averages up to date."""
-    signals = distinct_signals(_read_checked(spark, AD_SIGNALS, args.signals))
+    signals = _read_checked(spark, AD_SIGNALS, args.signals)
     initial = _read_checked(spark, SAVED_AVERAGES, args.initial) if args.initial else None
     saved_state.merge_averages(signals, args.output, initial, args.alpha)
 

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant
-from adtally.operators.events import (
-    complete_events,
-    countable_rows,
-    decode_records,
-    distinct_events,
-    distinct_signals,
-)
+from adtally.operators.events import complete_events, countable_rows, decode_records
 from adtally.sources.tables import AD_EVENTS, AD_SIGNALS
 from adtally.sources.topics import load_records
 
@@ -21,12 +15,7 @@ def load_countable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of the history, each once."""
-    return distinct_events(AD_EVENTS.load(spark, data_dir))
-
-
-def load_events_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of the history, for work that copies can't change."""
+    """The events of the history."""
     return complete_events(AD_EVENTS.load(spark, data_dir))
 
 
@@ -36,8 +25,8 @@ def load_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored signals, each once."""
-    return distinct_signals(AD_SIGNALS.load(spark, data_dir))
+    """The stored signals."""
+    return AD_SIGNALS.load(spark, data_dir)
 
 
 def last_arrival(history: DataFrame) -> Column:

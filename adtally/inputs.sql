@@ -106,8 +106,9 @@ smoothed AS NOT MATERIALIZED (
                0.001 * sum(if(clicked, 0, gain)) OVER so_far / gain AS impression_ma
         FROM (
             SELECT *,
-                   row_number() OVER (PARTITION BY source, ad_id ORDER BY ts, is_click, seq, clicked)
-                   AS n,
+                   row_number() OVER (
+                       PARTITION BY source, ad_id ORDER BY ts, is_click, seq, clicked
+                   ) AS n,
                    pow(0.999::DOUBLE, -n) AS gain
             FROM (
                 SELECT 'topics' AS source, * FROM topic_signals

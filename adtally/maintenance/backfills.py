@@ -9,7 +9,7 @@ from adtally.operators.matching import match_seen_users, to_signals
 from adtally.operators.smoothing import AVERAGES, DEFAULT_ALPHA, check_alpha, running_averages
 from adtally.operators.windows import Windows, windowed_ctr
 from adtally.sources.scratch import materialize, scratch_path
-from adtally.sources.tables import AD_EVENTS, store
+from adtally.sources.tables import AD_EVENTS, replace_partitions, replace_table
 
 
 def backfill_windows(history: DataFrame, output: str, windows: Windows = Windows()) -> DataFrame:
@@ -20,7 +20,7 @@ def backfill_windows(history: DataFrame, output: str, windows: Windows = Windows
     """
     rates = windowed_ctr(countable_rows(history), windows)
     dated = rates.withColumn("window_date", utc_date("window_start"))
-    return store(dated, output, partition_by="window_date")
+    return replace_partitions(dated, output, "window_date")
 
 
 def windowed_ctr_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,9 @@ def backfill_series(history: DataFrame, output: str, alpha: float = DEFAULT_ALPH
     """Match the history by user, smooth it, and replace the table of every ad's rate series."""
     check_alpha(alpha)
     matched = materialize(match_seen_users(complete_events(history)), "matched-events")
-    series = running_averages(to_signals(matched), alpha)
-    return store(series.select("seq", "clicked", "ad_id", "ts", *AVERAGES, smoothed_ctr()), output)
+    averages = running_averages(to_signals(matched), alpha)
+    series = averages.select("seq", "clicked", "ad_id", "ts", *AVERAGES, smoothed_ctr())
+    return replace_table(series, output)
 
 
 def smoothed_ctr_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ merged AS (
            coalesce(click_ma * decay, 0) + coalesce(click_gain, 0) AS clicks,
            coalesce(impression_ma * decay, 0) + coalesce(impression_gain, 0) AS impressions,
            coalesce(last_ts, make_timestamp(epoch_us(saved_at))) AS applied_until,
-           CASE WHEN saved_at IS NULL THEN 'inserted' WHEN n IS NULL THEN 'unchanged' ELSE 'updated' END
-           AS action
+           CASE WHEN saved_at IS NULL THEN 'inserted' WHEN n IS NULL THEN 'unchanged'
+                ELSE 'updated' END AS action
     FROM saved_averages FULL JOIN added USING (ad_id)
 )
 SELECT ad_id, clicks AS click_ma, impressions AS impression_ma,

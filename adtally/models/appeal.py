@@ -29,10 +29,9 @@ def adjust_for_audience(events: DataFrame, iterations: int = ITERATIONS) -> Data
     """
     pairs = materialize(viewer_counts(events), "viewer-counts")
     ads = _fit_ads(pairs.withColumn("eagerness", F.lit(1.0)))
-    line = Timeline.of(pairs, ["user_id"], ["ad_id"], row_id=["user_id", "ad_id"])
+    line = Timeline.of(pairs, ["user_id"], ["ad_id"])
     # Shuffled by user once. While the ads fit a broadcast, no iteration moves the pairs again.
-    by_user = line.rows.repartition(*line.partition).sortWithinPartitions(*line.partition, "ad_id")
-    with cached(by_user):
+    with cached(line.rows) as by_user:
         for _ in range(iterations - 1):
             rated = lookup(by_user, ads.select("ad_id", "adjusted_ctr"), ["ad_id"])
             totals = replace(line, rows=rated).annotate(
@@ -40,7 +39,8 @@ def adjust_for_audience(events: DataFrame, iterations: int = ITERATIONS) -> Data
                 expected=sum_overall(F.expr("impressions * adjusted_ctr")),
             )
             ads = _fit_ads(totals.selectExpr("*", "(1 + observed) / (1 + expected) AS eagerness"))
-    return ads.select("ad_id", "impressions", "clicks", count_ctr().alias("raw_ctr"), "adjusted_ctr")
+    raw_ctr = count_ctr().alias("raw_ctr")
+    return ads.select("ad_id", "impressions", "clicks", raw_ctr, "adjusted_ctr")
 
 
 def audience_adjusted_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

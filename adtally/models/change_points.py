@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, period_number
 from adtally.inputs import load_signals
+from adtally.operators.events import distinct_signals
 
 # A cut must raise the binomial log-likelihood by more than this.
 MIN_GAIN = 6.0
@@ -59,7 +60,8 @@ def steady_periods(signals: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
         )
 
     return (
-        signals.groupBy("ad_id", period_number("ts", MINUTE).alias("minute"))
+        distinct_signals(signals)
+        .groupBy("ad_id", period_number("ts", MINUTE).alias("minute"))
         .agg(F.expr("count_if(NOT clicked) AS impressions"), F.count_if("clicked").alias("matches"))
         .groupBy("ad_id")
         .applyInPandas(segment, _SEGMENTS_SCHEMA)

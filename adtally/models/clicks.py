@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import DAY, HOUR, period_start, shifted
 from adtally.models.holdout import PRIOR_RATE, Backtest, report_evaluation, start_of_last_day
 from adtally.operators.attribution import ATTRIBUTION_WINDOW, impression_outcomes
-from adtally.operators.events import distinct_events
+from adtally.operators.events import complete_events
 from adtally.operators.skew import lookup
 from adtally.operators.timeline import sum_before, sweep
 from adtally.operators.windows import period_counts
@@ -58,16 +58,18 @@ def _ad_history(events: DataFrame) -> DataFrame:
         for scope, since in (("ad", Window.unboundedPreceding), ("recent", -DAY))
         for kind in ("impressions", "clicks")
     )
-    return period_counts(events, HOUR, "hour_start").select("ad_id", "hour_start", *counts)
+    hours = period_counts(events.drop("user_id").distinct(), HOUR, "hour_start")
+    return hours.select("ad_id", "hour_start", *counts)
 
 
 def describe_impressions(events: DataFrame) -> DataFrame:
     """Each impression with its outcome, ``clicked``, and a column for each of the ``FEATURES``."""
-    impressions = (
+    impressions = materialize(
         impression_outcomes(events)
         .select("seq", "ad_id", "ts", "clicked", period_start("ts", HOUR).alias("hour_start"))
         .join(_counts_before(events, ["user_id"], "user"), "seq")
-        .join(_counts_before(events, ["user_id", "ad_id"], "pair"), "seq")
+        .join(_counts_before(events, ["user_id", "ad_id"], "pair"), "seq"),
+        "impression-histories",
     )
     return lookup(impressions, _ad_history(events), ["ad_id", "hour_start"]).selectExpr(
         "seq", "ad_id", "ts", "clicked", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
@@ -85,7 +87,7 @@ def fit_probability(examples: DataFrame) -> Column:
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(labelled)
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return F.least(F.greatest(probability, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
+    return PROBABILITY_MARGIN + (1 - 2 * PROBABILITY_MARGIN) * probability
 
 
 def _log_loss(probability: Column) -> Column:
@@ -98,7 +100,7 @@ def predict_clicks(history: DataFrame, output: str) -> Backtest:
     The baseline for the log loss always predicts the clicked share of the days before.
     """
     cut, ts = start_of_last_day(history), F.col("ts")
-    described = materialize(describe_impressions(distinct_events(history)), "click-features")
+    described = describe_impressions(complete_events(history))
     # Impressions just before the cut are left out, as later events decide their outcome.
     probability = fit_probability(described.where(ts < shifted(cut, -ATTRIBUTION_WINDOW)))
     scored = described.where(ts >= cut).withColumn("probability", probability)

@@ -26,10 +26,12 @@ def forecast_hours(past: DataFrame, wanted: DataFrame, cut: Column, overall: flo
     """
     hour_of_day = F.pmod(period_number("hour_start", HOUR), F.lit(24)).alias("hour_of_day")
     past = past.select("*", hour_of_day)
-    hour_rate = f"(sum(clicks) + {overall * HOUR_STEADINESS}D) / (sum(impressions) + {HOUR_STEADINESS})"
+    hour_rate = (F.sum("clicks") + overall * HOUR_STEADINESS) / (
+        F.sum("impressions") + HOUR_STEADINESS
+    )
     # One row for each of the 24 hours of the day.
     lifts = F.broadcast(
-        past.groupBy("hour_of_day").agg(F.expr(f"try_divide({hour_rate}, {overall}D) AS lift"))
+        past.groupBy("hour_of_day").agg(F.try_divide(hour_rate, F.lit(overall)).alias("lift"))
     )
     levels = (
         past.join(lifts, "hour_of_day")

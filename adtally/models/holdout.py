@@ -27,9 +27,9 @@ def start_of_last_day(history: DataFrame) -> Column:
 
 
 def report_evaluation(scores: DataFrame, metric: str, output: str) -> DataFrame:
-    """Log one row of ``model`` and ``baseline`` scores and keep it as JSON in ``output/evaluation``."""
+    """Log one row of ``model`` and ``baseline`` scores and keep it in ``output/evaluation``."""
     row, path = scores.select(F.lit(metric).alias("metric"), "*"), f"{output}/evaluation"
-    row.write.mode("overwrite").json(path)
+    row.write.json(path)
     stored = scores.sparkSession.read.schema(row.schema).json(path)
     _log.info("%s: model %s, baseline %s", *stored.first())
     return stored

@@ -69,12 +69,12 @@ def score_users(events: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataF
         z_scores[f"{name}_z"] = (F.col(name) - median) / max(upper - median, MIN_SPREAD)
 
     score = F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in z_scores))
-    strongest = F.greatest(*(F.expr(f"struct({name}_z AS z, '{name}' AS name)") for name in _TRAITS))
+    labelled = (F.expr(f"struct({name}_z AS z, '{name}' AS name)") for name in _TRAITS)
     return (
         traits.withColumns(z_scores)
         .select("user_id", "impressions", "clicks", *z_scores, score.alias("score"))
         .withColumn("suspicious", F.col("score") >= threshold)
-        .withColumn("reason", F.when(F.col("suspicious"), strongest["name"]))
+        .withColumn("reason", F.when(F.col("suspicious"), F.greatest(*labelled)["name"]))
     )
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.inputs import load_events_with_copies
+from adtally.inputs import load_events
 from adtally.operators.audience import audience_sizes
 from adtally.sources.scratch import freeze
 
@@ -92,4 +92,4 @@ def shrink_rates(events: DataFrame) -> DataFrame:
 
 def shrunk_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steadied rate of every ad in the history."""
-    return shrink_rates(load_events_with_copies(spark, data_dir))
+    return shrink_rates(load_events(spark, data_dir))

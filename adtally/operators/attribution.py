@@ -1,7 +1,7 @@
 """Tying clicks to the impressions of the same user and ad, without joining the two.
 
 A join would pair every impression of a busy user with every click. These operators walk along
-the user's events for the ad instead, so their cost is linear. They all take distinct events.
+the user's events for the ad instead, so their cost is linear.
 """
 
 from pyspark.sql import DataFrame

@@ -11,13 +11,18 @@ SKETCH_PRECISION = 14
 
 def viewer_counts(events: DataFrame) -> DataFrame:
     """``impressions`` and ``clicks`` for each user and ad with an impression."""
-    return events.groupBy("user_id", "ad_id").agg(*kind_counts()).where("impressions > 0")
+    originals = events.drop("ts").distinct()
+    return originals.groupBy("user_id", "ad_id").agg(*kind_counts()).where("impressions > 0")
 
 
 def audience_sizes(events: DataFrame) -> DataFrame:
-    """The exact numbers of ``viewers`` and ``clickers`` per ad. Copies of events don't matter."""
-    return viewer_counts(events).groupBy("ad_id").agg(
-        F.count("*").alias("viewers"), F.count_if(F.col("clicks") > 0).alias("clickers")
+    """The exact numbers of ``viewers`` and ``clickers`` per ad."""
+    return (
+        events.groupBy("user_id", "ad_id")
+        .agg(F.expr("bool_or(NOT is_click) AS viewed"), F.bool_or("is_click").alias("clicked"))
+        .where("viewed")
+        .groupBy("ad_id")
+        .agg(F.count("*").alias("viewers"), F.count_if("clicked").alias("clickers"))
     )
 
 

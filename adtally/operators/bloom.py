@@ -25,6 +25,8 @@ DEFAULT_CAPACITY = 100_000
 DEFAULT_ERROR_RATE = 0.01
 MIN_SHARDS = 32
 ROWS_PER_SHARD = 1_000_000
+# In a smaller shard, chance would pile up enough users to spoil the error rate.
+MIN_SHARD_CAPACITY = 1_000
 
 _EVENT_SCHEMA = "seq BIGINT, ad_id STRING, is_click BOOLEAN, ts BIGINT"
 _ROUTED_SCHEMA = f"{_EVENT_SCHEMA}, user_hash BIGINT, period BIGINT, matched BOOLEAN"
@@ -74,12 +76,12 @@ class BloomSpec:
         users, rows = (
             events.groupBy(period.alias("period"))
             .agg(F.approx_count_distinct("user_id").alias("users"), F.count("*").alias("rows"))
-            .agg(F.zeroifnull(F.max("users")), F.zeroifnull(F.max("rows")))
+            .agg(F.zeroifnull(F.max("users")), F.zeroifnull(F.sum("rows")))
             .first()
         )
-        # A quarter more than estimated covers five standard errors of the distinct count.
-        capacity = max(self.capacity, math.ceil(users * 1.25))
         shards = max(self.min_shards, math.ceil(rows / ROWS_PER_SHARD))
+        # A quarter more than estimated covers five standard errors of the distinct count.
+        capacity = max(self.capacity, math.ceil(users * 1.25), shards * MIN_SHARD_CAPACITY)
         return BloomSpec(capacity, self.error_rate, self.rotation, shards)
 
 
@@ -87,21 +89,12 @@ class _Shard:
     """The bits of one shard for the current period and, when rotating, the one before it."""
 
     def __init__(self, spec: BloomSpec, saved: tuple[int, bytes, bytes] | None = None):
-        self.size, self.hashes = spec.shard_bytes * 8, hashes_for(spec.error_rate)
-        self.period, *stored = saved or (None, b"", b"")
-        self.current, self.previous = (self._unpack(bits) for bits in stored)
-
-    def _unpack(self, stored: bytes) -> np.ndarray:
-        if not stored:
-            return np.zeros(self.size, dtype=bool)
-        return np.unpackbits(np.frombuffer(stored, dtype=np.uint8)).astype(bool)
+        self._size, self._hashes = spec.shard_bytes, hashes_for(spec.error_rate)
+        self._period, current, self._previous = saved or (None, b"", b"")
+        self._current = bytearray(current)
 
     def saved(self) -> tuple[int, bytes, bytes]:
-        current, previous = (
-            np.packbits(bits).tobytes() if bits.any() else b""
-            for bits in (self.current, self.previous)
-        )
-        return self.period, current, previous
+        return self._period, bytes(self._current), bytes(self._previous)
 
     def match(self, events: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
         """Decide ``matched`` for the events that aren't known matches yet, and remember them."""
@@ -112,19 +105,25 @@ class _Shard:
         return events[_MATCHED_COLUMNS]
 
     def _advance(self, period: int) -> None:
-        if self.period is None or period > self.period:
-            self.previous = self.current if self.period == period - 1 else self._unpack(b"")
-            self.period, self.current = period, self._unpack(b"")
+        if self._period is None or period > self._period:
+            self._previous = self._current if self._period == period - 1 else b""
+            self._period, self._current = period, bytearray(self._size)
 
     def _add(self, user_hashes: np.ndarray) -> np.ndarray:
         """Add users in turn; for each, whether the memory held them just before."""
         start, stride = user_hashes & 0xFFFFFFFF, (user_hashes >> 32) & 0xFFFFFFFF
-        bits = (start[:, None] + stride[:, None] * np.arange(self.hashes)) % self.size
-        turn = np.arange(len(bits))[:, None]
-        set_in_turn = np.where(self.current, -1, len(bits))
-        np.minimum.at(set_in_turn, bits, turn)
-        self.current = set_in_turn < len(bits)
-        return (set_in_turn[bits] < turn).all(axis=1) | self.previous[bits].all(axis=1)
+        bits = (start[:, None] + stride[:, None] * np.arange(self._hashes)) % (8 * self._size)
+        places, masks = bits // 8, (1 << bits % 8).astype(np.uint8)
+
+        def set_in(memory: bytes) -> np.ndarray:
+            return (np.frombuffer(memory, np.uint8)[places] & masks) > 0
+
+        set_just_now = pd.Series(bits.ravel()).duplicated().to_numpy().reshape(bits.shape)
+        held = (set_in(self._current) | set_just_now).all(axis=1)
+        if self._previous:
+            held |= set_in(self._previous).all(axis=1)
+        np.bitwise_or.at(np.frombuffer(self._current, np.uint8), places, masks)
+        return held
 
 
 def _by_shard(events: DataFrame, spec: BloomSpec, order: Sequence[str]) -> GroupedData:

@@ -42,7 +42,8 @@ def _tile_pairs(baskets: DataFrame, tiles: int) -> DataFrame:
     """Each user's baskets side by side, for every two tiles in which they have ads."""
     if tiles <= 1:
         return baskets.selectExpr("tile AS upper", "tile AS lower", "ads AS left", "ads AS right")
-    left, right = baskets.toDF("user_id", "upper", "left"), baskets.toDF("user_id", "lower", "right")
+    left = baskets.toDF("user_id", "upper", "left")
+    right = baskets.toDF("user_id", "lower", "right")
     paired = left.join(right, "user_id").where("upper <= lower").drop("user_id")
     return paired.sortWithinPartitions("upper", "lower")
 

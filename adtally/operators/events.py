@@ -3,6 +3,10 @@
 An *event* is ``(seq, user_id, ad_id, is_click, ts)``. A *signal* is ``(seq, ad_id, clicked, ts)``:
 ``clicked`` is false when an impression happened and true when a match did. Ids are text and
 compare verbatim, so ``7``, ``07`` and the empty string are three ads.
+
+Repeated deliveries leave exact copies of events and signals. They are not removed up front, as
+most operators can drop them in a shuffle that they need anyway. Any function that takes
+``events`` or ``signals`` counts a copy once; one that takes ``rows`` counts every delivery.
 """
 
 from typing import Literal
@@ -100,15 +104,10 @@ def countable_rows(history: DataFrame) -> DataFrame:
 
 
 def complete_events(history: DataFrame) -> DataFrame:
-    """The complete events among history rows. Copies stay, which saves a shuffle."""
+    """The complete events among history rows."""
     return countable_rows(history).where("user_id IS NOT NULL").select(*EVENT_COLUMNS)
 
 
-def distinct_events(history: DataFrame) -> DataFrame:
-    """``complete_events`` without the copies that repeated deliveries left."""
-    return complete_events(history).distinct()
-
-
 def distinct_signals(signals: DataFrame) -> DataFrame:
     """Signals that name an ad, each once."""
     return signals.where("ad_id IS NOT NULL").distinct()

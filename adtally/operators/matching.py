@@ -4,9 +4,6 @@ Under the *seen-before* rule an event is a match when its user had any earlier e
 matter which kind came first, so a click that overtakes its impression still counts. The rule is
 right for traffic with a fresh user id per impression; a returning user's next impression counts
 as a click too. The *opposite-kind* rule is the one for returning users.
-
-Both rules only need each user's first events. Those come from an aggregate, which Spark combines
-before the shuffle, so a user with a third of all events costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -15,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import interval, shifted
-from adtally.operators.events import HISTORY_ORDER
+from adtally.operators.events import EVENT_COLUMNS, HISTORY_ORDER
+from adtally.operators.timeline import Timeline, sum_before
 
 
 def first_events(events: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
@@ -47,27 +45,24 @@ def first_events_per_period(
     )
 
 
-def match_all_but(events: DataFrame, unmatched: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace ``user_id`` by ``matched``, which is false for the events listed in ``unmatched``.
-
-    The join is on the events' unique position, so it has no hot key.
-    """
-    listed = unmatched.select(*order, F.lit(False).alias("matched"))
-    return events.drop("user_id").join(listed, list(order), "left").fillna({"matched": True})
-
-
 def match_seen_users(
     events: DataFrame, order: Sequence[str] = HISTORY_ORDER, known_users: DataFrame | None = None
 ) -> DataFrame:
-    """Each event once, with ``matched`` by the seen-before rule. ``events`` may hold copies.
+    """Each event once, with ``matched`` by the seen-before rule in place of ``user_id``.
 
     Users in ``known_users`` were seen before the first event.
     """
-    firsts = first_events(events, order)
+    sightings = events.selectExpr(*EVENT_COLUMNS, "true AS is_event")
     if known_users is not None:
-        firsts = firsts.join(known_users.select("user_id").distinct(), "user_id", "left_anti")
-    # Dropping copies by position leaves the rows partitioned and sorted as the join needs them.
-    return match_all_but(events.dropDuplicates(list(order)), firsts.select("first.*"), order)
+        placeholders = ("0 AS seq", "false AS is_click", "timestamp(0) AS ts", "false AS is_event")
+        known = known_users.selectExpr("user_id", *placeholders)
+        sightings = sightings.unionByName(known, allowMissingColumns=True)
+    return (
+        Timeline.of(sightings, ["user_id"], ["is_event", *order])
+        .annotate(earlier=sum_before(F.lit(1)))
+        .where("is_event")
+        .selectExpr("seq", "ad_id", "is_click", "ts", "earlier > 0 AS matched")
+    )
 
 
 def to_signals(matched_events: DataFrame) -> DataFrame:
@@ -80,10 +75,7 @@ def to_signals(matched_events: DataFrame) -> DataFrame:
 
 
 def opposite_kind_signals(events: DataFrame) -> DataFrame:
-    """Signals with one match per user and ad, at the event that completes the pair of kinds.
-
-    ``events`` may hold copies.
-    """
+    """Signals with one match per user and ad, at the event that completes the pair of kinds."""
     position, is_click = F.struct(*HISTORY_ORDER), F.col("is_click")
     matches = (
         events.groupBy("user_id", "ad_id")

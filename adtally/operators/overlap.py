@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.components import component_roots
 from adtally.operators.skew import lookup
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 # A user with up to this many slots is expanded into at most 2 ** FEW_SLOTS subsets.
 FEW_SLOTS = 8
@@ -88,8 +88,9 @@ def _links_by_probing(visits: DataFrame, least_shared: int) -> _Links:
         f"pmod(xxhash64(user_id), {parts}) AS part",
     )
     pair = ["user_id", "weight", "other", "other_weight", "other_probes"]
-    candidates = probes.join(others, ["slot", "part"]).groupBy(*pair).count()
-    linked = freeze(
+    meetings = probes.join(others, ["slot", "part"]).groupBy(*pair).count()
+    candidates = materialize(meetings, "candidate-pairs")
+    linked = materialize(
         lookup(candidates, skipped, ["user_id"])
         .join(others.select("other", "slot", "part"), ["other", "slot"], "left")
         .groupBy(*pair)
@@ -99,7 +100,7 @@ def _links_by_probing(visits: DataFrame, least_shared: int) -> _Links:
     )
     unasked = linked.where("NOT other_probes").select("other", "weight")
     return _Links(
-        partners=linked.select("user_id", "other_weight").union(unasked).toDF("user_id", "partners"),
+        partners=linked.selectExpr("user_id", "other_weight AS partners").union(unasked),
         edges=linked.select("user_id", "other"),
     )
 
@@ -111,12 +112,12 @@ def linked_groups(visits: DataFrame, least_shared: int) -> DataFrame:
     ``crowd``. ``links`` counts a user's direct partners. ``group_id`` is the least user that a
     chain of links leads to.
     """
-    sets = freeze(_slot_sets(visits, least_shared), "slot-sets")
+    sets = materialize(_slot_sets(visits, least_shared), "slot-sets")
     twins = sets.groupBy("size", "fingerprint").agg(
         F.min("user_id").alias("leader"), F.count("*").alias("weight")
     )
     leaders = twins.selectExpr("leader AS user_id", "size", "weight")
-    weighted = freeze(lookup(visits, leaders, ["user_id"], "inner"), "weighted-visits")
+    weighted = materialize(lookup(visits, leaders, ["user_id"], "inner"), "weighted-visits")
 
     few = _links_by_subsets(weighted.where(F.col("size") <= FEW_SLOTS), least_shared)
     many = _links_by_probing(weighted, least_shared)

@@ -2,9 +2,8 @@
 
 One ad or one anonymous user id can own a third of the traffic. Aggregates cope with that by
 themselves, because Spark combines rows before the shuffle. Window functions and joins don't, so
-they get their partitioning from here. Sizes are estimated from a hash sample of the column
-``row_id``; Spark pushes that filter down to the scan, past de-duplication and explodes. A wrong
-estimate makes tasks uneven but never changes a result.
+they get their partitioning from here. Sizes are estimated from a sample. A wrong estimate makes
+tasks uneven but never changes a result.
 """
 
 from collections.abc import Sequence
@@ -20,79 +19,74 @@ IS_HOT = "_is_hot"
 
 # Keys with fewer rows than this session setting are never split.
 MIN_PIECE_ROWS_SETTING = "spark.adtally.minPieceRows"
-MIN_PIECE_ROWS = 5_000
+MIN_PIECE_ROWS = 30_000
 PIECES_PER_PARTITION = 4
+# Pieces grow with the input so that they never number more. That bounds the broadcasts below.
 MAX_PIECES = 16_384
-SAMPLES_PER_PIECE = 32
+SAMPLES_PER_PIECE = 64
 
 
-def _sample(rows: DataFrame, row_id: Sequence[str], piece_rows: int) -> tuple[DataFrame, int]:
-    """A sample just dense enough to see pieces of that size, and the rows per sampled row."""
-    stride = max(1, piece_rows // SAMPLES_PER_PIECE)
-    return rows.where(F.xxhash64(*row_id) % stride == 0), stride
+def _sample(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
+    """A sample just dense enough to see pieces of that size, and its rows per piece."""
+    per_piece = min(piece_rows, SAMPLES_PER_PIECE)
+    return rows.sample(fraction=per_piece / piece_rows, seed=0), per_piece
 
 
-def _piece_rows(rows: DataFrame, key: Column, row_id: Sequence[str]) -> int | None:
-    """The most rows of one key that a task should get, or None if no key has more."""
+def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
+    """A ``_sample`` for pieces that suit the number of tasks; None if every key fits in one."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
     pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
-    sample, stride = _sample(rows, row_id, least)
-    histogram = sample.groupBy(key % (8 * pieces)).count()
-    total, largest = histogram.agg(F.sum("count"), F.max("count")).first()
-    if total is None:
-        return None
-    piece_rows = max(least, total * stride // pieces)
-    return piece_rows if largest * stride > piece_rows else None
+    probe, per_least = _sample(rows, least)
+    histogram = probe.groupBy(F.xxhash64(F.lit(0), *keys) % (4 * pieces)).count()
+    sizes = [count * least // per_least for _, count in histogram.collect()]
+    piece_rows = max(least, sum(sizes) // pieces)
+    return _sample(rows, piece_rows) if max(sizes, default=0) > piece_rows else None
 
 
-def _cut_points(
-    rows: DataFrame, key: Column, position: Column, row_id: Sequence[str]
-) -> tuple[DataFrame, int] | None:
-    """Per hot key the sorted positions that cut it evenly, and the most that any key has.
+def _in_memory(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A fixed copy of a table with at most one row per piece, and its number of rows."""
+    table = rows.toArrow()
+    return rows.sparkSession.createDataFrame(table, rows.schema).coalesce(1), table.num_rows
 
-    The sample thins out as the input grows, so there are about ``MAX_PIECES`` cuts at most.
-    """
-    piece_rows = _piece_rows(rows, key, row_id)
-    if piece_rows is None:
-        return None
-    sample, stride = _sample(rows, row_id, piece_rows)
-    cuts = (
-        sample.select(key.alias("_key"), position.alias("position"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("position")))
-        .where(f"place % {-(-piece_rows // stride)} = 0")
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-    )
-    found = cuts.toArrow()
-    if found.num_rows == 0:
-        return None
-    most = max(len(positions) for positions in found["_cuts"])
-    return F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema)), most
+
+def _locate(
+    rows: DataFrame, cut_rows: DataFrame, cut_count: int, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``PIECE``, the number of its key's cuts that a row has reached, and ``IS_HOT``."""
+    # Without keys all rows are one key. A literal would turn the hash join into a nested loop.
+    key = (F.xxhash64(*keys) if keys else F.xxhash64(*order) % 1).alias("_key")
+    position = F.struct(*order).alias("_position")
+    cuts = cut_rows.groupBy(key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    located = rows.select("*", key, position, F.lit(0).alias(PIECE))
+    located = located.join(F.broadcast(cuts), "_key", "left")
+    # A binary search, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        advance = f"IF(get(_cuts, {PIECE} + {step - 1}) <= _position, {step}, 0)"
+        located = located.withColumn(PIECE, F.expr(f"{PIECE} + {advance}"))
+    return located.select(*rows.columns, PIECE, F.isnotnull("_cuts").alias(IS_HOT))
 
 
-def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str]
-) -> DataFrame | None:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Cut each hot key into consecutive pieces of similar size; None if there is no hot key.
 
     Adds ``PIECE``, which rises with ``order`` and is 0 for all other keys, and ``IS_HOT``. Cuts
-    are made on the whole of ``order``, so even rows that share one instant are spread out.
+    are made on the whole of ``order``, so even rows that share one instant are spread out. Rows
+    of a key that tie in ``order`` must be copies, and some of those are removed on the way.
     """
-    # Without keys all rows are one key. A literal would turn the hash join into a nested loop.
-    key = F.xxhash64(*keys) if keys else F.xxhash64(*order) % 1
-    position = F.struct(*order)
-    found = _cut_points(rows, key, position, row_id)
-    if found is None:
+    sampled = _sample_if_skewed(rows, keys)
+    if sampled is None:
         return None
-    cuts, most = found
-    located = rows.withColumns({"_key": key, "_position": position, PIECE: F.lit(0)})
-    located = located.join(cuts, "_key", "left")
-    # A binary search, unrolled so that it stays in generated code.
-    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
-        advance = f"IF(get(_cuts, {PIECE} + {step - 1}) <= _position, {step}, 0)"
-        located = located.withColumn(PIECE, F.expr(f"{PIECE} + {advance}"))
-    return located.select(*rows.columns, PIECE, F.isnotnull("_cuts").alias(IS_HOT))
+    sample, per_piece = sampled
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    picked = sample.withColumn("_place", place).where(f"_place % {per_piece} = 0").drop("_place")
+    cut_rows, cut_count = _in_memory(picked.distinct())
+    if cut_count == 0:
+        return None
+    # A mass of copies can't be cut. But if it is as large as a piece, it was picked as a cut, so
+    # replacing the rows at each cut by a single one gets rid of it before the shuffle.
+    others = rows.join(F.broadcast(cut_rows), [*keys, *order], "left_anti").select(*rows.columns)
+    return _locate(others.union(cut_rows), cut_rows, cut_count, keys, order)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -114,21 +108,15 @@ def salted_join(
     Only the ``table`` rows of hot keys are replicated. The salt is a hash of the row and its input
     partition: exact copies are spread too, and a retried task deals the same way.
     """
-    key = F.xxhash64(*keys)
-    piece_rows = _piece_rows(rows, key, rows.columns)
-    if piece_rows is None:
+    sampled = _sample_if_skewed(rows, keys)
+    if sampled is None:
         return rows.join(table, list(keys), how)
-    sample, stride = _sample(rows, rows.columns, piece_rows)
-    # Only keys above a piece's size are listed, and there can't be more than MAX_PIECES of them.
-    hot_keys = (
-        sample.groupBy(key.alias("_key"))
-        .agg(F.ceil(F.count("*") * stride / piece_rows).alias("_tasks"))
-        .where("_tasks > 1")
-    )
-    fan_outs = rows.sparkSession.createDataFrame(hot_keys.toArrow(), hot_keys.schema)
+    sample, per_piece = sampled
+    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / per_piece).alias("_tasks"))
+    hot_keys, _ = _in_memory(sizes.where("_tasks > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key", key).join(F.broadcast(fan_outs), "_key", "left")
+        sized = side.join(F.broadcast(hot_keys), list(keys), "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     tasks = F.coalesce("_tasks", F.lit(1))

@@ -66,7 +66,6 @@ def _within_pieces(line: Timeline, alphas: Sequence[float]) -> DataFrame:
     The running sum uses weights that grow from signal to signal. It starts afresh in blocks of
     one horizon, before they overflow, and only the block before can still matter.
     """
-    in_piece = Window.partitionBy(*line.partition).orderBy(*line.order)
     in_block = Window.partitionBy(*line.partition, "alpha", "block").orderBy("n")
     in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*line.partition, "alpha").orderBy("block", "n")
@@ -79,7 +78,7 @@ def _within_pieces(line: Timeline, alphas: Sequence[float]) -> DataFrame:
         block_end = F.last(F.expr(f"IF(n % horizon = 0, {name}, NULL)"), True).over(earlier)
         return F.col(name) + F.zeroifnull(block_end) * F.expr("(1 - alpha) / gain")
 
-    numbered = line.rows.withColumn("n", F.row_number().over(in_piece).cast("long"))
+    numbered = line.rows.withColumn("n", F.row_number().over(line.in_piece).cast("long"))
     return (
         _per_alpha(numbered, alphas)
         .selectExpr(
@@ -150,6 +149,7 @@ def running_averages(
     """Each signal with its place ``n`` among its ad's signals and both averages after it.
 
     Signals go in the ``order`` of their events, and an event's false signal before its true one.
+    Copies count once, and signals without an ad not at all.
     """
     return running_averages_by_alpha(signals, [alpha], order).drop("alpha")
 

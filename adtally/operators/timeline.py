@@ -6,7 +6,7 @@ piece. When no key is large it is a plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def first_after(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``keys``, which are never null, and sorted by ``order`` within each key."""
+    """Rows grouped by ``keys`` and sorted by ``order`` within each key; neither is ever null."""
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -101,30 +101,34 @@ class Timeline:
     is_split: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        row_id: Sequence[str] = ("seq",),
-    ) -> "Timeline":
-        """Sample ``rows`` by the nearly unique columns ``row_id`` and split the keys that need it.
-
-        ``rows`` is evaluated more than once, so materialize it first if that is expensive.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Split the keys that need it. Rows of a key that tie in ``order`` are copies; one stays.
+
+        Copies lie side by side once a piece is sorted, so dropping them takes no extra shuffle.
+        ``rows`` is evaluated more than once: materialize it first if that is expensive.
         """
-        pieces = split_hot_keys(rows, keys, order, row_id)
+        pieces = split_hot_keys(rows, keys, order)
         is_split = pieces is not None
-        return cls(pieces if is_split else rows, tuple(keys), tuple(order), is_split)
+        line = cls(pieces if is_split else rows, tuple(keys), tuple(order), is_split)
+        previous = F.struct(*(F.lag(name).over(line.in_piece).alias(name) for name in order))
+        is_copy = previous == F.struct(*order)
+        originals = line.rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        return replace(line, rows=originals)
 
     @property
     def partition(self) -> list[str]:
         """The columns that name one piece."""
-        return [*self.keys, PIECE] if self.is_split else [*self.keys]
+        # With IS_HOT among them, Spark applies a filter on it before the shuffle.
+        return [*self.keys, PIECE, IS_HOT] if self.is_split else [*self.keys]
+
+    @property
+    def in_piece(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def annotate(self, **folds: Fold) -> DataFrame:
         """The rows with one more column per fold."""
         rows = self.rows.withColumns({name: fold.value for name, fold in folds.items()})
-        in_piece = Window.partitionBy(*self.partition).orderBy(*self.order)
+        in_piece = self.in_piece
         inside = rows.withColumns({name: fold.over(name, in_piece) for name, fold in folds.items()})
         if not self.is_split:
             return inside
@@ -150,7 +154,7 @@ class Timeline:
 def number_values(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column, each with its ``place`` from 0 and the number ``places``."""
     values = freeze(rows.select(column).distinct(), f"distinct-{column}")
-    line = Timeline.of(values, [], [column], row_id=[column])
+    line = Timeline.of(values, [], [column])
     return line.annotate(place=sum_before(F.lit(1)), places=sum_overall(F.lit(1)))
 
 
@@ -160,14 +164,13 @@ def sweep(events: DataFrame, keys: Sequence[str], **marks: Column) -> Timeline:
     This answers range questions without a range join: an event adds 1 where it comes into range
     and takes 1 away where it leaves, and a running sum counts what is in range. Every row has
     the instant in ``at`` and a boolean column per mark. A null instant gives no row. Rows of one
-    instant go in the order in which the marks are passed, and then by ``seq``.
+    instant go in the order in which the marks are passed, and then by ``seq``, which must tell
+    the events of a mark apart.
     """
-    marked = (
-        events.select("*", F.posexplode(F.array(*marks.values())).alias("mark", "at"))
-        .where("at IS NOT NULL")
-        .selectExpr("*", *(f"mark = {place} AS {name}" for place, name in enumerate(marks)))
-    )
-    return Timeline.of(marked, keys, ("at", "mark", "seq"))
+    marked = events.select("*", F.posexplode(F.array(*marks.values())).alias("mark", "at"))
+    line = Timeline.of(marked.where("at IS NOT NULL"), keys, ("at", "mark", "seq"))
+    flags = (f"mark = {place} AS {name}" for place, name in enumerate(marks))
+    return replace(line, rows=line.rows.selectExpr("*", *flags))
 
 
 def in_range(enters: str, leaves: str, only: Column | None = None) -> Fold:

@@ -60,7 +60,8 @@ def windowed_counts(
     events: DataFrame, keys: Sequence[str] = ("ad_id",), windows: Windows = Windows()
 ) -> DataFrame:
     """The number of events, as ``records``, for each window and key that has any."""
-    return sliding_aggregate(events, windows, keys, [F.count("*").alias("records")], sums("records"))
+    per_pane = [F.count("*").alias("records")]
+    return sliding_aggregate(events, windows, keys, per_pane, sums("records"))
 
 
 def ctr_from_counts(impressions: DataFrame, clicks: DataFrame) -> DataFrame:

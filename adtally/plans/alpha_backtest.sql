@@ -2,8 +2,8 @@ WITH series AS (
     SELECT *, unnest([10, 100, 1000, 10000]) AS inverse_alpha
     FROM (
         SELECT ad_id, count(*) - 1 AS scored,
-               list({'c': clicked::DOUBLE, 'i': 0::DOUBLE, 'error': 0::DOUBLE} ORDER BY ts, seq, clicked)
-               AS signals
+               list({'c': clicked::DOUBLE, 'i': 0::DOUBLE, 'error': 0::DOUBLE}
+                    ORDER BY ts, seq, clicked) AS signals
         FROM stored_signals
         GROUP BY ad_id
     )

@@ -1,5 +1,7 @@
 """Rates that credit each click to the impression behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from adtally.operators.attribution import (
 CLOCK_TOLERANCE = MINUTE
 # Exposures beyond this are reported together with it.
 LAST_EXPOSURE = 10
+FREQUENCY_CAPS = (1, 2, 3, 5, 10)
 
 
 def attribute_clicks(
@@ -93,3 +96,24 @@ def fatigue_curves(events: DataFrame, last_exposure: int = LAST_EXPOSURE) -> Dat
 def ctr_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the history's users tire of each ad."""
     return fatigue_curves(load_events(spark, data_dir))
+
+
+def compare_frequency_caps(events: DataFrame, caps: Sequence[int] = FREQUENCY_CAPS) -> DataFrame:
+    """What each ad would have saved and lost if no user had seen it more than ``cap`` times."""
+    return (
+        fatigue_curves(events, last_exposure=max(caps) + 1)
+        .withColumn("cap", F.explode(F.lit(list(caps))))
+        .groupBy("ad_id", "cap")
+        .agg(
+            F.expr("sum(IF(exposure <= cap, impressions, 0)) AS kept_impressions"),
+            F.expr("sum(IF(exposure <= cap, clicked_impressions, 0)) AS kept_clicks"),
+            F.expr("sum(IF(exposure > cap, impressions, 0)) AS saved_impressions"),
+            F.expr("sum(IF(exposure > cap, clicked_impressions, 0)) AS lost_clicks"),
+        )
+        .selectExpr("*", "try_divide(kept_clicks, kept_impressions) AS capped_ctr")
+    )
+
+
+def frequency_cap_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What caps of 1 to 10 impressions per user would have done to each ad of the history."""
+    return compare_frequency_caps(load_events(spark, data_dir))

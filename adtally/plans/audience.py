@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import utc_date
-from adtally.inputs import load_events, load_events_with_copies
+from adtally.inputs import load_events
 from adtally.operators.audience import audience_sizes, user_sketch, viewer_counts
 from adtally.operators.cooccurrence import shared_users
 from adtally.sources.scratch import materialize, scratch_path
-from adtally.sources.tables import store
+from adtally.sources.tables import replace_partitions, store
 
 SAMPLE_SHARE = 0.1
 _SAMPLE_STEPS = 1_000_000
@@ -63,13 +63,13 @@ def measure_overlap(events: DataFrame) -> DataFrame:
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewers that ads share, which is where matching by user credits the wrong ad."""
-    return measure_overlap(load_events_with_copies(spark, data_dir))
+    return measure_overlap(load_events(spark, data_dir))
 
 
 def store_daily_sketches(events: DataFrame, output: str) -> DataFrame:
     """Write a sketch of each ad's viewers per day. Days that ``events`` doesn't cover are kept."""
     daily = events.where("NOT is_click").groupBy("ad_id", utc_date("ts").alias("event_date"))
-    return store(daily.agg(user_sketch().alias("viewers")), output, partition_by="event_date")
+    return replace_partitions(daily.agg(user_sketch().alias("viewers")), output, "event_date")
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach over several days of the history, answered from stored daily sketches alone."""
-    events = load_events_with_copies(spark, data_dir)
+    events = load_events(spark, data_dir)
     return reach_from_sketches(store_daily_sketches(events, scratch_path(spark, "reach-sketches")))
 
 
@@ -116,5 +116,5 @@ def estimate_from_sample(events: DataFrame, output: str, share: float = SAMPLE_S
 
 def sampled_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's share of clickers among a repeatable tenth of the history's users."""
-    events = load_events_with_copies(spark, data_dir)
+    events = load_events(spark, data_dir)
     return estimate_from_sample(events, scratch_path(spark, "sampled-events"))

@@ -4,7 +4,8 @@ WITH hours AS (
     FROM distinct_events
 ),
 users AS (
-    SELECT user_id, date_trunc('hour', ts) AS hour_start, row_number() OVER (ORDER BY ts, seq) AS turn
+    SELECT user_id, date_trunc('hour', ts) AS hour_start,
+           row_number() OVER (ORDER BY ts, seq) AS turn
     FROM distinct_events
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) = 1
 ),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import utc_date
 from adtally.functions.rates import count_ctr, kind_counts, sums
-from adtally.inputs import load_countable_rows, load_events_with_copies
+from adtally.inputs import load_countable_rows, load_events
 from adtally.operators.audience import audience_sizes
 from adtally.operators.skew import lookup
 from adtally.sources.scratch import freeze
@@ -96,5 +96,5 @@ def compare_with_controls(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def campaign_ad_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad of the history tested against the control of its campaign."""
-    events = load_events_with_copies(spark, data_dir)
+    events = load_events(spark, data_dir)
     return compare_with_controls(events, AD_CATALOG.load(spark, data_dir))

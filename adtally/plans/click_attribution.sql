@@ -1,6 +1,6 @@
 SELECT c.seq AS click_seq, c.user_id, c.ad_id,
-       CASE WHEN i.ts <= c.ts THEN 'attributed' WHEN i.ts > c.ts THEN 'click_first' ELSE 'orphan' END
-       AS status,
+       CASE WHEN i.ts <= c.ts THEN 'attributed' WHEN i.ts > c.ts THEN 'click_first'
+            ELSE 'orphan' END AS status,
        i.seq AS impression_seq, (epoch_us(c.ts) - epoch_us(i.ts)) / 1e6 AS delay_seconds
 FROM distinct_events c LEFT JOIN distinct_events i
   ON c.user_id = i.user_id AND c.ad_id = i.ad_id AND NOT i.is_click

@@ -32,8 +32,8 @@ def describe_delays(events: DataFrame) -> DataFrame:
     Percentiles come from a running count over the sorted delays, as Spark's exact ``percentile``
     would hold all of an ad's delays in one task's memory.
     """
-    tally = materialize(_in_seconds(click_delays(events)).groupBy("ad_id", "delay").count(), "delays")
-    line = Timeline.of(tally, ["ad_id"], ["delay"], row_id=["ad_id", "delay"])
+    tally = _in_seconds(click_delays(events)).groupBy("ad_id", "delay").count()
+    line = Timeline.of(materialize(tally, "delays"), ["ad_id"], ["delay"])
     percentiles = (
         F.expr(f"min(delay) FILTER (WHERE (shorter + count) * 100 >= delays * {p}) AS p{p}_seconds")
         for p in EXACT_PERCENTILES

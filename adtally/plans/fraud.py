@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, micros, micros_between, shifted
 from adtally.functions.rates import kind_counts
-from adtally.inputs import load_events, load_events_with_copies
+from adtally.inputs import load_events
 from adtally.operators.events import HISTORY_ORDER, has_known_kind
 from adtally.operators.overlap import linked_groups
 from adtally.operators.skew import lookup
 from adtally.operators.timeline import Timeline, in_range, last_before, sweep
-from adtally.sources.scratch import freeze, materialize, scratch_path
+from adtally.sources.scratch import materialize, scratch_path
 from adtally.sources.tables import AD_EVENTS, store
 
 # A click is part of a burst after this many clicks of its user within BURST_SECONDS.
@@ -49,14 +49,16 @@ def invalid_clicks(events: DataFrame) -> DataFrame:
 
 
 def filter_clicks(events: DataFrame, removed_output: str) -> DataFrame:
-    """Set the invalid clicks aside in ``removed_output``; report each ad's rate before and after."""
+    """Set invalid clicks aside in ``removed_output``; report each ad's rate before and after."""
     removed = store(invalid_clicks(events), removed_output)
     removed_counts = removed.groupBy("ad_id").agg(
         F.expr("count_if(reason = 'burst') AS burst_clicks"),
         F.expr("count_if(reason = 'double') AS double_clicks"),
     )
     return (
-        events.groupBy("ad_id")
+        events.select("seq", "ad_id", "is_click")
+        .distinct()
+        .groupBy("ad_id")
         .agg(*kind_counts())
         .join(removed_counts, "ad_id", "left")
         .fillna(0)
@@ -108,7 +110,7 @@ def find_rings(events: DataFrame, shared_slots: int = RING_SLOTS) -> DataFrame:
     """Each user who keeps clicking in step with another, with the ring that they belong to.
 
     A *slot* is an ad and a second. Users who clicked in ``shared_slots`` of the same slots are
-    linked, and a ring is whatever chains of links connect. ``events`` may hold copies.
+    linked, and a ring is whatever chains of links connect.
     """
     visits = materialize(
         events.where("is_click")
@@ -123,7 +125,7 @@ def find_rings(events: DataFrame, shared_slots: int = RING_SLOTS) -> DataFrame:
         .where("crowd > 1")
     )
     shared = lookup(visits, slots, ["ad_id", "second"], "inner").select("user_id", "slot", "crowd")
-    members = linked_groups(freeze(shared, "shared-slots"), shared_slots)
+    members = linked_groups(materialize(shared, "shared-slots"), shared_slots)
     sizes = members.groupBy("group_id").count()
     return lookup(members, sizes, ["group_id"], "inner").selectExpr(
         "user_id", "group_id AS ring_id", "count AS ring_size", "links"
@@ -132,4 +134,4 @@ def find_rings(events: DataFrame, shared_slots: int = RING_SLOTS) -> DataFrame:
 
 def click_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rings in the history."""
-    return find_rings(load_events_with_copies(spark, data_dir))
+    return find_rings(load_events(spark, data_dir))

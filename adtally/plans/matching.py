@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.rates import kind_counts
-from adtally.inputs import load_events, load_events_with_copies
+from adtally.inputs import load_events
 from adtally.operators.bloom import BloomSpec, match_with_bloom
 from adtally.operators.events import HISTORY_ORDER, kind_name
 from adtally.operators.matching import match_seen_users, opposite_kind_signals, to_signals
@@ -12,7 +12,9 @@ from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import KNOWN_USERS, store
 
 
-def store_signals(events: DataFrame, output: str, known_users: DataFrame | None = None) -> DataFrame:
+def store_signals(
+    events: DataFrame, output: str, known_users: DataFrame | None = None
+) -> DataFrame:
     """Write the seen-before signals of ``events`` as a table that the smoothing jobs can read."""
     signals = to_signals(match_seen_users(events, HISTORY_ORDER, known_users))
     return store(signals.select("seq", "clicked", "ad_id", "ts"), output)
@@ -20,18 +22,18 @@ def store_signals(events: DataFrame, output: str, known_users: DataFrame | None
 
 def match_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's seen-before signals, starting from the users that earlier runs had seen."""
-    events, known_users = load_events_with_copies(spark, data_dir), KNOWN_USERS.load(spark, data_dir)
+    events, known_users = load_events(spark, data_dir), KNOWN_USERS.load(spark, data_dir)
     return store_signals(events, scratch_path(spark, "signals"), known_users)
 
 
 def match_opposite_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's signals with one match per user and ad that has both kinds of event."""
-    return opposite_kind_signals(load_events_with_copies(spark, data_dir))
+    return opposite_kind_signals(load_events(spark, data_dir))
 
 
 def match_bloom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the history, flagged if a Bloom filter large enough had seen its user."""
-    events = load_events_with_copies(spark, data_dir)
+    events = load_events(spark, data_dir)
     matched = match_with_bloom(events.distinct(), BloomSpec().fitted_to(events), HISTORY_ORDER)
     return matched.select("seq", "ad_id", kind_name(), "matched")
 
@@ -44,7 +46,9 @@ def explain_matches(events: DataFrame) -> DataFrame:
     another ad, unless it is the user's first event of all.
     """
     per_ad = (
-        events.groupBy("user_id", "ad_id")
+        events.drop("ts")
+        .distinct()
+        .groupBy("user_id", "ad_id")
         .agg(*kind_counts())
         .groupBy("ad_id")
         .agg(

@@ -25,7 +25,9 @@ def running_smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.select("seq", "clicked", "ad_id", "ts", "n", *AVERAGES, smoothed_ctr())
 
 
-def report_current_rates(signals: DataFrame, folder: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+def report_current_rates(
+    signals: DataFrame, folder: str, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
     """Each ad's signal counts and last averages and rate, also written as text to ``folder``."""
     impressions = F.expr("n - matches AS impressions")
     rates = freeze(final_averages(signals, alpha), "final-averages").select(

@@ -1,15 +1,15 @@
-"""The volume on the two topics, including what the rate reports leave out."""
+"""The volume on the two topics, and the windowed rate that follows from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import SECOND, period_start
-from adtally.functions.rates import kind_counts
+from adtally.functions.rates import kind_counts, report_line
 from adtally.functions.wire import is_malformed
-from adtally.operators.events import decode_records, kind_name
+from adtally.operators.events import CLICK, IMPRESSION, decode_records, kind_name
 from adtally.operators.timeline import Timeline, last_before
-from adtally.operators.windows import Windows, windowed_counts
-from adtally.sources.scratch import freeze
+from adtally.operators.windows import Windows, ctr_from_counts, windowed_counts
+from adtally.sources.scratch import freeze, materialize
 from adtally.sources.topics import CLICKS_TOPIC, load_records
 
 
@@ -25,6 +25,20 @@ def windowed_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_records_in_windows(load_records(spark, data_dir))
 
 
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The windowed rate and its report ``line``, from stored ``count_records_in_windows``."""
+    impressions, clicks = (
+        counts.where(F.isnotnull("ad_id") & (F.col("kind") == kind)) for kind in (IMPRESSION, CLICK)
+    )
+    return ctr_from_counts(impressions, clicks).select("*", report_line())
+
+
+def windowed_ctr_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live windowed job should have printed for the logs, worked out in batch."""
+    counts = materialize(windowed_counts_by_kind(spark, data_dir), "windowed-counts")
+    return report_from_counts(counts)
+
+
 def count_arrivals(records: DataFrame) -> DataFrame:
     """The load in each second that has a record, and the ``idle_seconds`` that led up to it."""
     payload = F.col("payload")
@@ -37,7 +51,7 @@ def count_arrivals(records: DataFrame) -> DataFrame:
             F.sum(F.zeroifnull(F.length(payload))).alias("n_bytes"),
         )
     )
-    line = Timeline.of(freeze(per_second, "seconds"), [], ["batch_start"], row_id=["batch_start"])
+    line = Timeline.of(freeze(per_second, "seconds"), [], ["batch_start"])
     return (
         line.annotate(previous=last_before(F.unix_seconds("batch_start")))
         .withColumn("idle_seconds", F.expr("unix_seconds(batch_start) - previous - 1"))

@@ -1,15 +1,16 @@
-"""Count ratios over time: calendar rollups, trailing rates and unusual hours."""
+"""Count ratios over time: calendar rollups, trailing rates, unusual hours and daily shifts."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import DAY, HOUR, MINUTE, period_start, shifted
+from adtally.functions.clock import DAY, HOUR, MINUTE, period_start, shifted, utc_date
 from adtally.functions.rates import count_ctr, sums
 from adtally.inputs import load_countable_rows, load_events
 from adtally.operators.timeline import in_range, sweep
 from adtally.operators.windows import period_counts
+from adtally.sources.scratch import freeze
 
 TRAILING_SPANS = {"60s": MINUTE, "24h": DAY}
 
@@ -50,6 +51,7 @@ def trailing_rates(events: DataFrame, spans: Mapping[str, int] = TRAILING_SPANS)
     """Each impression with its ad's counts and rate over each span of seconds just before it.
 
     Nothing from the impression's own instant counts, so the columns are safe model features.
+    ``events`` come from the history, where a ``seq`` is unique across both kinds.
     """
     is_click = F.col("is_click")
     line = sweep(
@@ -81,12 +83,13 @@ def unusual_hours(rows: DataFrame, baseline: int = DAY, threshold: float = ANOMA
     """
     before = Window.partitionBy("ad_id").orderBy(F.unix_seconds("hour_start"))
     before = before.rangeBetween(-baseline, -1)
+    expected = F.expr("double(impressions) * past_clicks / past_impressions")
     return (
         period_counts(rows, HOUR, "hour_start")
         .withColumns({f"past_{n}": F.sum(n).over(before) for n in ("impressions", "clicks")})
         .where(F.col("impressions") >= MIN_HOUR_IMPRESSIONS)
         .where(f"past_impressions >= {MIN_BASELINE_IMPRESSIONS} AND past_clicks > 0")
-        .withColumn("expected_clicks", F.expr("double(impressions) * past_clicks / past_impressions"))
+        .withColumn("expected_clicks", expected)
         .withColumn("z", F.expr("try_divide(clicks - expected_clicks, sqrt(expected_clicks))"))
         .where(F.abs("z") > threshold)
         .withColumn("direction", F.expr("IF(z > 0, 'high', 'low')"))
@@ -97,3 +100,43 @@ def unusual_hours(rows: DataFrame, baseline: int = DAY, threshold: float = ANOMA
 def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's hours in which an ad did far better or worse than on the day before."""
     return unusual_hours(load_countable_rows(spark, data_dir))
+
+
+def decompose_daily_change(rows: DataFrame) -> DataFrame:
+    """Each ad's part in the change of the overall rate since the day before.
+
+    ``rate_effect`` comes from the ad's own rate and ``mix_effect`` from its share of impressions;
+    over all ads they add up to the change. An ad that wasn't shown on both days has no rate to
+    compare, so its part is all mix. Days count if they and the day before had an impression.
+    """
+    days = period_counts(rows, DAY, "day").withColumn("day", utc_date("day"))
+    days = freeze(days, "daily-counts")
+    totals = days.groupBy("day").agg(F.sum("impressions").alias("total")).where("total > 0")
+    compared = totals.select("day").intersect(totals.select(F.date_add("day", 1)))
+    measures = {
+        "share": "impressions / total",
+        "ctr": "try_divide(clicks, impressions)",
+        "part": "clicks / total",
+    }
+    on_both_days = (
+        F.expr(f"max(IF(days_ago = {days_ago}, {sql}, NULL)) AS {prefix}{name}")
+        for days_ago, prefix in enumerate(["", "previous_"])
+        for name, sql in measures.items()
+    )
+    rate_effect = F.expr("nvl((ctr - previous_ctr) * (share + previous_share) / 2, 0)")
+    return (
+        days.join(totals, "day")
+        .selectExpr("*", "posexplode(array(day, date_add(day, 1))) AS (days_ago, event_date)")
+        .join(compared.toDF("event_date"), "event_date")
+        .groupBy("event_date", "ad_id")
+        .agg(*on_both_days)
+        .fillna(0, ["share", "previous_share", "part", "previous_part"])
+        .withColumn("rate_effect", rate_effect)
+        .withColumn("mix_effect", F.expr("part - previous_part - rate_effect"))
+        .drop("part", "previous_part")
+    )
+
+
+def ctr_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ads moved the history's overall rate from day to day, and how."""
+    return decompose_daily_change(load_countable_rows(spark, data_dir))

@@ -1,8 +1,8 @@
-"""Backtests for the settings of the live jobs: filter size, user timeout, alpha and lateness."""
+"""Backtests for the settings of the live jobs: filter, timeout, alpha, window and lateness."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import (
@@ -14,7 +14,7 @@ from adtally.functions.clock import (
     micros_between,
     period_start,
 )
-from adtally.inputs import load_countable_rows, load_events, load_events_with_copies, load_signals
+from adtally.inputs import load_countable_rows, load_events, load_signals, load_topic_events
 from adtally.operators.bloom import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, bits_for, hashes_for
 from adtally.operators.events import HISTORY_ORDER, kind_name
 from adtally.operators.matching import first_events
@@ -27,11 +27,13 @@ from adtally.operators.timeline import (
     max_before,
     sweep,
 )
+from adtally.operators.windows import Windows, period_counts
 from adtally.sources.scratch import materialize
 
 CAPACITIES = (DEFAULT_CAPACITY, 5_000)
 USER_TIMEOUTS = (20, MINUTE, 30 * MINUTE, DAY)
 ALPHAS = (0.1, 0.01, 0.001, 0.0001)
+WINDOW_LENGTHS = (30, MINUTE, 5 * MINUTE, 15 * MINUTE)
 LATENESS_ALLOWANCES = (0, 5, 20, MINUTE, 10 * MINUTE, HOUR, DAY)
 
 
@@ -44,7 +46,7 @@ def track_saturation(
 
     A bit is set by the earliest user who touches it, so a new user is matched wrongly exactly if
     they are the earliest on none of their bits. That takes aggregates only. Bit positions come
-    from MD5, so that any tool can check the figures. ``events`` may hold copies.
+    from MD5, so that any tool can check the figures.
     """
     hashes = hashes_for(error_rate)
     sizes = ", ".join(f"{capacity}, {bits_for(capacity, error_rate)}L" for capacity in capacities)
@@ -81,7 +83,7 @@ def track_saturation(
 
 def bloom_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the history's users fill a filter of the default size and an undersized one."""
-    return track_saturation(load_events_with_copies(spark, data_dir))
+    return track_saturation(load_events(spark, data_dir))
 
 
 def compare_user_timeouts(events: DataFrame, timeouts: Sequence[int] = USER_TIMEOUTS) -> DataFrame:
@@ -143,12 +145,50 @@ def alpha_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_alphas(load_signals(spark, data_dir))
 
 
-def compare_allowances(rows: DataFrame, allowances: Sequence[int] = LATENESS_ALLOWANCES) -> DataFrame:
+def compare_window_lengths(
+    rows: DataFrame, lengths: Sequence[int] = WINDOW_LENGTHS, slide: int = Windows.slide
+) -> DataFrame:
+    """Per ad and window length, how well the window's rate forecasts the slide that follows it.
+
+    The squared error is weighted by impressions. Every length is scored on the same slides: those
+    with an impression, and with one in the shortest window before them.
+    """
+    by_time = Window.partitionBy("ad_id").orderBy(F.unix_seconds("slide_start"))
+
+    def within(length: int, name: str) -> Column:
+        # Spark sums a sliding frame anew for each row, but growing frames in one pass.
+        now, then = (by_time.rangeBetween(Window.unboundedPreceding, -1 - n) for n in (0, length))
+        return F.sum(name).over(now) - F.zeroifnull(F.sum(name).over(then))
+
+    forecasts = (F.try_divide(within(n, "clicks"), within(n, "impressions")) for n in lengths)
+    error = "impressions * pow(forecast - clicks / impressions, 2)"
+    return (
+        period_counts(rows, slide, "slide_start")
+        .withColumn("forecasts", F.map_from_arrays(F.lit(list(lengths)), F.array(*forecasts)))
+        .where(f"impressions > 0 AND forecasts[{min(lengths)}] IS NOT NULL")
+        .selectExpr("*", "explode(forecasts) AS (window_seconds, forecast)")
+        .groupBy("ad_id", "window_seconds")
+        .agg(
+            F.sum("impressions").alias("scored"),
+            F.expr(f"sum({error}) / sum(impressions) AS mean_squared_error"),
+        )
+    )
+
+
+def window_length_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well windows from 30 seconds to 15 minutes follow the rates in the logs."""
+    return compare_window_lengths(load_topic_events(spark, data_dir))
+
+
+def compare_allowances(
+    rows: DataFrame, allowances: Sequence[int] = LATENESS_ALLOWANCES
+) -> DataFrame:
     """Per kind, the share of rows that an event-time watermark with each allowance would lose.
 
     The watermark follows earlier arrivals, and trusts no clock that is ahead of the collector's.
     """
-    deliveries = rows.groupBy("seq", "is_click", "ts", "arrived_at").count()
+    with_copies = rows.groupBy("seq", "is_click", "ts", "arrived_at").count()
+    deliveries = materialize(with_copies, "deliveries")
     late_counts = (
         F.struct(
             F.lit(allowance).alias("allowance_seconds"),

@@ -1,16 +1,11 @@
 """File listings and markers on any storage that Spark can reach, through Hadoop's client."""
 
 import re
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    path: str
-    modified_millis: int
-
-
 def glob_escaped(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -34,14 +29,26 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def find(self, folder: str, pattern: str) -> list[FileInfo]:
+    def find(self, folder: str, pattern: str) -> list[str]:
         """What matches a glob pattern below ``folder``."""
         matches = self._files.globStatus(self._path(f"{glob_escaped(folder)}/{pattern}")) or []
-        return [FileInfo(m.getPath().toString(), m.getModificationTime()) for m in matches]
+        return [match.getPath().toString() for match in matches]
+
+    def last_change_millis(self, path: str) -> int:
+        """When a file, or the newest entry of a folder, was changed; 0 for an empty folder."""
+        entries = self._files.listStatus(self._path(path))
+        return max((entry.getModificationTime() for entry in entries), default=0)
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name, which is removed when the application exits."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._path(path)).close()

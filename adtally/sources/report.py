@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from adtally.functions.rates import report_line
 
 
-def write_report(rates: DataFrame, folder: str) -> None:
+def write_report(rates: DataFrame, folder: str, mode: str = "error") -> None:
     """Write a line for every row of ``rates`` to a text folder, in no particular order."""
-    rates.select(report_line()).write.mode("overwrite").text(folder)
+    rates.select(report_line()).write.mode(mode).text(folder)
 
 
 def print_report(rates: DataFrame) -> None:

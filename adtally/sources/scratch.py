@@ -1,17 +1,21 @@
 """Intermediate results that outlive the loss of any executor.
 
-They go to the shared folder named by ``spark.checkpoint.dir``, under one subfolder per Spark
-application. Returned DataFrames read from there, so nothing is removed while the application
-runs; let the storage's retention rule expire the folders of finished applications.
+They go to the shared folder named by ``spark.checkpoint.dir``. Each Spark application makes a
+subfolder of its own there. Returned DataFrames read from it, so it stays until the application
+exits.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.files import Storage
+from adtally.sources.tables import store
+
 SMALL_TABLE_ROWS = 100_000
 SMALL_TABLE_BYTES = 32 << 20
 
@@ -27,10 +31,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    return Storage(spark, shared_folder).make_temporary_folder(shared_folder, prefix="adtally-")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/adtally-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -38,10 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Parquet is used so that later steps get column pruning, filter pushdown and true sizes.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_path(rows.sparkSession, label))
 
 
 def small_copy(rows: DataFrame) -> DataFrame | None:

@@ -54,20 +54,31 @@ class Table:
             raise SchemaMismatch(f"{path} doesn't fit {self.name}: {'; '.join(problems)}")
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a result table and read it back.
-
-    With ``partition_by`` the table has one folder per value of that column, and only the folders
-    that ``rows`` covers are replaced. Otherwise the whole table is.
-    """
-    writer = rows.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    Storage(rows.sparkSession, path).make_folder(path)
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, which has the columns of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it. Fails if ``path`` exists."""
+    rows.write.parquet(path)
+    return read_back(rows, path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table in place of the one at ``path``, and return it."""
+    rows.write.mode("overwrite").parquet(path)
+    return read_back(rows, path)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Write one folder per value of ``column``, leave other folders alone, and return the table."""
+    Storage(rows.sparkSession, path).make_folder(path)
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    return read_back(rows, path)
+
+
 _LOG_SCHEMA = "seq BIGINT, ts TIMESTAMP, payload BINARY"
 
 IMPRESSION_LOG = Table("impression_log", _LOG_SCHEMA)

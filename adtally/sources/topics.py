@@ -51,10 +51,9 @@ def skip_backlog(stream: DataFrame, folder: str, bookmark: str) -> DataFrame:
     spark = stream.sparkSession
     notes = Storage(spark, bookmark)
     if noted := notes.find(bookmark, "after=*"):
-        newest = int(noted[0].path.rpartition("=")[2])
+        newest = int(noted[0].rpartition("=")[2])
     else:
-        backlog = Storage(spark, folder).find(folder, "*")
-        newest = max((file.modified_millis for file in backlog), default=0)
+        newest = Storage(spark, folder).last_change_millis(folder)
         notes.touch(f"{bookmark}/after={newest}")
     return stream.where(F.unix_millis("_metadata.file_modification_time") > newest)
 

@@ -44,7 +44,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
         markers = self._storage.find(self.path, "v=*/_SUCCESS")
-        return sorted(int(marker.path.split("/")[-2].removeprefix("v=")) for marker in markers)
+        return sorted(int(marker.split("/")[-2].removeprefix("v=")) for marker in markers)
 
     def has(self, version: int) -> bool:
         return self._storage.exists(f"{self._folder(version)}/_SUCCESS")

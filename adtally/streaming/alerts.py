@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, period_number, seconds_between
 from adtally.functions.rates import smoothed_ctr
-from adtally.operators.events import HISTORY_ORDER, decode_records, distinct_signals
+from adtally.operators.events import HISTORY_ORDER, decode_records
 from adtally.operators.skew import lookup
 from adtally.operators.smoothing import DEFAULT_ALPHA, check_alpha, continue_from, running_averages
-from adtally.operators.timeline import Timeline, last_before
+from adtally.operators.timeline import Timeline, first_after, last_before
 from adtally.sources.scratch import cached, scratch_path
 from adtally.sources.tables import AD_SIGNALS, IMPRESSION_LOG
 from adtally.sources.topics import IMPRESSIONS_TOPIC
@@ -21,8 +21,12 @@ from adtally.streaming.runner import Run, run_batches, state_table
 SILENCE_SECONDS = MINUTE
 
 _ALERTS_SCHEMA = "seq BIGINT, clicked BOOLEAN, ad_id STRING, ts TIMESTAMP, alert STRING, ctr DOUBLE"
-_HEALTH_SCHEMA = f"{AD_SIGNALS.schema}, n BIGINT, click_ma DOUBLE, impression_ma DOUBLE, low BOOLEAN"
-_SILENCES_SCHEMA = "ad_id STRING, silent_from TIMESTAMP, resumed_at TIMESTAMP, silent_seconds DOUBLE"
+_HEALTH_SCHEMA = (
+    f"{AD_SIGNALS.schema}, n BIGINT, click_ma DOUBLE, impression_ma DOUBLE, low BOOLEAN"
+)
+_SILENCES_SCHEMA = (
+    "ad_id STRING, silent_from TIMESTAMP, resumed_at TIMESTAMP, silent_seconds DOUBLE"
+)
 
 
 @dataclass(frozen=True)
@@ -39,19 +43,22 @@ class AlertRule:
             raise ValueError("an ad can't recover at a rate that makes it low")
 
 
-def _track_health(series: DataFrame, before: DataFrame, rule: AlertRule) -> DataFrame:
-    """Each smoothed signal with its ad's health before it, ``was_low``, and after it, ``low``.
+def _turning_points(series: DataFrame, before: DataFrame, rule: AlertRule) -> DataFrame:
+    """The signals that cause an ``alert``, and each ad's last one, with the health after them.
 
     A rate outside the gap settles the health whatever it was, so the state after a signal is the
     verdict of the last such rate.
     """
     ctr = F.when(F.col("n") >= rule.min_signals, F.col("ctr"))
     verdict = F.when(ctr < rule.low_below, True).when(ctr > rule.recovered_above, False)
-    judged = Timeline.of(series, ["ad_id"], ["n"]).annotate(last_verdict=last_before(verdict))
+    line = Timeline.of(series, ["ad_id"], ["n"])
+    judged = line.annotate(last_verdict=last_before(verdict), next_n=first_after("n"))
     return (
         lookup(judged, before.select("ad_id", "low"), ["ad_id"])
         .withColumn("was_low", F.expr("coalesce(last_verdict, low, false)"))
         .withColumn("low", F.coalesce(verdict, "was_low"))
+        .withColumn("alert", F.expr("IF(low = was_low, NULL, IF(low, 'low', 'recovered'))"))
+        .where("alert IS NOT NULL OR next_n IS NULL")
     )
 
 
@@ -62,7 +69,7 @@ def run_rate_alerts(
     alpha: float = DEFAULT_ALPHA,
     rule: AlertRule = AlertRule(),
 ) -> DataFrame:
-    """Append to ``output/alerts`` whenever an ad's smoothed rate turns ``low`` or has ``recovered``.
+    """Append to ``output/alerts`` when an ad's smoothed rate turns ``low`` or has ``recovered``.
 
     ``signals`` is a stream in time order, and may repeat a signal.
     """
@@ -73,13 +80,14 @@ def run_rate_alerts(
     def judge(batch: DataFrame, batch_id: int) -> None:
         before = health.read_latest(before=batch_id)
         # In time order, only an ad's last signal can have copies in a later batch.
-        fresh = distinct_signals(batch).join(before, ["seq", "clicked"], "left_anti")
+        fresh = batch.join(before, ["seq", "clicked"], "left_anti")
         series = continue_from(running_averages(fresh, alpha), before, alpha)
-        with cached(series.select("*", smoothed_ctr())) as rated:
-            tracked = _track_health(rated, before, rule)
-            changes = tracked.where("low != was_low")
-            alerts.write(batch_id, changes.selectExpr("*", "IF(low, 'low', 'recovered') AS alert"))
-            health.upsert(batch_id, tracked, key="ad_id", newest_by="n")
+        with (
+            cached(series.select("*", smoothed_ctr())) as rated,
+            cached(_turning_points(rated, before, rule)) as points,
+        ):
+            alerts.write(batch_id, points.where("alert IS NOT NULL"))
+            health.upsert(batch_id, points, key="ad_id", newest_by="n")
 
     run_batches(signals, judge, output, run)
     return alerts.read_all()
@@ -97,8 +105,10 @@ def _silence_tables(spark: SparkSession, output: str) -> tuple[VersionedTable, V
     return ended, state_table(spark, f"{output}/last_shown", "ad_id STRING, last TIMESTAMP")
 
 
-def read_silences(spark: SparkSession, output: str, longer_than: int = SILENCE_SECONDS) -> DataFrame:
-    """A job's silences so far. One that still lasts has no ``resumed_at``, and its present length."""
+def read_silences(
+    spark: SparkSession, output: str, longer_than: int = SILENCE_SECONDS
+) -> DataFrame:
+    """A job's silences. One that still lasts has no ``resumed_at``, and its length so far."""
     ended, last_shown = _silence_tables(spark, output)
     # Both tables are read as of the last batch that got through to the second.
     done = max(last_shown.versions(), default=-1) + 1
@@ -111,7 +121,7 @@ def read_silences(spark: SparkSession, output: str, longer_than: int = SILENCE_S
 def run_silence_watch(
     records: DataFrame, output: str, run: Run = Run(), longer_than: int = SILENCE_SECONDS
 ) -> DataFrame:
-    """Track ads that go without an impression for ``longer_than`` seconds; see ``read_silences``."""
+    """Track ads without an impression for ``longer_than`` seconds; see ``read_silences``."""
     ended, last_shown = _silence_tables(records.sparkSession, output)
     earlier = Window.partitionBy("ad_id").orderBy(F.asc_nulls_first("first"))
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -143,13 +143,15 @@ def run_campaign_rates(
     per_ad = events.groupBy(F.window("ts", interval(MINUTE)), "ad_id").agg(*kind_counts())
     run_batches(per_ad, enrich, output, run)
     ctr_to_date = F.try_divide("clicks_to_date", "impressions_to_date").alias("ctr_to_date")
-    return minutes.read_all().select("campaign_id", "minute_start", *_COUNTS, count_ctr(), ctr_to_date)
+    return minutes.read_all().select(
+        "campaign_id", "minute_start", *_COUNTS, count_ctr(), ctr_to_date
+    )
 
 
 def stream_campaign_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign rates per minute and to date for the stored logs."""
-    replay, catalog = replay_logs(spark, data_dir, end=True), AD_CATALOG.load(spark, data_dir)
-    return run_campaign_rates(replay.stream(), catalog, scratch_path(spark, "campaigns"), replay.run)
+    replay, output = replay_logs(spark, data_dir, end=True), scratch_path(spark, "campaigns")
+    return run_campaign_rates(replay.stream(), AD_CATALOG.load(spark, data_dir), output, replay.run)
 
 
 def run_user_rates(

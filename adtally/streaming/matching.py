@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import MINUTE, micros, micros_between, shifted
 from adtally.inputs import load_topic_events
 from adtally.operators.bloom import BloomSpec, match_with_bloom
-from adtally.operators.events import EVENT_COLUMNS, TOPIC_ORDER, decode_records, kind_name
-from adtally.operators.matching import (
-    first_events,
-    first_events_per_period,
-    match_all_but,
-    to_signals,
-)
+from adtally.operators.events import TOPIC_ORDER, decode_records, kind_name
+from adtally.operators.matching import first_events, first_events_per_period, to_signals
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.replay import replay_logs, watermarked_events
@@ -41,9 +36,13 @@ def with_first_events(events: DataFrame) -> DataFrame:
 
 
 def resolve_matches(batch: DataFrame) -> DataFrame:
-    """The events of a batch with ``matched``, which is true unless a row names one as ``first``."""
-    events = batch.where("ad_id IS NOT NULL").select(*EVENT_COLUMNS)
-    return match_all_but(events, batch.where("first IS NOT NULL").select("first.*"), TOPIC_ORDER)
+    """The events of a batch with ``matched``, which is true unless a row names one as ``first``.
+
+    The join is on the events' unique position and not on the user, so it has no hot key.
+    """
+    events = batch.where("ad_id IS NOT NULL").select(*TOPIC_ORDER, "ad_id")
+    firsts = batch.where("first IS NOT NULL").selectExpr("first.*", "false AS matched")
+    return events.join(firsts, list(TOPIC_ORDER), "left").fillna(True).drop("batch_time")
 
 
 def run_expiring_match(
@@ -60,7 +59,8 @@ def run_expiring_match(
     """
     table = VersionedTable(records.sparkSession, f"{output}/signals", SIGNALS_SCHEMA)
     events = watermarked_events(records, lateness)
-    periods = first_events_per_period(_with_batch_time(events), ["user_id"], timeout, _ARRIVAL_ORDER)
+    arrivals = _with_batch_time(events)
+    periods = first_events_per_period(arrivals, ["user_id"], timeout, _ARRIVAL_ORDER)
     remembered = micros_between("previous_ts", "first.ts") < micros(timeout)
     firsts = periods.select(
         F.when(~remembered.eqNullSafe(True), F.col("first")).alias("first"),

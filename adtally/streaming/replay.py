@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant, interval
 from adtally.operators.events import decode_records
-from adtally.sources.files import FileInfo, Storage
+from adtally.sources.files import Storage
 from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import WIRE_RECORDS, Table
 from adtally.sources.topics import CLICKS_TOPIC, load_records
@@ -46,8 +46,8 @@ def watermarked_events(records: DataFrame, lateness: float) -> DataFrame:
     return events_until_end(records).withWatermark("ts", interval(lateness))
 
 
-def _part_number(file: FileInfo) -> int:
-    return int(re.search(r"/part-(\d+)[^/]*$", file.path)[1])
+def _part_number(file: str) -> int:
+    return int(re.search(r"/part-(\d+)[^/]*$", file)[1])
 
 
 class Replay:
@@ -66,7 +66,9 @@ class Replay:
         """A replay of wire records, in which an impression precedes a click of its instant."""
         return cls(spark, WIRE_RECORDS, ["ts", F.col("topic") == CLICKS_TOPIC, "seq"])
 
-    def publish(self, rows: DataFrame, batches: int = DEFAULT_BATCHES, end: bool = False) -> "Replay":
+    def publish(
+        self, rows: DataFrame, batches: int = DEFAULT_BATCHES, end: bool = False
+    ) -> "Replay":
         """Add ``rows`` as at least ``batches`` micro-batches, and then the end marker if asked."""
         count = rows.count()
         cores = self._spark.sparkContext.defaultParallelism
@@ -85,10 +87,10 @@ class Replay:
             self._deliver(file)
         return self
 
-    def _deliver(self, file: FileInfo) -> None:
+    def _deliver(self, file: str) -> None:
         """Move a file into the folder as its newest, since file streams go by age."""
         stamp = max(self._last_delivery_millis + 1, time.time_ns() // 1_000_000)
-        self._storage.move(file.path, f"{self.folder}/{stamp}.parquet", stamp)
+        self._storage.move(file, f"{self.folder}/{stamp}.parquet", stamp)
         self._last_delivery_millis = stamp
 
     def stream(self) -> DataFrame:

@@ -12,6 +12,7 @@ from adtally.session import overridden
 from adtally.sources.files import Storage
 from adtally.sources.report import print_report, write_report
 from adtally.sources.scratch import cached
+from adtally.sources.tables import read_back
 from adtally.sources.versioned import VersionedTable
 
 DEFAULT_RUN_SECONDS = 180
@@ -27,6 +28,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merges a hot user's session before the shuffle and not only after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -89,7 +91,9 @@ def run_queries(spark: SparkSession, output: str, run: Run, **writers: DataStrea
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if run.partitions:
         settings["spark.sql.shuffle.partitions"] = run.partitions
-    pace = {"availableNow": True} if run.trigger is None else {"processingTime": interval(run.trigger)}
+    pace = {"availableNow": True}
+    if run.trigger is not None:
+        pace = {"processingTime": interval(run.trigger)}
 
     queries = []
     try:
@@ -120,7 +124,7 @@ def run_batches(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the stateful operators once and in full, whatever ``handle`` goes on to read.
+        # Counting runs the stateful operators once and in full, whatever ``handle`` reads.
         with cached(batch):
             if batch.count():
                 handle(batch, batch_id)
@@ -134,16 +138,11 @@ def table_writer(stream: DataFrame, path: str, *partition_by: str) -> DataStream
     return stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
 
 
-def read_written(stream: DataFrame, path: str) -> DataFrame:
-    """What a ``table_writer`` has committed at ``path``."""
-    return stream.sparkSession.read.schema(stream.schema).parquet(path).select(*stream.columns)
-
-
 def run_to_table(stream: DataFrame, output: str, name: str, run: Run) -> DataFrame:
     """Append a stream to the table ``name`` under ``output``, and return that table."""
     path = f"{output}/{name}"
     run_queries(stream.sparkSession, output, run, main=table_writer(stream, path))
-    return read_written(stream, path)
+    return read_back(stream, path)
 
 
 def state_table(spark: SparkSession, path: str, schema: str) -> VersionedTable:
@@ -156,4 +155,4 @@ def report_batch(rates: DataFrame, output: str, batch_id: int, console: bool) ->
     if console:
         print_report(rates)
     else:
-        write_report(rates, f"{output}/report/batch={batch_id}")
+        write_report(rates, f"{output}/report/batch={batch_id}", mode="overwrite")

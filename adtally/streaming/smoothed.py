@@ -29,6 +29,7 @@ from adtally.streaming.replay import Replay, replay_logs
 from adtally.streaming.runner import Run, report_batch, run_batches, state_table
 
 _AVERAGES_SCHEMA = "n BIGINT, click_ma DOUBLE, impression_ma DOUBLE, ctr DOUBLE"
+_RATES_SCHEMA = f"{SIGNALS_SCHEMA}, {_AVERAGES_SCHEMA}"
 _MATCHES_SCHEMA = "kind STRING, seq BIGINT, ad_id STRING, ts TIMESTAMP, matched BOOLEAN"
 
 
@@ -47,7 +48,7 @@ class _Smoother:
     def __init__(self, spark: SparkSession, output: str, alpha: float, console: bool):
         self._output, self._alpha, self._console = output, check_alpha(alpha), console
         self._averages = _averages_table(spark, output)
-        self.rates = VersionedTable(spark, f"{output}/rates", f"{SIGNALS_SCHEMA}, {_AVERAGES_SCHEMA}")
+        self.rates = VersionedTable(spark, f"{output}/rates", _RATES_SCHEMA)
 
     def add(self, matched: DataFrame, batch_id: int) -> None:
         on_their_own = running_averages(to_signals(matched), self._alpha, TOPIC_ORDER)
@@ -82,7 +83,7 @@ def smoothed_ctr_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_ctr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's final averages from a job that is stopped halfway through the logs and restarted."""
+    """Each ad's final averages from a job that is restarted halfway through the logs."""
     records = load_records(spark, data_dir)
     first_half = F.col("ts") < instant((sum(time_span(records)) + 1) // 2)
     replay, output = Replay.of_topics(spark), scratch_path(spark, "smoothed-ctr")

@@ -7,9 +7,9 @@ from adtally.functions.clock import utc_date
 from adtally.functions.wire import is_malformed
 from adtally.operators.events import decode_records, encode_events, kind_name, publishing_obstacle
 from adtally.sources.scratch import scratch_path
-from adtally.sources.tables import AD_EVENTS, CLICK_LOG, IMPRESSION_LOG
+from adtally.sources.tables import AD_EVENTS, CLICK_LOG, IMPRESSION_LOG, read_back
 from adtally.sources.topics import stream_folders, to_kafka_rows
-from adtally.streaming.runner import DRAIN, Run, read_written, run_queries, table_writer
+from adtally.streaming.runner import DRAIN, Run, run_queries, table_writer
 
 
 def _unpublishable(history: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def run_publisher(history: DataFrame, output: str, run: Run = Run()) -> DataFram
         topics=table_writer(records, topics, "topic"),
         rejected=table_writer(_unpublishable(history), f"{output}/rejected"),
     )
-    return read_written(records, topics)
+    return read_back(records, topics)
 
 
 def run_kafka_publisher(history: DataFrame, output: str, servers: str, run: Run = Run()) -> None:
@@ -60,14 +60,15 @@ def run_landing(records: DataFrame, output: str, run: Run = Run()) -> DataFrame:
     events = decode_records(records).select(
         kind_name(), "seq", "user_id", "ad_id", "ts", utc_date("ts").alias("event_date")
     )
+    malformed = records.where(is_malformed(F.col("payload")))
     run_queries(
         records.sparkSession,
         output,
         run,
         events=table_writer(events, f"{output}/events", "event_date"),
-        quarantine=table_writer(records.where(is_malformed(F.col("payload"))), f"{output}/quarantine"),
+        quarantine=table_writer(malformed, f"{output}/quarantine"),
     )
-    return read_written(events, f"{output}/events")
+    return read_back(events, f"{output}/events")
 
 
 def topics_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def windowed_ctr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_on_arrival(records: DataFrame) -> DataFrame:
-    """Give wire records the time of the micro-batch that takes them in; they need none of their own.
+    """Give wire records the time of the micro-batch that takes them in; they need no ``ts``.
 
     Spark logs that time with the batch, so a batch that is repeated gets the same stamps.
     """

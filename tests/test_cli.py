@@ -23,8 +23,8 @@ EVENTS = [
 def inputs(spark, tmp_path_factory):
     """The value of each path option. The topic folders are made by the command that publishes."""
     root = tmp_path_factory.mktemp("commands")
-    signals = [(0, "A", False, START)]
-    data = traffic.write_tables(root / "data", ad_events=traffic.history(EVENTS), ad_signals=signals)
+    history, signals = traffic.history(EVENTS), [(0, "A", False, START)]
+    data = traffic.write_tables(root / "data", ad_events=history, ad_signals=signals)
     main(["publish", f"--history={data}/ad_events.parquet", f"--output={root}", "--drain"])
     return {
         "impressions": f"{root}/topics/topic=impressions",

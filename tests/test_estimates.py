@@ -75,8 +75,8 @@ def test_heavy_users(spark, data_dir):
 
 def test_sampled_audiences(spark, data_dir):
     truth = "SELECT ad_id, count(*), count(*) FILTER (clicks > 0) FROM viewer_counts GROUP BY 1"
-    result = rows_of(sampled_user_ctr(spark, data_dir))
-    for (ad, *sampled, ctr), (true_ad, *counts) in zip(result, select(data_dir, truth), strict=True):
+    result, exact = rows_of(sampled_user_ctr(spark, data_dir)), select(data_dir, truth)
+    for (ad, *sampled, ctr), (true_ad, *counts) in zip(result, exact, strict=True):
         assert ad == true_ad and ctr == (sampled[1] / sampled[0] if sampled[0] else None)
         assert all(abs(s - n / 10) <= 1.5 * math.sqrt(n) + 3 for s, n in zip(sampled, counts))
 

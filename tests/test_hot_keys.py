@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators.skew import IS_HOT, PIECE, lookup, salted_join
+from adtally.operators.skew import (
+    IS_HOT,
+    MIN_PIECE_ROWS_SETTING,
+    PIECE,
+    lookup,
+    salted_join,
+    split_hot_keys,
+)
 from adtally.operators.timeline import (
     Timeline,
     first_after,
@@ -30,7 +37,7 @@ def skewed_rows(spark, size):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_folds_equal_a_walk_through_each_key(spark, tiny_pieces, keys):
     rows = skewed_rows(spark, 900)
-    line = Timeline.of(rows, keys, ["ts", "seq"])
+    line = Timeline.of(rows.union(rows.where("seq % 7 = 0")), keys, ["ts", "seq"])
     assert line.is_split
     result = line.annotate(
         running=sum_before("value"),
@@ -56,13 +63,20 @@ def test_folds_equal_a_walk_through_each_key(spark, tiny_pieces, keys):
 @pytest.mark.parametrize("partitions", [8, 2_000])
 def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, partitions):
     size = 1_500_000
-    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
-        line = Timeline.of(skewed_rows(spark, size), ["key"], ["ts", "seq"])
-    pieces = rows_of(line.rows.where(IS_HOT).groupBy("key", PIECE).count())
+    settings = {"spark.sql.shuffle.partitions": partitions, MIN_PIECE_ROWS_SETTING: 5_000}
+    with overridden(spark, settings):
+        split = split_hot_keys(skewed_rows(spark, size), ["key"], ["ts", "seq"])
+    pieces = rows_of(split.where(IS_HOT).groupBy("key", PIECE).count())
     assert {key for key, _, _ in pieces} == {0}
     assert max(rows for _, _, rows in pieces) < max(size / partitions / 2, 10_000)
 
 
+def test_a_mass_of_copies_is_down_to_one_row_before_the_shuffle(spark):
+    rows = spark.range(600_000).selectExpr("0 AS key", "IF(id % 3 = 0, 3000, id) AS seq")
+    split = split_hot_keys(rows, ["key"], ["seq"])
+    assert (split.where("seq = 3000").count(), split.count()) == (1, 400_001)
+
+
 def test_even_keys_get_a_plain_window(spark):
     assert not Timeline.of(skewed_rows(spark, 100_000).where("key > 0"), ["key"], ["seq"]).is_split
     assert not Timeline.of(skewed_rows(spark, 0), ["key"], ["seq"]).is_split

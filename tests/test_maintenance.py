@@ -57,7 +57,8 @@ def test_a_user_expires_just_after_thirty_days(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, name", [(compact_events, "compact_event_history"), (restate_hours, "hourly_ctr_restatement")]
+    "job, name",
+    [(compact_events, "compact_event_history"), (restate_hours, "hourly_ctr_restatement")],
 )
 def test_daily_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_path, job, name):
     history, arrived_at = AD_EVENTS.load(spark, awkward_dir), F.col("arrived_at")

@@ -19,7 +19,7 @@ def test_shared_users_equal_a_count_of_all_pairs(spark, tile_size):
     rng, ads = random.Random(1), ["", "é", *map(str, range(21))]
     seen = {f"u{n}": rng.sample(ads, rng.choice([1, 2, 5, len(ads)])) for n in range(60)}
     views = [(user, ad) for user, own in seen.items() for ad in own * 2]
-    pairs = (pair for own in seen.values() for pair in combinations_with_replacement(sorted(own), 2))
+    pairs = (p for own in seen.values() for p in combinations_with_replacement(sorted(own), 2))
     result = shared_users(spark.createDataFrame(views, "user_id STRING, ad_id STRING"), tile_size)
     assert rows_of(result) == sorted((*pair, count) for pair, count in Counter(pairs).items())
 

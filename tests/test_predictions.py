@@ -67,10 +67,10 @@ def test_the_forecast_beats_the_overall_rate(spark, large_dir, tmp_path):
     """
     assert [row[:4] for row in hours] == select(large_dir, truth)
 
-    before = f"SELECT countif(is_click) / countif(NOT is_click) FROM countable_rows WHERE ts < {CUT}"
-    [(overall,)] = select(large_dir, before)
+    rate = "countif(is_click) / countif(NOT is_click)"
+    [(flat,)] = select(large_dir, f"SELECT {rate} FROM countable_rows WHERE ts < {CUT}")
     assert reported.model == pytest.approx(sum(n * (f - k / n) ** 2 for *_, n, k, f in hours))
-    assert reported.baseline == pytest.approx(sum(n * (overall - k / n) ** 2 for *_, n, k, _ in hours))
+    assert reported.baseline == pytest.approx(sum(n * (flat - k / n) ** 2 for *_, n, k, _ in hours))
     assert reported.model < 0.97 * reported.baseline
 
 

@@ -50,7 +50,8 @@ def test_split_ads_follow_the_recurrence(spark, tiny_pieces, alpha):
     assert_same_rows(running_averages(signals, alpha).select("seq", "ad_id", *AVERAGES), wanted)
 
     last = {ad: (ad, *values) for _, ad, *values in wanted}
-    assert_same_rows(final_averages(signals, alpha).select("ad_id", *AVERAGES), sorted(last.values()))
+    final = final_averages(signals, alpha).select("ad_id", *AVERAGES)
+    assert_same_rows(final, sorted(last.values()))
 
 
 def test_continuing_from_saved_averages_equals_one_pass(spark):

@@ -9,9 +9,15 @@ from tests.results import assert_same_rows, expected
 
 QUERIES = all_queries()
 STATEMENTS = {
-    path.stem: f"{path.parent.name}/{path.stem}" for path in sorted(files("adtally").glob("*/*.sql"))
+    path.stem: f"{path.parent.name}/{path.stem}"
+    for path in sorted(files("adtally").glob("*/*.sql"))
 }
-MAIN_JOBS = [f"{rate}_ctr_{job}" for rate in ("windowed", "smoothed") for job in ("job", "backfill")]
+MAIN_JOBS = [
+    "windowed_ctr_job",
+    "smoothed_ctr_job",
+    "windowed_ctr_backfill",
+    "smoothed_ctr_backfill",
+]
 
 
 def check(spark, data_dir, name):

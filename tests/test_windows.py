@@ -3,8 +3,9 @@ import pytest
 from adtally.inputs import load_topic_events
 from adtally.operators.events import complete_events
 from adtally.operators.windows import Windows, ctr_from_counts, windowed_counts, windowed_ctr
+from adtally.plans.traffic import windowed_ctr_report
 from tests import traffic
-from tests.results import assert_same_rows, rows_of
+from tests.results import assert_same_rows, expected, rows_of
 from tests.traffic import SECOND
 
 
@@ -13,7 +14,8 @@ def test_window_edges(spark):
     clicked = [("A", 12), ("A", 14), ("only clicked", 20)]
     events = [("u", ad, "impression", second * SECOND) for ad, second in shown]
     events += [("u", ad, "click", second * SECOND) for ad, second in clicked]
-    rates = windowed_ctr(complete_events(traffic.frame(spark, "ad_events", traffic.history(events))))
+    history = traffic.frame(spark, "ad_events", traffic.history(events))
+    rates = windowed_ctr(complete_events(history))
 
     stretches = [
         ("A", -55, -50, 2, 0, 0.0),
@@ -47,3 +49,10 @@ def test_a_slide_that_does_not_divide_the_window(spark):
 def test_impossible_windows_are_rejected(length, slide):
     with pytest.raises(ValueError):
         Windows(length, slide)
+
+
+def test_the_batch_report_has_a_line_for_every_window_of_the_live_job(spark, awkward_dir):
+    report = windowed_ctr_report(spark, awkward_dir)
+    assert_same_rows(report.drop("line"), expected(awkward_dir, "streaming/windowed_ctr_job"))
+    for ad_id, line, ctr in rows_of(report.select("ad_id", "line", "ctr")):
+        assert float(line.removeprefix(f"Ad: {ad_id} Clickthrough: ")) == ctr

@@ -13,6 +13,8 @@ from adtally.sources.topics import from_kafka_rows, tag_topics, to_kafka_rows
 from tests import traffic
 from tests.results import rows_of
 
+RANDOM_PAYLOADS = st.lists(st.sampled_from(b",,,a\x80\xa0\xc2\xe2\xed\xf0\xff")).map(bytes)
+
 
 def records(spark, payloads):
     log = traffic.frame(spark, "click_log", [(seq, 0, p) for seq, p in enumerate(payloads)])
@@ -41,7 +43,7 @@ def test_fields_are_taken_verbatim(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(b",,,a\x80\xa0\xc2\xe2\xed\xf0\xff")).map(bytes), min_size=40))
+@given(st.lists(RANDOM_PAYLOADS, min_size=40))
 def test_splitting_bytes_equals_decoding_first(spark, payloads):
     texts = [payload.decode("utf-8", "replace") for payload in payloads]
     assert fields(spark, payloads) == [(*text.rstrip(",").split(","), None)[:2] for text in texts]
