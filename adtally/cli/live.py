@@ -58,7 +58,11 @@ def _topic_job(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str, Ru
 @COMMANDS.add(*_WINDOW_JOB, "console")
 def _windowed_ctr(spark: SparkSession, args: Namespace) -> None:
     """Report each ad's rate over sliding windows."""
-    windowed.run_windowed_ctr(*_topic_job(spark, args), _windows(args), args.lateness, args.console)
+    records, output, run = _topic_job(spark, args)
+    if args.wall_clock and not args.drain:
+        records = windowed.with_heartbeat(records)
+    lateness = 0 if args.wall_clock else args.lateness
+    windowed.run_windowed_ctr(records, output, run, _windows(args), lateness, args.console)
 
 
 @COMMANDS.add(*_TOPIC_JOB, "alpha", "console")

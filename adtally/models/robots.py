@@ -10,9 +10,9 @@ from adtally.operators.events import HISTORY_ORDER
 from adtally.operators.timeline import Timeline, last_before
 from adtally.sources.scratch import materialize
 
-# People rarely act again within this many seconds.
+# People rarely click within this many seconds of their previous event.
 HASTY_SECONDS = 2
-# A user's shares are judged as if they also had this many perfectly ordinary events.
+# A user's shares are taken as if they also had this many perfectly ordinary events.
 BENEFIT_OF_DOUBT = 20
 # What is normal is learned from users with at least this many events.
 MIN_EVENTS_TO_LEARN = 5
@@ -23,7 +23,7 @@ SUSPICIOUS_SCORE = 6
 # Each trait is a share: how often something robotic happened, out of how often it could have.
 _SHARES = {
     "clicking": ("clicks", "events"),
-    "haste": ("hasty_gaps", "events - 1"),
+    "haste": ("hasty_clicks", "clicks"),
     "regularity": ("(events - 1) * exp(-gap_spread)", "events - 1"),
 }
 _TRAITS = ("volume", *_SHARES)
@@ -39,7 +39,7 @@ def profile_users(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             *kind_counts(),
-            F.expr(f"count_if(gap < {HASTY_SECONDS}) AS hasty_gaps"),
+            F.expr(f"count_if(is_click AND gap < {HASTY_SECONDS}) AS hasty_clicks"),
             F.expr("nvl(stddev(ln(1 + gap)), double('infinity')) AS gap_spread"),
         )
     )

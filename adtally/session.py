@@ -12,8 +12,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch can use more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With isolation, every streaming query compiles its code and starts its Python workers anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Events are narrow and compress well, so even a small shuffle is worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.enabled": "false",

@@ -15,6 +15,8 @@ CLICKS_TOPIC = "clicks"
 
 # A record's seq holds its Kafka offset in the low bits and its partition above them.
 OFFSET_BITS = 48
+# Keeps a job that catches up after an outage from taking it all in one micro-batch.
+MAX_KAFKA_BATCH = 20_000_000
 
 
 def tag_topics(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def stream_kafka(spark: SparkSession, servers: str, **options: str) -> DataFrame
         "kafka.bootstrap.servers": servers,
         "subscribe": f"{IMPRESSIONS_TOPIC},{CLICKS_TOPIC}",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": str(MAX_KAFKA_BATCH),
     }
     return from_kafka_rows(spark.readStream.format("kafka").options(**defaults | options).load())
 

@@ -35,7 +35,7 @@ class AlertRule:
 
     low_below: float = 0.1
     recovered_above: float = 0.15
-    # An ad is judged from this signal on.
+    # An ad's rate counts from this signal on.
     min_signals: int = 30
 
     def __post_init__(self) -> None:
@@ -52,9 +52,9 @@ def _turning_points(series: DataFrame, before: DataFrame, rule: AlertRule) -> Da
     ctr = F.when(F.col("n") >= rule.min_signals, F.col("ctr"))
     verdict = F.when(ctr < rule.low_below, True).when(ctr > rule.recovered_above, False)
     line = Timeline.of(series, ["ad_id"], ["n"])
-    judged = line.annotate(last_verdict=last_before(verdict), next_n=first_after("n"))
+    walked = line.annotate(last_verdict=last_before(verdict), next_n=first_after("n"))
     return (
-        lookup(judged, before.select("ad_id", "low"), ["ad_id"])
+        lookup(walked, before.select("ad_id", "low"), ["ad_id"])
         .withColumn("was_low", F.expr("coalesce(last_verdict, low, false)"))
         .withColumn("low", F.coalesce(verdict, "was_low"))
         .withColumn("alert", F.expr("IF(low = was_low, NULL, IF(low, 'low', 'recovered'))"))
@@ -77,7 +77,7 @@ def run_rate_alerts(
     alerts = VersionedTable(signals.sparkSession, f"{output}/alerts", _ALERTS_SCHEMA)
     health = state_table(signals.sparkSession, f"{output}/health", _HEALTH_SCHEMA)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def check(batch: DataFrame, batch_id: int) -> None:
         before = health.read_latest(before=batch_id)
         # In time order, only an ad's last signal can have copies in a later batch.
         fresh = batch.join(before, ["seq", "clicked"], "left_anti")
@@ -89,7 +89,7 @@ def run_rate_alerts(
             alerts.write(batch_id, points.where("alert IS NOT NULL"))
             health.upsert(batch_id, points, key="ad_id", newest_by="n")
 
-    run_batches(signals, judge, output, run)
+    run_batches(signals, check, output, run)
     return alerts.read_all()
 
 

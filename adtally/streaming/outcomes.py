@@ -12,7 +12,7 @@ from adtally.inputs import time_span
 from adtally.operators.attribution import clicks_around
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import events_until_end, replay_logs
+from adtally.streaming.replay import events_and_markers, replay_logs
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_table
 
 CLICK_REACH = MINUTE
@@ -54,7 +54,7 @@ def run_impression_outcomes(
 ) -> DataFrame:
     """Append each impression, with its user's clicks on the ad within ``reach`` seconds of it."""
     tracker = OutcomeTracker(records.sparkSession, output, reach, reach, lateness)
-    run_batches(events_until_end(records), tracker.add, output, run)
+    run_batches(events_and_markers(records), tracker.add, output, run)
     return tracker.outcomes.read_all()
 
 

@@ -15,7 +15,7 @@ from adtally.operators.skew import lookup
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.outcomes import CLICK_REACH, OutcomeTracker
-from adtally.streaming.replay import events_until_end, replay_logs
+from adtally.streaming.replay import events_and_markers, replay_logs
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_table
 
 STEP_SECONDS = 30
@@ -80,7 +80,7 @@ def run_click_scoring(
         model = models.write(batch_id, _learn(models.read_latest(before=batch_id), outcomes))
         scores.write(batch_id, _score(model, batch.where("NOT is_click")))
 
-    run_batches(events_until_end(records), learn_and_score, output, run)
+    run_batches(events_and_markers(records), learn_and_score, output, run)
     known = tracker.outcomes.read_all().selectExpr("seq", "clicks > 0 AS clicked")
     return scores.read_all().join(known, "seq").select("seq", "ad_id", "clicked", "probability")
 

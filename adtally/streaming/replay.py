@@ -26,24 +26,24 @@ END_OF_TIME_MICROS = 10**18
 
 DEFAULT_BATCHES = 3
 # A micro-batch is spread over more files, one per core at most, once each would have this many.
-MIN_FILE_ROWS = 10_000
+MIN_FILE_ROWS = 5_000
 # More micro-batches are used once each file would have more than this many.
 MAX_FILE_ROWS = 2_000_000
 
 
-def is_end_marker() -> Column:
-    """Whether a row is the end marker; every real row has a ``seq``."""
+def is_time_marker() -> Column:
+    """Whether a row only tells the time, as the end marker does. Every real row has a ``seq``."""
     return F.isnull("seq")
 
 
-def events_until_end(records: DataFrame) -> DataFrame:
-    """The well-formed events in a stream of wire records, and the end marker if one comes."""
-    return decode_records(records, "keep").where(F.isnotnull("ad_id") | is_end_marker())
+def events_and_markers(records: DataFrame) -> DataFrame:
+    """The well-formed events in a stream of wire records, and any time markers."""
+    return decode_records(records, "keep").where(F.isnotnull("ad_id") | is_time_marker())
 
 
 def watermarked_events(records: DataFrame, lateness: float) -> DataFrame:
-    """``events_until_end`` under a watermark that trails the newest by ``lateness`` seconds."""
-    return events_until_end(records).withWatermark("ts", interval(lateness))
+    """``events_and_markers`` under a watermark that trails the newest by ``lateness`` seconds."""
+    return events_and_markers(records).withWatermark("ts", interval(lateness))
 
 
 def _part_number(file: str) -> int:

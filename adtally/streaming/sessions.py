@@ -8,7 +8,7 @@ from adtally.functions.rates import kind_counts
 from adtally.operators.events import CLICK, HISTORY_ORDER, is_complete_event
 from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import AD_EVENTS
-from adtally.streaming.replay import Replay, is_end_marker
+from adtally.streaming.replay import Replay, is_time_marker
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_to_table
 
 SESSION_GAP = 30 * MINUTE
@@ -30,7 +30,7 @@ def run_sessions(
     ``history`` is a stream in the order of ``ts``, give or take a positive ``lateness``.
     """
     sessions = (
-        history.where(is_complete_event() | is_end_marker())
+        history.where(is_complete_event() | is_time_marker())
         .withColumns({"is_click": F.col("kind") == CLICK, "clock": shifted("ts", _CLOCK_LEAD)})
         .withWatermark("clock", interval(lateness))
         # Unlike dropDuplicates, an aggregate collapses copies before the shuffle.

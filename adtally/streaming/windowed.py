@@ -12,7 +12,7 @@ from adtally.sources.versioned import VersionedTable
 from adtally.streaming.replay import (
     END_OF_TIME_MICROS,
     Replay,
-    is_end_marker,
+    is_time_marker,
     replay_logs,
     watermarked_events,
 )
@@ -76,10 +76,17 @@ def stamp_on_arrival(records: DataFrame) -> DataFrame:
 
     Spark logs that time with the batch, so a batch that is repeated gets the same stamps.
     """
-    stamp = F.when(is_end_marker(), instant(END_OF_TIME_MICROS)).otherwise(F.current_timestamp())
+    stamp = F.when(is_time_marker(), instant(END_OF_TIME_MICROS)).otherwise(F.current_timestamp())
     return records.withColumn("ts", stamp)
 
 
+def with_heartbeat(stamped: DataFrame) -> DataFrame:
+    """Add an empty record every second, so that windows keep closing while the topics are idle."""
+    ticks = stamped.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    beats = ticks.select(F.current_timestamp().alias("ts"))
+    return stamped.unionByName(beats, allowMissingColumns=True)
+
+
 def wall_clock_ctr_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of a live run that takes the logs' payloads in and times them by the wall clock.
 

@@ -55,6 +55,18 @@ def test_the_windowed_job_prints_each_closed_window(inputs, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["Ad: A Clickthrough: 0.5"] * 3
 
 
+def test_wall_clock_windows_close_while_the_topics_are_idle(inputs, tmp_path, capsys):
+    options = [f"--{topic}={inputs[topic]}" for topic in ("impressions", "clicks")]
+    options += ["--window=2", "--slide=1", "--run-seconds=12", "--partitions=1"]
+    main(["windowed-ctr", "--wall-clock", "--console", f"--output={tmp_path}", *options])
+    assert sorted(capsys.readouterr().out.splitlines()) == [
+        "Ad: A Clickthrough: 0.5",
+        "Ad: A Clickthrough: 0.5",
+        "Ad: B Clickthrough: 0.0",
+        "Ad: B Clickthrough: 0.0",
+    ]
+
+
 def test_the_smoothed_job_prints_each_signal(inputs, tmp_path, capsys):
     run("smoothed-ctr", inputs, tmp_path, "--console", "--alpha=0.5")
     assert sorted(capsys.readouterr().out.splitlines()) == [
