@@ -12,7 +12,7 @@ from adtally.sources.files import Storage
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
     return spark.range(1).select(*nulls).limit(0)
@@ -77,6 +77,9 @@ class VersionedTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the highest version, or of the highest below ``before``."""
+        # A stream asks for the batch before the current one, which saves listing all versions.
+        if before is not None and self.has(before - 1):
+            return self._read([before - 1])
         return self._read(self._versions_before(before)[-1:])
 
     def _versions_before(self, before: int | None) -> list[int]:
@@ -87,6 +90,6 @@ class VersionedTable:
 
     def _read(self, versions: list[int]) -> DataFrame:
         if not versions:
-            return no_rows(self.spark, self.schema)
+            return _no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, versions)).select(*self.columns)

@@ -1,5 +1,6 @@
 """Starting streaming queries, and stopping them once time is up or the input is drained."""
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ DEFAULT_LATENESS = 10
 # A state table keeps this many versions, for the sake of readers that are still on an old one.
 KEPT_STATE_VERSIONS = 100
 
+_log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.05
 # Used unless the session says otherwise. They keep state off the heap, as it can hold every user.
 _STATE_DEFAULTS = {
@@ -126,8 +129,9 @@ def run_batches(
     def process(batch: DataFrame, batch_id: int) -> None:
         # Counting runs the stateful operators once and in full, whatever ``handle`` reads.
         with cached(batch):
-            if batch.count():
+            if rows := batch.count():
                 handle(batch, batch_id)
+                _log.info("%s: batch %d done, %d rows", output, batch_id, rows)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
     run_queries(stream.sparkSession, output, run, main=writer)

@@ -9,13 +9,7 @@ from adtally.operators.windows import WINDOWED_CTR_SCHEMA, Windows, windowed_ctr
 from adtally.sources.scratch import scratch_path
 from adtally.sources.topics import load_records, skip_backlog
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import (
-    END_OF_TIME_MICROS,
-    Replay,
-    is_time_marker,
-    replay_logs,
-    watermarked_events,
-)
+from adtally.streaming.replay import END_OF_TIME_MICROS, Replay, replay_logs, watermarked_events
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, report_batch, run_batches
 
 
@@ -72,11 +66,13 @@ def windowed_ctr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_on_arrival(records: DataFrame) -> DataFrame:
-    """Give wire records the time of the micro-batch that takes them in; they need no ``ts``.
+    """Give wire records the time of the micro-batch that takes them in. Their own may be null.
 
-    Spark logs that time with the batch, so a batch that is repeated gets the same stamps.
+    Spark logs that time with the batch, so a batch that is repeated gets the same stamps. The end
+    marker of a replay keeps its time.
     """
-    stamp = F.when(is_time_marker(), instant(END_OF_TIME_MICROS)).otherwise(F.current_timestamp())
+    end = instant(END_OF_TIME_MICROS)
+    stamp = F.when(F.col("ts") == end, end).otherwise(F.current_timestamp())
     return records.withColumn("ts", stamp)
 
 

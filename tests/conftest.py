@@ -11,6 +11,9 @@ from tests import traffic
 
 @pytest.fixture(scope="session")
 def spark():
+    # Most tests are too small to pay back the work of the JVM's optimizing compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     # A zone that is not a whole hour from UTC exposes any code that leans on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
     session = build_session("adtally tests", "local[*]", settings)
