@@ -76,11 +76,11 @@ def merge_users(
     """
     table = VersionedTable(history.sparkSession, path, MERGED_USERS_SCHEMA)
     listed = _current(table, initial).selectExpr("user_id", "last_seen", "true AS listed")
-    active = complete_events(history).selectExpr("user_id", "ts", "false")
+    active = complete_events(history).selectExpr("user_id", "ts AS last_seen", "false AS listed")
     status = F.when(F.bool_and("listed"), "idle").when(F.bool_or("listed"), "returned")
     oldest_kept = shifted(last_arrival(history), -retention)
     return table.write_next(
-        listed.union(active)
+        listed.unionByName(active)
         .groupBy("user_id")
         .agg(F.max("last_seen").alias("last_seen"), status.otherwise("new").alias("status"))
         .where(~(F.col("last_seen") < oldest_kept).eqNullSafe(True))

@@ -51,12 +51,13 @@ def rank_candidates(clicks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         .count()
         .selectExpr("user_id", f"explode(sequence(0, count + {length - 1})) AS popularity")
     )
-    popular = lookup(fallbacks, ads, ["popularity"], "inner").selectExpr("user_id", "ad_id", "0D")
+    popular = lookup(fallbacks, ads, ["popularity"], "inner")
     similar = lookup(clicks, _neighbours(clicks), ["ad_id"], "inner")
+    # An ad that the user has clicked gets a weight that nothing makes up for.
     scores = (
         clicks.selectExpr("user_id", "ad_id", "double('-infinity') AS weight")
-        .union(popular)
-        .union(similar.select("user_id", "neighbour", "weight"))
+        .unionByName(popular.selectExpr("user_id", "ad_id", "0D AS weight"))
+        .unionByName(similar.selectExpr("user_id", "neighbour AS ad_id", "weight"))
         .groupBy("user_id", "ad_id")
         .agg(F.sum("weight").alias("score"))
         .where("score >= 0")

@@ -90,6 +90,7 @@ def _links_by_probing(visits: DataFrame, least_shared: int) -> _Links:
     pair = ["user_id", "weight", "other", "other_weight", "other_probes"]
     meetings = probes.join(others, ["slot", "part"]).groupBy(*pair).count()
     candidates = materialize(meetings, "candidate-pairs")
+    # The skipped slots still count: each is looked up for the few partners that were found.
     linked = materialize(
         lookup(candidates, skipped, ["user_id"])
         .join(others.select("other", "slot", "part"), ["other", "slot"], "left")
@@ -98,9 +99,10 @@ def _links_by_probing(visits: DataFrame, least_shared: int) -> _Links:
         .where(F.col("shared") >= least_shared),
         "linked-users",
     )
-    unasked = linked.where("NOT other_probes").select("other", "weight")
+    # Partners with few slots did no probing, so they learn of the link from the other side.
+    unasked = linked.where("NOT other_probes").selectExpr("other AS user_id", "weight AS partners")
     return _Links(
-        partners=linked.selectExpr("user_id", "other_weight AS partners").union(unasked),
+        partners=linked.selectExpr("user_id", "other_weight AS partners").unionByName(unasked),
         edges=linked.select("user_id", "other"),
     )
 
@@ -121,9 +123,9 @@ def linked_groups(visits: DataFrame, least_shared: int) -> DataFrame:
 
     few = _links_by_subsets(weighted.where(F.col("size") <= FEW_SLOTS), least_shared)
     many = _links_by_probing(weighted, least_shared)
-    roots = component_roots(few.edges.union(many.edges)).toDF("leader", "root")
+    roots = component_roots(few.edges.unionByName(many.edges)).toDF("leader", "root")
     per_leader = (
-        few.partners.union(many.partners)
+        few.partners.unionByName(many.partners)
         .groupBy(F.col("user_id").alias("leader"))
         .agg((F.sum("partners") - 1).alias("links"))
         .where("links > 0")

@@ -86,7 +86,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     # A mass of copies can't be cut. But if it is as large as a piece, it was picked as a cut, so
     # replacing the rows at each cut by a single one gets rid of it before the shuffle.
     others = rows.join(F.broadcast(cut_rows), [*keys, *order], "left_anti").select(*rows.columns)
-    return _locate(others.union(cut_rows), cut_rows, cut_count, keys, order)
+    return _locate(others.unionByName(cut_rows), cut_rows, cut_count, keys, order)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

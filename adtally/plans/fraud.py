@@ -45,7 +45,7 @@ def invalid_clicks(events: DataFrame) -> DataFrame:
         .selectExpr(*clicks.columns, "false AS in_burst")
     )
     reason = F.expr("IF(bool_or(in_burst), 'burst', 'double') AS reason")
-    return bursts.union(doubles).groupBy(*clicks.columns).agg(reason)
+    return bursts.unionByName(doubles).groupBy(*clicks.columns).agg(reason)
 
 
 def filter_clicks(events: DataFrame, removed_output: str) -> DataFrame:

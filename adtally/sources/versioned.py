@@ -67,7 +67,7 @@ class VersionedTable:
 
     def upsert(self, version: int, rows: DataFrame, key: str, newest_by: str) -> DataFrame:
         """Store, per ``key``, the row with the greatest ``newest_by``: a new one or the old one."""
-        candidates = self.read_latest(before=version).union(rows.select(*self.columns))
+        candidates = self.read_latest(before=version).unionByName(rows.select(*self.columns))
         newest = F.max_by(F.struct(*self.columns), newest_by).alias("row")
         return self.write(version, candidates.groupBy(key).agg(newest).select("row.*"))
 

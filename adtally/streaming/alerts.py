@@ -114,8 +114,9 @@ def read_silences(
     done = max(last_shown.versions(), default=-1) + 1
     ads = last_shown.read_latest(before=done)
     length = seconds_between("last", ads.agg(F.max("last")).scalar())
-    lasting = ads.select("ad_id", "last", F.lit(None), length).where(length > longer_than)
-    return ended.read_all(before=done).union(lasting)
+    pauses = ads.withColumn("silent_seconds", length).withColumnRenamed("last", "silent_from")
+    lasting = pauses.where(F.col("silent_seconds") > longer_than)
+    return ended.read_all(before=done).unionByName(lasting, allowMissingColumns=True)
 
 
 def run_silence_watch(

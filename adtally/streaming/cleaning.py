@@ -111,7 +111,7 @@ def run_event_time_ctr(
         added = _counts_in_time(rows, windows)
         still_open = table.read_latest(before=batch_id).where("NOT closed")
         totals = (
-            added.union(still_open.select(*added.columns))
+            added.unionByName(still_open.select(*added.columns))
             .groupBy("window_start", "window_end", "ad_id")
             .agg(*sums("impressions", "clicks"))
             .withColumn("closed", F.col("window_end") <= instant(clock - micros(grace + lateness)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import MINUTE, interval, shifted
 from adtally.functions.rates import count_ctr, kind_counts, sums
 from adtally.operators.audience import user_sketch
-from adtally.operators.windows import WINDOWED_CTR_SCHEMA, Windows, sliding_aggregate, windowed_ctr
+from adtally.operators.windows import Windows, sliding_aggregate, windowed_ctr
 from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import AD_CATALOG
 from adtally.sources.versioned import VersionedTable
@@ -22,6 +22,10 @@ _CURRENT_SCHEMA = (
     "ad_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
     "impressions BIGINT, clicks BIGINT, ctr DOUBLE, stale BOOLEAN"
 )
+_LEADERS_SCHEMA = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, place INT, ad_id STRING, "
+    "impressions BIGINT, clicks BIGINT, ctr DOUBLE"
+)
 _CAMPAIGN_SCHEMA = (
     "campaign_id BIGINT, minute_start TIMESTAMP, impressions BIGINT, clicks BIGINT, "
     "impressions_to_date BIGINT, clicks_to_date BIGINT"
@@ -88,8 +92,7 @@ def run_leaderboard(
     places: int = LEADERBOARD_PLACES,
 ) -> DataFrame:
     """Append the ads with the highest rates in each closed window to ``output/leaders``."""
-    schema = WINDOWED_CTR_SCHEMA.replace("ad_id", "place INT, ad_id")
-    table = VersionedTable(records.sparkSession, f"{output}/leaders", schema)
+    table = VersionedTable(records.sparkSession, f"{output}/leaders", _LEADERS_SCHEMA)
     best_first = Window.partitionBy("window_start")
     best_first = best_first.orderBy(F.desc("ctr"), F.desc("impressions"), "ad_id")
 
@@ -126,13 +129,13 @@ def run_campaign_rates(
 
     def enrich(closed: DataFrame, batch_id: int) -> None:
         brought_forward = latest.read_latest(before=batch_id).selectExpr(
-            "campaign_id", "NULL", "impressions_to_date", "clicks_to_date"
+            "campaign_id", "impressions_to_date AS impressions", "clicks_to_date AS clicks"
         )
         totalled = (
             closed.join(catalog, "ad_id", "left")
             .groupBy("campaign_id", F.col("window.start").alias("minute_start"))
             .agg(*sums(*_COUNTS))
-            .union(brought_forward)
+            .unionByName(brought_forward, allowMissingColumns=True)
             .withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in _COUNTS})
             .where("minute_start IS NOT NULL")
         )

@@ -5,7 +5,7 @@ share of all ads. It advances in fixed steps of event time and uses an outcome o
 after it became known, so a score depends neither on later records nor on batch boundaries.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, period_number, shifted
@@ -33,31 +33,38 @@ def _learn(model: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The model's evidence per ad and step, less what it has forgotten, plus new ``outcomes``."""
     newest = model.agg(F.max("step")).scalar()
     known_from = period_number(shifted("ts", CLICK_REACH), STEP_SECONDS) + 1
+    learned = outcomes.withColumn("step", known_from).selectExpr(
+        "ad_id", "step", "1 AS shown", "int(clicks > 0) AS clicked"
+    )
     return (
         model.where(F.col("step") >= newest - MEMORY_STEPS)
-        .union(outcomes.select("ad_id", known_from, F.lit(1), F.expr("int(clicks > 0)")))
+        .unionByName(learned)
         .groupBy("ad_id", "step")
         .agg(*sums(*_EVIDENCE))
     )
 
 
 def _recent_evidence(evidence: DataFrame, *keys: str) -> DataFrame:
+    """Per key and step, the sums of all evidence that the model remembers then."""
     memory = Window.partitionBy(*keys).orderBy("step").rangeBetween(1 - MEMORY_STEPS, 0)
     per_step = evidence.groupBy(*keys, "step").agg(*sums(*_EVIDENCE))
     return per_step.withColumns({name: F.sum(name).over(memory) for name in _EVIDENCE})
 
 
+def _share_pulled_toward(prior: Column) -> Column:
+    return (F.col("clicked") + prior * PRIOR_IMPRESSIONS) / (F.col("shown") + PRIOR_IMPRESSIONS)
+
+
 def _score(model: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Each impression with the ``probability`` that the model gave its ad in its step."""
     stepped = impressions.select("seq", "ad_id", period_number("ts", STEP_SECONDS).alias("step"))
-    evidence = model.union(stepped.selectExpr("ad_id", "step", "0", "0"))
-    pulled = f"(clicked + {PRIOR_IMPRESSIONS} * {{}}) / (shown + {PRIOR_IMPRESSIONS})"
-    all_ads = _recent_evidence(evidence).selectExpr(
-        "step", f"{pulled.format(f'{PRIOR_RATE}D')} AS overall"
-    )
+    # Empty evidence makes sure that every ad and step that is asked about gets a row.
+    evidence = model.unionByName(stepped.selectExpr("ad_id", "step", "0 AS shown", "0 AS clicked"))
+    overall = _share_pulled_toward(F.lit(PRIOR_RATE)).alias("overall")
     probabilities = (
         _recent_evidence(evidence, "ad_id")
-        .join(all_ads, "step")
-        .selectExpr("ad_id", "step", f"{pulled.format('overall')} AS probability")
+        .join(_recent_evidence(evidence).select("step", overall), "step")
+        .select("ad_id", "step", _share_pulled_toward(F.col("overall")).alias("probability"))
     )
     return lookup(stepped, probabilities, ["ad_id", "step"])
 
