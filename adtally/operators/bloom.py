@@ -147,6 +147,10 @@ def _by_shard(events: DataFrame, spec: BloomSpec, order: Sequence[str]) -> Group
         F.xxhash64("user_id").alias("user_hash"),
         period.alias("period"),
     )
+    if not events.isStreaming:
+        # A task that is run again must cut the same chunks, or it would route events differently.
+        # A stream's source repeats its order of rows, but a shuffle doesn't.
+        hashed = hashed.sortWithinPartitions("user_hash", *order)
     shard = F.expr(f"pmod(xxhash64(IF(matched, seq, user_hash)), {spec.shards})")
     routed = hashed.mapInPandas(settle_repeats, _ROUTED_SCHEMA)
     return routed.withColumn("shard", shard).groupBy("shard")

@@ -17,9 +17,9 @@ from adtally.sources.scratch import small_copy
 PIECE = "_piece"
 IS_HOT = "_is_hot"
 
-# Keys with fewer rows than this session setting are never split.
+# The session setting for the least size of a piece. A key is split if it fills two.
 MIN_PIECE_ROWS_SETTING = "spark.adtally.minPieceRows"
-MIN_PIECE_ROWS = 30_000
+MIN_PIECE_ROWS = 20_000
 PIECES_PER_PARTITION = 4
 # Pieces grow with the input so that they never number more. That bounds the broadcasts below.
 MAX_PIECES = 16_384
@@ -33,7 +33,7 @@ def _sample(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
 
 
 def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """A ``_sample`` for pieces that suit the number of tasks; None if every key fits in one."""
+    """A ``_sample`` for pieces that suit the number of tasks; None if no key fills two."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
     pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
@@ -41,7 +41,7 @@ def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     histogram = probe.groupBy(F.xxhash64(F.lit(0), *keys) % (4 * pieces)).count()
     sizes = [count * least // per_least for _, count in histogram.collect()]
     piece_rows = max(least, sum(sizes) // pieces)
-    return _sample(rows, piece_rows) if max(sizes, default=0) > piece_rows else None
+    return _sample(rows, piece_rows) if max(sizes, default=0) > 2 * piece_rows else None
 
 
 def _in_memory(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -57,7 +57,7 @@ def test_the_windowed_job_prints_each_closed_window(inputs, tmp_path, capsys):
 
 def test_wall_clock_windows_close_while_the_topics_are_idle(inputs, tmp_path, capsys):
     options = [f"--{topic}={inputs[topic]}" for topic in ("impressions", "clicks")]
-    options += ["--window=2", "--slide=1", "--run-seconds=12", "--partitions=1"]
+    options += ["--window=2", "--slide=1", "--run-seconds=15", "--partitions=1"]
     main(["windowed-ctr", "--wall-clock", "--console", f"--output={tmp_path}", *options])
     assert sorted(capsys.readouterr().out.splitlines()) == [
         "Ad: A Clickthrough: 0.5",

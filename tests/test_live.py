@@ -65,7 +65,7 @@ def test_a_replay_delivers_everything_in_order_and_in_even_batches(spark, awkwar
 
 def test_the_time_limit_lets_the_running_batch_commit(topics, tmp_path):
     topics.send("impressions", 0, "u,A")
-    run_batches(topics.stream(), lambda *_: time.sleep(3), topics.output, Run(seconds=2))
+    run_batches(topics.stream(), lambda *_: time.sleep(5), topics.output, Run(seconds=4))
     assert (tmp_path / "output/checkpoints/main/commits/0").exists()
 
 

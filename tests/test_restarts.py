@@ -1,5 +1,6 @@
 """Every live job survives a stop, and a crash just before a batch commits, with the same result."""
 
+from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import instant
 from adtally.sources.tables import AD_CATALOG, AD_EVENTS, AD_SIGNALS
 from adtally.sources.topics import load_records
+from adtally.streaming import runner, smoothed
 from adtally.streaming.alerts import run_rate_alerts, run_silence_watch
 from adtally.streaming.cleaning import run_deduplicated_ctr, run_event_time_ctr
 from adtally.streaming.dashboards import run_campaign_rates, run_current_rates, run_leaderboard
@@ -68,6 +70,18 @@ def test_topic_jobs(spark, awkward_dir, tmp_path, name):
         assert result.count() + quarantined.count() == records.count()
 
 
+@pytest.mark.parametrize("name", ["windowed_ctr_job", "smoothed_ctr_job"])
+def test_a_batch_that_is_lost_from_the_cache_is_computed_again(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    for module in (runner, smoothed):
+        monkeypatch.setattr(module, "cached", nullcontext)
+    job, end = TOPIC_JOBS[name]
+    replay = Replay.of_topics(spark).publish(load_records(spark, awkward_dir), batches=2, end=end)
+    result = job(replay.stream(), str(tmp_path), replay.run)
+    assert_same_rows(result, expected(awkward_dir, f"streaming/{name}"))
+
+
 def test_campaign_rates(spark, awkward_dir, tmp_path):
     job = partial(run_campaign_rates, catalog=AD_CATALOG.load(spark, awkward_dir))
     records = load_records(spark, awkward_dir)
