@@ -1,8 +1,8 @@
 """Tables that grow by one load a day, where a load is what arrived on one UTC date.
 
-A load adds one version to a table and rewrites nothing, so its cost doesn't grow with the
-table's age and a crash leaves no half-merged state. Loads that a table already has are skipped;
-run the jobs on finished days only.
+A load adds one version to a table and rewrites nothing, so late events are cheap and a crash
+leaves no half-merged state. Loads that a table already has are skipped; run the jobs on finished
+days only.
 """
 
 from collections.abc import Iterator

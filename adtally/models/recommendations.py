@@ -58,6 +58,8 @@ def rank_candidates(clicks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         clicks.selectExpr("user_id", "ad_id", "double('-infinity') AS weight")
         .unionByName(popular.selectExpr("user_id", "ad_id", "0D AS weight"))
         .unionByName(similar.selectExpr("user_id", "neighbour AS ad_id", "weight"))
+        # One shuffle serves the sums and the ranking. A user's rows are bounded by the ads.
+        .repartition("user_id")
         .groupBy("user_id", "ad_id")
         .agg(F.sum("weight").alias("score"))
         .where("score >= 0")

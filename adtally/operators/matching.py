@@ -8,7 +8,7 @@ as a click too. The *opposite-kind* rule is the one for returning users.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import interval, shifted
@@ -16,15 +16,10 @@ from adtally.operators.events import EVENT_COLUMNS, HISTORY_ORDER
 from adtally.operators.timeline import Timeline, sum_before
 
 
-def first_events(events: DataFrame, order: Sequence[str] = HISTORY_ORDER) -> DataFrame:
-    """Per user, the ``order`` columns of their first event in the struct ``first``."""
-    return events.groupBy("user_id").agg(F.min(F.struct(*order)).alias("first"))
-
-
 def first_events_per_period(
-    events: DataFrame, keys: Sequence[str], period: int, order: Sequence[str]
+    events: DataFrame, keys: Sequence[str], period: int, position: Column
 ) -> DataFrame:
-    """Per key and period: its number of ``events``, the ``first`` and the ``previous_ts``.
+    """Per key and period: the number of ``events``, the ``first`` position and ``previous_ts``.
 
     ``previous_ts`` is the key's last event in the period before. Events of one period are less
     than ``period`` apart, so only the first can follow a longer pause, and ``previous_ts`` tells
@@ -38,7 +33,7 @@ def first_events_per_period(
         .groupBy("window", *keys)
         .agg(
             F.count_if(in_period).alias("events"),
-            F.min(F.when(in_period, F.struct(*order))).alias("first"),
+            F.min(F.when(in_period, position)).alias("first"),
             F.max(F.when(~in_period, F.col("ts"))).alias("previous_ts"),
         )
         .where("events > 0")

@@ -17,7 +17,6 @@ from adtally.functions.clock import (
 from adtally.inputs import load_countable_rows, load_events, load_signals, load_topic_events
 from adtally.operators.bloom import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, bits_for, hashes_for
 from adtally.operators.events import HISTORY_ORDER, kind_name
-from adtally.operators.matching import first_events
 from adtally.operators.smoothing import running_averages_by_alpha
 from adtally.operators.timeline import (
     Timeline,
@@ -53,7 +52,7 @@ def track_saturation(
     per_filter = f"stack({len(capacities)}, {sizes}) AS (capacity, bits)"
     first_hour = period_start("first.ts", HOUR).alias("hour_start")
 
-    users = first_events(events)
+    users = events.groupBy("user_id").agg(F.min(F.struct(*HISTORY_ORDER)).alias("first"))
     newly_set = (
         users.selectExpr("*", f"explode(sequence(0, {hashes - 1})) AS j")
         .selectExpr("first", "bigint(conv(left(md5(concat(j, ':', user_id)), 8), 16, 10)) AS hash")

@@ -35,9 +35,9 @@ def run_deduplicated_ctr(
     if resend_seconds < 1 or MINUTE % resend_seconds:
         raise ValueError("resend_seconds must divide a minute")
     events, keys = watermarked_events(records, lateness), ["is_click", "user_id", "ad_id"]
-    first_is_resend = micros_between("previous_ts", "first.ts") <= micros(resend_seconds)
+    first_is_resend = micros_between("previous_ts", "first") <= micros(resend_seconds)
     counts = (
-        first_events_per_period(events, keys, resend_seconds, order=["ts"])
+        first_events_per_period(events, keys, resend_seconds, position=F.col("ts"))
         .withColumn("has_original", ~first_is_resend.eqNullSafe(True))
         .groupBy(F.window("window", interval(MINUTE)).alias("minute"), "ad_id")
         .agg(

@@ -44,6 +44,15 @@ def _counts_until_zero(events: DataFrame, windows: Windows) -> DataFrame:
     return counts.withColumn("window_start", shifted("window_start", windows.slide))
 
 
+def _current_table(spark: SparkSession, output: str) -> VersionedTable:
+    return state_table(spark, f"{output}/current", _CURRENT_SCHEMA)
+
+
+def read_current_rates(spark: SparkSession, output: str) -> DataFrame:
+    """The serving table of a job, which may still be running, as of its last micro-batch."""
+    return _current_table(spark, output).read_latest()
+
+
 def run_current_rates(
     records: DataFrame,
     output: str,
@@ -55,7 +64,7 @@ def run_current_rates(
 
     The row turns ``stale`` when a later window closes without one.
     """
-    table = state_table(records.sparkSession, f"{output}/current", _CURRENT_SCHEMA)
+    table = _current_table(records.sparkSession, output)
     window = ["window_start", "window_end", *_COUNTS]
 
     def upsert(closed: DataFrame, batch_id: int) -> None:
@@ -74,7 +83,7 @@ def run_current_rates(
 
     counts = _counts_until_zero(watermarked_events(records, lateness), windows)
     run_batches(counts, upsert, output, run)
-    return table.read_latest()
+    return read_current_rates(records.sparkSession, output)
 
 
 def current_ctr_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The exact memories are ordinary streaming aggregates in update mode. Spark's state store holds
 the users, partial aggregation absorbs hot ones, and a micro-batch only touches the users it has.
-The aggregate's rows travel in the batch next to the events, and ``resolve_matches`` joins the two.
+The aggregate's rows travel in the batch next to the events, and ``foreachBatch`` combines them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import MINUTE, micros, micros_between, shifted
 from adtally.inputs import load_topic_events
 from adtally.operators.bloom import BloomSpec, match_with_bloom
-from adtally.operators.events import TOPIC_ORDER, decode_records, kind_name
-from adtally.operators.matching import first_events, first_events_per_period, to_signals
+from adtally.operators.events import EVENT_COLUMNS, TOPIC_ORDER, decode_records, kind_name
+from adtally.operators.matching import first_events_per_period, match_seen_users, to_signals
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.replay import replay_logs, watermarked_events
@@ -21,28 +21,50 @@ from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, run_to_
 USER_TIMEOUT = MINUTE
 SIGNALS_SCHEMA = "kind STRING, seq BIGINT, clicked BOOLEAN, ad_id STRING, ts TIMESTAMP"
 
-# The batch's time comes first, so a straggler can't displace an event already found to be first.
-_ARRIVAL_ORDER = ("batch_time", *TOPIC_ORDER)
-
 
 def _with_batch_time(events: DataFrame) -> DataFrame:
     return events.withColumn("batch_time", F.current_timestamp())
 
 
-def with_first_events(events: DataFrame) -> DataFrame:
-    """A stream of events plus, in each batch, one row per user with their ``first`` event ever."""
-    firsts = first_events(_with_batch_time(events), _ARRIVAL_ORDER).select("first")
-    return events.unionByName(firsts, allowMissingColumns=True)
+def with_returning_users(events: DataFrame) -> DataFrame:
+    """A stream of events plus, in each batch, a row per user who was in an earlier one too."""
+    returning = (
+        _with_batch_time(events)
+        .groupBy("user_id")
+        .agg((F.min("batch_time") != F.max("batch_time")).alias("returned"))
+        .where("returned")
+    )
+    return events.unionByName(returning, allowMissingColumns=True)
+
 
+def match_batch(batch: DataFrame) -> DataFrame:
+    """The events in a batch of ``with_returning_users``, matched by the seen-before rule."""
+    events = batch.where("returned IS NULL").select(*EVENT_COLUMNS)
+    return match_seen_users(events, TOPIC_ORDER, known_users=batch.where("returned"))
 
-def resolve_matches(batch: DataFrame) -> DataFrame:
-    """The events of a batch with ``matched``, which is true unless a row names one as ``first``.
 
-    The join is on the events' unique position and not on the user, so it has no hot key.
-    """
-    events = batch.where("ad_id IS NOT NULL").select(*TOPIC_ORDER, "ad_id")
-    firsts = batch.where("first IS NOT NULL").selectExpr("first.*", "false AS matched")
-    return events.join(firsts, list(TOPIC_ORDER), "left").fillna(True).drop("batch_time")
+def _with_fresh_starts(events: DataFrame, timeout: int) -> DataFrame:
+    """A stream of events plus rows whose ``first`` names an event that found its user forgotten."""
+    # The batch's time comes first, so a straggler can't displace an event already reported.
+    position = F.struct("batch_time", *TOPIC_ORDER)
+    periods = first_events_per_period(_with_batch_time(events), ["user_id"], timeout, position)
+    remembered = micros_between("previous_ts", "first.ts") < micros(timeout)
+    fresh_starts = periods.select(
+        F.when(~remembered.eqNullSafe(True), F.col("first")).alias("first"),
+        shifted("window.start", timeout).alias("open_since"),
+    )
+    return events.unionByName(fresh_starts, allowMissingColumns=True)
+
+
+def _match_all_but_fresh_starts(batch: DataFrame) -> DataFrame:
+    """The join is on the events' unique position and not on the user, so it has no hot key."""
+    fresh_starts = batch.where("first IS NOT NULL").selectExpr("first.*", "true AS is_fresh")
+    in_time = F.col("ts") >= batch.agg(F.min("open_since")).scalar()
+    return (
+        batch.where("ad_id IS NOT NULL")
+        .join(fresh_starts, list(TOPIC_ORDER), "left")
+        .withColumn("matched", F.isnull("is_fresh") & in_time.eqNullSafe(True))
+    )
 
 
 def run_expiring_match(
@@ -58,22 +80,13 @@ def run_expiring_match(
     timeouts after their last record. A record too late for that state counts as a new user's.
     """
     table = VersionedTable(records.sparkSession, f"{output}/signals", SIGNALS_SCHEMA)
-    events = watermarked_events(records, lateness)
-    arrivals = _with_batch_time(events)
-    periods = first_events_per_period(arrivals, ["user_id"], timeout, _ARRIVAL_ORDER)
-    remembered = micros_between("previous_ts", "first.ts") < micros(timeout)
-    firsts = periods.select(
-        F.when(~remembered.eqNullSafe(True), F.col("first")).alias("first"),
-        shifted("window.start", timeout).alias("open_since"),
-    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        in_time = F.col("ts") >= batch.agg(F.min("open_since")).scalar()
-        matched = F.col("matched") & in_time.eqNullSafe(True)
-        signals = to_signals(resolve_matches(batch).withColumn("matched", matched))
+        signals = to_signals(_match_all_but_fresh_starts(batch))
         table.write(batch_id, signals.select("*", kind_name()))
 
-    run_batches(events.unionByName(firsts, allowMissingColumns=True), append, output, run, "update")
+    stream = _with_fresh_starts(watermarked_events(records, lateness), timeout)
+    run_batches(stream, append, output, run, "update")
     return table.read_all()
 
 

@@ -24,7 +24,7 @@ from adtally.operators.smoothing import (
 from adtally.sources.scratch import cached, freeze, scratch_path
 from adtally.sources.topics import load_records
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.matching import SIGNALS_SCHEMA, resolve_matches, with_first_events
+from adtally.streaming.matching import SIGNALS_SCHEMA, match_batch, with_returning_users
 from adtally.streaming.replay import Replay, replay_logs
 from adtally.streaming.runner import Run, report_batch, run_batches, state_table
 
@@ -69,10 +69,10 @@ def run_smoothed_ctr(
     smoother = _Smoother(records.sparkSession, output, alpha, console)
 
     def smooth(batch: DataFrame, batch_id: int) -> None:
-        with cached(resolve_matches(batch)) as matched:
+        with cached(match_batch(batch)) as matched:
             smoother.add(matched, batch_id)
 
-    run_batches(with_first_events(decode_records(records)), smooth, output, run, "update")
+    run_batches(with_returning_users(decode_records(records)), smooth, output, run, "update")
     return smoother.rates.read_all().select("kind", "seq", "clicked", "ad_id", "ts", "ctr")
 
 
