@@ -10,14 +10,14 @@ from adtally.inputs import load_events
 from adtally.operators.audience import viewer_counts
 from adtally.operators.skew import lookup
 from adtally.operators.timeline import Timeline, sum_overall
-from adtally.sources.scratch import cached, freeze, materialize
+from adtally.sources.scratch import cached, materialize
 
 ITERATIONS = 10
 
 
 def _fit_ads(pairs: DataFrame) -> DataFrame:
     rate = F.expr("sum(clicks) / sum(impressions * eagerness) AS adjusted_ctr")
-    return freeze(pairs.groupBy("ad_id").agg(*sums("impressions", "clicks"), rate), "ad-appeal")
+    return materialize(pairs.groupBy("ad_id").agg(*sums("impressions", "clicks"), rate), "ad-appeal")
 
 
 def adjust_for_audience(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

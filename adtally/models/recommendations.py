@@ -13,7 +13,7 @@ from adtally.operators.cooccurrence import shared_users
 from adtally.operators.events import complete_events
 from adtally.operators.skew import lookup
 from adtally.operators.timeline import number_values
-from adtally.sources.scratch import freeze, materialize, scratch_path
+from adtally.sources.scratch import materialize, scratch_path
 from adtally.sources.tables import AD_EVENTS, store
 
 LIST_LENGTH = 5
@@ -24,7 +24,7 @@ LINK_DAMPING = 50
 
 def _neighbours(clicks: DataFrame) -> DataFrame:
     """For each ad, the ads most clicked by its clickers, with their share as ``weight``."""
-    pairs = freeze(shared_users(clicks).where("ad_a != ad_b"), "shared-clickers")
+    pairs = materialize(shared_users(clicks).where("ad_a != ad_b"), "shared-clickers")
     of_ad = Window.partitionBy("ad_id")
     return (
         pairs.selectExpr("stack(2, ad_a, ad_b, ad_b, ad_a) AS (ad_id, neighbour)", "shared")
@@ -43,7 +43,7 @@ def rank_candidates(clicks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """
     by_clickers = clicks.groupBy("ad_id").agg(F.struct(-F.count("*"), "ad_id").alias("ad"))
     ranked_ads = number_values(by_clickers, "ad").selectExpr("ad.ad_id", "place AS popularity")
-    ads = freeze(ranked_ads, "popular-ads")
+    ads = materialize(ranked_ads, "popular-ads")
 
     # Among that many of the most popular ads, a full list is left after the user's own.
     fallbacks = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.inputs import load_events
 from adtally.operators.audience import audience_sizes
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 # Both parameters of the prior lie in this range.
 PRIOR_MIN, PRIOR_MAX = 0.01, 10_000.0
@@ -83,7 +83,7 @@ def fit_prior(audiences: DataFrame) -> tuple[float, float]:
 
 def shrink_rates(events: DataFrame) -> DataFrame:
     """Each ad's share of clickers among its viewers, pulled toward the prior of all ads."""
-    audiences = freeze(audience_sizes(events), "audiences")
+    audiences = materialize(audience_sizes(events), "audiences")
     a, b = fit_prior(audiences)
     return audiences.withColumns({"prior_a": F.lit(a), "prior_b": F.lit(b)}).selectExpr(
         "*", "(clickers + prior_a) / (viewers + prior_a + prior_b) AS shrunk_ctr"

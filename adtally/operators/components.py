@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import lookup
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -39,7 +39,7 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     That least node, the ``root``, gets no row of its own.
     """
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = freeze(ordered.where("high != low").distinct(), "edges")
+    edges = materialize(ordered.where("high != low").distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = freeze(_contract(edges), "edges")
+        edges = materialize(_contract(edges), "edges")
     return edges.toDF("node", "root")

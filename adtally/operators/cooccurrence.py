@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.skew import lookup
 from adtally.operators.timeline import number_values
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 ADS_PER_TILE = 1_024
 
@@ -63,7 +63,7 @@ def shared_users(views: DataFrame, tile_size: int = ADS_PER_TILE) -> DataFrame:
                 {"a": a + upper * tile_size, "b": b + lower * tile_size, "shared": product[a, b]}
             )
 
-    ads = freeze(number_values(views, "ad_id").select("ad_id", "place"), "ad-numbers")
+    ads = materialize(number_values(views, "ad_id").select("ad_id", "place"), "ad-numbers")
     baskets = (
         lookup(views, ads, ["ad_id"], "inner")
         .groupBy("user_id", F.expr(f"place DIV {tile_size} AS tile"))

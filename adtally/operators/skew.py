@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.session import shuffle_partitions
-from adtally.sources.scratch import small_copy
+from adtally.sources.scratch import materialize_measured
 
 PIECE = "_piece"
 IS_HOT = "_is_hot"
@@ -94,10 +94,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     The table is broadcast if its measured size allows, and joined by ``salted_join`` if not.
     """
-    copy = small_copy(table)
-    if copy is None:
-        return salted_join(rows, table, keys, how)
-    return rows.join(F.broadcast(copy), list(keys), how)
+    stored, is_small = materialize_measured(table, "lookup")
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
 
 
 def salted_join(

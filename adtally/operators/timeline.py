@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import IS_HOT, PIECE, split_hot_keys
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -153,7 +153,7 @@ class Timeline:
 
 def number_values(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column, each with its ``place`` from 0 and the number ``places``."""
-    values = freeze(rows.select(column).distinct(), f"distinct-{column}")
+    values = materialize(rows.select(column).distinct(), f"distinct-{column}")
     line = Timeline.of(values, [], [column])
     return line.annotate(place=sum_before(F.lit(1)), places=sum_overall(F.lit(1)))
 

@@ -8,7 +8,7 @@ from adtally.functions.rates import count_ctr, kind_counts, sums
 from adtally.inputs import load_countable_rows, load_events
 from adtally.operators.audience import audience_sizes
 from adtally.operators.skew import lookup
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 from adtally.sources.tables import AD_CATALOG
 
 # Two-sided significance at 5%.
@@ -66,7 +66,7 @@ def compare_with_controls(events: DataFrame, catalog: DataFrame) -> DataFrame:
     It compares users and not impressions, because one user's impressions aren't independent.
     """
     in_campaigns = audience_sizes(events).join(catalog.where("campaign_id IS NOT NULL"), "ad_id")
-    ads = freeze(in_campaigns, "campaign-ads")
+    ads = materialize(in_campaigns, "campaign-ads")
     controls = ads.groupBy("campaign_id").agg(
         F.expr("min_by(struct(ad_id, viewers, clickers), struct(-viewers, ad_id)) AS control")
     )

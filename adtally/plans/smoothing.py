@@ -12,7 +12,7 @@ from adtally.operators.smoothing import AVERAGES, DEFAULT_ALPHA, final_averages,
 from adtally.operators.timeline import number_values
 from adtally.operators.windows import period_counts
 from adtally.sources.report import write_report
-from adtally.sources.scratch import freeze, materialize, scratch_path
+from adtally.sources.scratch import materialize, scratch_path
 from adtally.sources.tables import AD_EVENTS
 
 # Time-decayed weights below this count as 0.
@@ -30,7 +30,7 @@ def report_current_rates(
 ) -> DataFrame:
     """Each ad's signal counts and last averages and rate, also written as text to ``folder``."""
     impressions = F.expr("n - matches AS impressions")
-    rates = freeze(final_averages(signals, alpha), "final-averages").select(
+    rates = materialize(final_averages(signals, alpha), "final-averages").select(
         "ad_id", impressions, "matches", "last_ts", *AVERAGES, smoothed_ctr()
     )
     write_report(rates, folder)

@@ -9,7 +9,7 @@ from adtally.functions.wire import is_malformed
 from adtally.operators.events import CLICK, IMPRESSION, decode_records, kind_name
 from adtally.operators.timeline import Timeline, last_before
 from adtally.operators.windows import Windows, ctr_from_counts, windowed_counts
-from adtally.sources.scratch import freeze, materialize
+from adtally.sources.scratch import materialize
 from adtally.sources.topics import CLICKS_TOPIC, load_records
 
 
@@ -51,7 +51,7 @@ def count_arrivals(records: DataFrame) -> DataFrame:
             F.sum(F.zeroifnull(F.length(payload))).alias("n_bytes"),
         )
     )
-    line = Timeline.of(freeze(per_second, "seconds"), [], ["batch_start"])
+    line = Timeline.of(materialize(per_second, "seconds"), [], ["batch_start"])
     return (
         line.annotate(previous=last_before(F.unix_seconds("batch_start")))
         .withColumn("idle_seconds", F.expr("unix_seconds(batch_start) - previous - 1"))

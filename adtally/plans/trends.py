@@ -10,7 +10,7 @@ from adtally.functions.rates import count_ctr, sums
 from adtally.inputs import load_countable_rows, load_events
 from adtally.operators.timeline import in_range, sweep
 from adtally.operators.windows import period_counts
-from adtally.sources.scratch import freeze
+from adtally.sources.scratch import materialize
 
 TRAILING_SPANS = {"60s": MINUTE, "24h": DAY}
 
@@ -110,7 +110,7 @@ def decompose_daily_change(rows: DataFrame) -> DataFrame:
     compare, so its part is all mix. Days count if they and the day before had an impression.
     """
     days = period_counts(rows, DAY, "day").withColumn("day", utc_date("day"))
-    days = freeze(days, "daily-counts")
+    days = materialize(days, "daily-counts")
     totals = days.groupBy("day").agg(F.sum("impressions").alias("total")).where("total > 0")
     compared = totals.select("day").intersect(totals.select(F.date_add("day", 1)))
     measures = {

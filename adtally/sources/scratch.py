@@ -11,13 +11,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from adtally.sources.files import Storage
 from adtally.sources.tables import store
 
-SMALL_TABLE_ROWS = 100_000
-SMALL_TABLE_BYTES = 32 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -49,18 +50,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, label))
 
 
-def small_copy(rows: DataFrame) -> DataFrame | None:
-    """An in-memory copy of ``rows`` if they are few enough to broadcast, otherwise None."""
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about how much memory a row takes in a hash table."""
+    sizes = [f"{32 + 8 * len(schema)}L"]
+    for field in schema:
+        column = "`" + field.name.replace("`", "``") + "`"
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"nvl(octet_length({column}), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(f"2L * nvl(octet_length(string({column})), 0)")
+    return " + ".join(sizes)
 
 
-def freeze(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of a table that is usually small, but doesn't have to be."""
-    copy = small_copy(rows)
-    return materialize(rows, label) if copy is None else copy
+def materialize_measured(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """``materialize``, and tell from the same pass whether the table may be broadcast."""
+    size = Observation()
+    total = F.expr(f"nvl(sum({_row_bytes(rows.schema)}), 0) AS bytes")
+    stored = materialize(rows.observe(size, total), label)
+    return stored, size.get["bytes"] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` as one side of a join: broadcast if their measured size allows, else shuffled."""
+    stored, is_small = materialize_measured(rows, label)
+    return F.broadcast(stored) if is_small else stored
 
 
 @contextmanager

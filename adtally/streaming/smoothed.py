@@ -21,7 +21,7 @@ from adtally.operators.smoothing import (
     continue_from,
     running_averages,
 )
-from adtally.sources.scratch import cached, freeze, scratch_path
+from adtally.sources.scratch import cached, materialize, scratch_path
 from adtally.sources.topics import load_records
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.matching import SIGNALS_SCHEMA, match_batch, with_returning_users
@@ -93,7 +93,7 @@ def smoothed_ctr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         run_smoothed_ctr(replay.stream(), output, replay.run)
         return read_current_averages(spark, output)
 
-    at_stop = freeze(run_on(records.where(first_half)).select("ad_id", "n"), "signals-at-stop")
+    at_stop = materialize(run_on(records.where(first_half)).select("ad_id", "n"), "signals-at-stop")
     return (
         run_on(records.where(~first_half))
         .join(at_stop.toDF("ad_id", "before"), "ad_id", "left")

@@ -47,6 +47,6 @@ def tiny_pieces(spark):
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     """Treat all but the tiniest tables as too large to broadcast."""
-    monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 2)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -1,6 +1,7 @@
 import pytest
 
-from adtally.sources.scratch import freeze, scratch_path, small_copy
+from adtally.operators.skew import lookup
+from adtally.sources.scratch import materialize_measured, scratch_path
 from adtally.sources.tables import AD_CATALOG, SchemaMismatch
 from adtally.sources.versioned import VersionedTable
 from tests.results import rows_of
@@ -19,11 +20,25 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert path.startswith(folder) and path != scratch_path(spark, "test")
 
 
-def test_only_small_tables_are_copied_into_memory(spark):
-    assert rows_of(small_copy(spark.range(2))) == [(0,), (1,)]
-    assert small_copy(spark.range(100_001)) is None
-    assert small_copy(spark.range(40).selectExpr("repeat('x', 1000000)")) is None
-    assert freeze(spark.range(100_001), "test").inputFiles()
+def test_only_small_tables_may_be_broadcast(spark):
+    stored, is_small = materialize_measured(spark.range(2), "test")
+    assert is_small and rows_of(stored) == [(0,), (1,)]
+    assert materialize_measured(spark.range(2).where("false"), "test")[1]
+    for wide in ("repeat('x', 1000000)", "array(repeat('x', 1000000))"):
+        assert not materialize_measured(spark.range(40).selectExpr(f"{wide} AS x"), "test")[1]
+
+
+def test_a_large_lookup_table_is_computed_once(spark, no_broadcasts):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(1000).mapInArrow(counted, "id BIGINT")
+    assert lookup(spark.range(500, 2000), table, ["id"], "inner").count() == 500
+    assert computed.value == 1000
 
 
 def test_a_version_is_written_once(spark, tmp_path):
