@@ -1,5 +1,7 @@
 """The corpus operators, applied with their usual settings to the tables of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ URL_RULES = (
 )
 
 
+def statement(name: str) -> str:
+    """Plain DuckDB SQL for what the query of this name returns, where SQL can say it."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the passages of three or more lines that occurred before."""
     rewritten = remove_repeated_lines(load_table(spark, data_dir, "documents"))
