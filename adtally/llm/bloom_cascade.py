@@ -2,7 +2,7 @@
 
 Larisch et al., "CRLite" (2017): the first Bloom filter holds the listed keys, the second those
 others of the universe that the first lets through, the third the listed keys that the second lets
-through, and so on until none are left. The first level that rejects a key tells which side it is on.
+through, and so on until none are left. The first level that rejects a key tells its side.
 """
 
 import math

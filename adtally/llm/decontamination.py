@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import as_lists, offsets_of, ranges
 from adtally.llm.documents import spare_name, with_fields
-from adtally.llm.ordering import with_running_total
+from adtally.llm.ordering import in_blocks
 from adtally.llm.shingles import Shingles, permutations
 from adtally.llm.tasks import map_texts, share
 from adtally.sources.scratch import materialize
@@ -158,19 +158,18 @@ def find_benchmark_items(
     sketches = with_fields(named, _item_sketch(shingle_words, multipliers)).drop("text")
     sketches = materialize(sketches.where("size(shingles) > 0"), "item-sketches")
     cost = F.size("shingles") + len(multipliers)
-    placed, total = with_running_total(sketches, ["item_id", "signature"], cost, "before")
+    blocks = in_blocks(sketches, ["item_id", "signature"], cost, block_hashes)
 
     name = spare_name(docs, "found")
     no_matches = F.array().cast("ARRAY<STRUCT<item_id: BIGINT, containment: DOUBLE>>")
     searched = docs.withColumn(name, no_matches)
-    for start in range(0, total, block_hashes):
-        block = placed.where(F.col("before").between(start, start + block_hashes - 1)).toArrow()
+    for number, block in enumerate(blocks):
         index = share(docs.sparkSession, _ItemIndex(block, threshold, multipliers))
         found = map_texts(
             lambda texts, index=index: index.value.search(texts),
             searched.schema[name].dataType.simpleString(),
         )
-        if start:
+        if number:
             # Without the cut one task would run all passes, and hold all blocks at once.
             searched = materialize(searched, "searched")
         searched = searched.withColumn(name, F.array_union(name, found))

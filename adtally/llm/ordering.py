@@ -1,8 +1,9 @@
 """Running totals over a whole table, without sending it through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +30,16 @@ def with_running_total(
         name, start + F.sum(weight).over(so_far) - weight
     )
     return numbered.drop("_range"), starts[-1]
+
+
+def in_blocks(
+    rows: DataFrame, order: Sequence[str], size: Column, limit: int
+) -> Iterator[pa.Table]:
+    """Fetch the rows in blocks whose total ``size`` exceeds ``limit`` by one row at most."""
+    placed, total = with_running_total(rows, order, size, "_before")
+    if total > limit:
+        placed = materialize(placed, "blocks")
+    for start in range(0, total, limit):
+        block = placed.where(F.col("_before").between(start, start + limit - 1)).toArrow()
+        if block.num_rows:
+            yield block

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import owners, ranges
-from adtally.llm.ordering import with_running_total
+from adtally.llm.ordering import in_blocks
 from adtally.llm.tasks import share
 from adtally.sources.scratch import materialize, scratch_path
 
@@ -158,13 +158,13 @@ def _best(vectors: DataFrame, queries: _Queries, k: int) -> DataFrame:
 
 
 def exact_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, bins: int = 256, block_size: int = 8192
+    vectors: DataFrame, queries: DataFrame, k: int = 20, bins: int = 256, block_size: int = 1 << 22
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer ``vector``. A query never finds its own id, ties go
     to the smaller id, and a query with fewer candidates gets them all. Queries are broadcast in
-    blocks of ``block_size``, each of which takes a few passes over the vectors.
+    blocks of ``block_size`` components and bins. Each takes a few passes over the vectors.
 
     A shorter vector counts as padded with zeros. A row takes no part if its id, vector or any
     component is null, or its norm is over ``MAX_NORM``, where scores would overflow. A repeated
@@ -174,16 +174,15 @@ def exact_top_k(
         raise ValueError("k and block_size must be positive, and bins at least 4")
     spark = vectors.sparkSession
     stored = materialize(_usable(vectors), "vectors")
-    first_id, last_id, top_norm = stored.selectExpr("min(vec_id)", "max(vec_id)", "max(norm)").head()
+    extremes = stored.selectExpr("min(vec_id)", "max(vec_id)", "max(norm)")
+    first_id, last_id, top_norm = extremes.head()
     candidates = stored.drop("norm")
     distinct = materialize(_usable(queries).distinct(), "queries")
-    numbered, count = with_running_total(distinct, ["vec_id", "vector"], F.lit(1), "number")
-    if count == 0 or top_norm is None:
+    if top_norm is None or distinct.isEmpty():
         return spark.createDataFrame([], _HITS)
 
-    numbered, folder = materialize(numbered, "numbered-queries"), scratch_path(spark, "top-k")
-    for start in range(0, count, block_size):
-        rows = numbered.where(F.col("number").between(start, start + block_size - 1)).toArrow()
+    folder, cost = scratch_path(spark, "top-k"), F.size("vector") + bins
+    for number, rows in enumerate(in_blocks(distinct, ["vec_id", "vector"], cost, block_size)):
         # No score exceeds the product of the norms. Below 2^53 floating point is exact.
         reach = (rows["norm"].to_numpy() * top_norm * (1 + 1e-9)).astype(np.int64) + 1
         dtype = np.float64 if reach.max() < 2**53 else np.int64
@@ -192,5 +191,5 @@ def exact_top_k(
         matrix = _matrix(lists, lists.value_lengths().to_numpy().max(), dtype)
         block = _Queries(rows["vec_id"].to_numpy(), matrix, brackets)
         _narrow(candidates, block, k, bins)
-        _best(candidates, block, k).write.parquet(f"{folder}/block={start}")
+        _best(candidates, block, k).write.parquet(f"{folder}/block={number}")
     return spark.read.schema(_HITS).parquet(folder).drop("block")

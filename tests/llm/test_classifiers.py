@@ -36,7 +36,8 @@ def test_held_out_documents_get_their_grade(spark):
     rng = random.Random(0)
     writers = [junk, lambda *size: f"{junk(rng, 6)} {prose(*size)}", prose]
     rows = [(n, writers[n % 3](rng, 60)) for n in range(600)] + corpus.odd_rows(1_000)
-    rated = [(n, 1 + 2 * (n % 3)) for n in range(450)] + [(0, 1), (450, None), (None, 5), (1_000, 5)]
+    rated = [(n, 1 + 2 * (n % 3)) for n in range(450)]
+    rated += [(0, 1), (450, None), (None, 5), (1_000, 5)]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     model = fit_quality_model(docs, frame(spark, rated, doc_id=LONG, grade=LONG))
     result = corpus.collect_keeping_extras(grade_documents(docs, model, min_grade=3))
@@ -92,7 +93,7 @@ def test_the_chain_predicts_held_out_categories(spark):
     assert len(result) == len(texts)
     by_id = {row["doc_id"]: row for row in result}
     for doc_id, _, toxic, threat in rows[600:]:
-        assert (round(by_id[doc_id]["p_toxic"]), round(by_id[doc_id]["p_threat"])) == (toxic, threat)
+        assert [round(by_id[doc_id][name]) for name in ("p_toxic", "p_threat")] == [toxic, threat]
     assert by_id[2_000]["flagged"]
     assert not any(by_id[doc_id]["flagged"] for doc_id, _ in corpus.odd_rows(1_000))
     weight_of_first_link = chain.links["threat"].weights[-2]

@@ -40,8 +40,8 @@ def test_it_equals_a_search_of_all_pairs(spark, block_hashes):
     for doc_id in range(200):
         words = rng.choice(items)[1].split()
         place = rng.randrange(len(words))
-        change = rng.choice([[words[place].upper() + "!"], ["other"], [words[place], prose(rng, 300)]])
-        words[place : place + 1] = change
+        word = words[place]
+        words[place] = rng.choice([f"{word.upper()}!", "other", f"{word} {prose(rng, 300)}"])
         around = [prose(rng, rng.choice([0, 5, 50, 3_000])) for _ in range(2)]
         rows.append((doc_id, "\n".join([around[0], " ".join(words), around[1]])))
     items += [items[4], (50, None), (51, " ... ")]

@@ -4,7 +4,13 @@ from collections import Counter
 import pytest
 
 from adtally.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import by_id, collect_keeping_extras, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    by_id,
+    collect_keeping_extras,
+    documents,
+    odd_rows,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows, width):

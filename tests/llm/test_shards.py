@@ -12,7 +12,7 @@ from adtally.llm.shards import read_layout, read_sequences, write_training_shard
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\xa0", "\x1c", "a", "é", "'s", "7", "!", "\U0001f600", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\xa0", "\x1c", "a", "é", "'s", "7", "!", "😀", "<|endoftext|>"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -47,7 +47,8 @@ def test_the_shards_decode_to_the_corpus(spark, tokenizer, encoding, tmp_path, n
     sequences = list(read_sequences(str(folder)))
     assert [row.slot for row in index] == list(range(len(sequences)))
     in_corpus_order = sorted(index, key=lambda row: row.sequence_id)
-    assert [row.slot for row in in_corpus_order] == list(permute(np.arange(len(index)), len(index), 5))
+    slots = permute(np.arange(len(index)), len(index), key=5)
+    assert [row.slot for row in in_corpus_order] == slots.tolist()
     stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in in_corpus_order])
     *parts, rest = np.split(stream, np.flatnonzero(stream == tokenizer.end_of_text) + 1)
     texts = [text or "" for _, text in sorted(set(rows), key=corpus.by_id)]
@@ -58,7 +59,8 @@ def test_the_shards_decode_to_the_corpus(spark, tokenizer, encoding, tmp_path, n
     for row in index:
         assert zlib.crc32(files[row.shard][row.byte_offset :][:256]) == row.crc32
     for slot in (99, 100, 257, len(index), len(index) + 500):
-        assert list(map(bytes, read_sequences(str(folder), slot))) == list(map(bytes, sequences[slot:]))
+        resumed = read_sequences(str(folder), slot)
+        assert list(map(bytes, resumed)) == list(map(bytes, sequences[slot:]))
 
     write_training_shards(docs.repartition(5), str(again), tokenizer, 128, 100, key=5)
     assert [file.read_bytes() for file in sorted(again.glob("shard-*.bin"))] == files

@@ -24,16 +24,17 @@ def brute_force(rows, queries, k):
 
 def search(spark, rows, queries, k, **options):
     vectors = with_clashing_columns(vectors_of(spark, rows))
-    return sorted(map(tuple, exact_top_k(vectors, vectors_of(spark, queries), k, **options).collect()))
+    hits = exact_top_k(vectors, vectors_of(spark, queries), k, **options)
+    return sorted(map(tuple, hits.collect()))
 
 
 def test_it_equals_sorting_all_scores(spark):
     rng = random.Random(0)
-    rows = [(n, [rng.randint(-3, 3) for _ in range(rng.choice([2, 4, 4]))]) for n in range(-50, 250)]
+    rows = [(n, rng.choices(range(-3, 4), k=rng.choice([2, 4, 4]))) for n in range(-50, 250)]
     rows += [(n, [3, 3, 3, 3]) for n in range(300, 450)] + [(500, []), rows[7]]
     unusable = [(600, None), (601, [1, None]), (None, [9, 9]), (602, [2**40])]
     queries = rows[::15]
-    found = search(spark, rows + unusable, queries * 2 + unusable, 5, bins=16, block_size=20)
+    found = search(spark, rows + unusable, queries * 2 + unusable, 5, bins=16, block_size=400)
     assert found == brute_force(rows, queries, 5)
 
 

@@ -75,7 +75,8 @@ def test_it_equals_trying_every_rule(spark):
 
 
 def test_pages_are_neither_joined_nor_shuffled(spark):
-    judged = judge_urls(pages_of(spark, ["http://a.net/"]), rules_of(spark, [("NET", None, "block")]))
+    rules = rules_of(spark, [("NET", None, "block")])
+    judged = judge_urls(pages_of(spark, ["http://a.net/"]), rules)
     assert not re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())
     assert judged.head().rule == "net"
 
