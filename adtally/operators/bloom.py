@@ -11,7 +11,7 @@ are partitioned or batched.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -79,10 +79,14 @@ class BloomSpec:
             .agg(F.zeroifnull(F.max("users")), F.zeroifnull(F.sum("rows")))
             .first()
         )
-        shards = max(self.min_shards, math.ceil(rows / ROWS_PER_SHARD))
         # A quarter more than estimated covers five standard errors of the distinct count.
-        capacity = max(self.capacity, math.ceil(users * 1.25), shards * MIN_SHARD_CAPACITY)
-        return BloomSpec(capacity, self.error_rate, self.rotation, shards)
+        return replace(self, capacity=max(self.capacity, math.ceil(users * 1.25))).spread_for(rows)
+
+    def spread_for(self, rows: int) -> "BloomSpec":
+        """This filter with enough shards to take in so many rows at once."""
+        shards = max(self.min_shards, math.ceil(rows / ROWS_PER_SHARD))
+        capacity = max(self.capacity, shards * MIN_SHARD_CAPACITY)
+        return replace(self, capacity=capacity, min_shards=shards)
 
 
 class _Shard:
@@ -130,13 +134,20 @@ def _by_shard(events: DataFrame, spec: BloomSpec, order: Sequence[str]) -> Group
     """Group events by the shard that decides them.
 
     An event that follows one of its user in the same chunk of input is a match for certain and
-    may go to any shard. A hot user thus sends one event per chunk to their own shard.
+    may go to any shard. A table's chunks are sorted, so there a hot user sends one event per task
+    to their own shard. On a stream it is one per chunk of a bounded micro-batch.
     """
+    is_sorted = not events.isStreaming
 
     def settle_repeats(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        identity, last = ["user_hash", "period"], None
         for chunk in chunks:
             in_order = chunk.sort_values(list(order))
-            yield in_order.assign(matched=in_order.duplicated(["user_hash", "period"]))
+            matched = in_order.duplicated(identity)
+            if is_sorted and last is not None:
+                matched |= (in_order[identity] == last).all(axis=1)
+            last = chunk[identity].iloc[-1]
+            yield in_order.assign(matched=matched)
 
     period = period_number("ts", spec.rotation) if spec.rotation else F.lit(0).cast("long")
     hashed = events.select(
@@ -147,7 +158,7 @@ def _by_shard(events: DataFrame, spec: BloomSpec, order: Sequence[str]) -> Group
         F.xxhash64("user_id").alias("user_hash"),
         period.alias("period"),
     )
-    if not events.isStreaming:
+    if is_sorted:
         # A task that is run again must cut the same chunks, or it would route events differently.
         # A stream's source repeats its order of rows, but a shuffle doesn't.
         hashed = hashed.sortWithinPartitions("user_hash", *order)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import lookup
-from adtally.sources.scratch import materialize
+from adtally.sources.scratch import discard, materialize
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -41,5 +41,6 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.where("high != low").distinct(), "edges")
     while not _is_star_forest(edges):
-        edges = materialize(_contract(edges), "edges")
+        spent, edges = edges, materialize(_contract(edges), "edges")
+        discard(spent)
     return edges.toDF("node", "root")

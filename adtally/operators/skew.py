@@ -6,13 +6,15 @@ they get their partitioning from here. Sizes are estimated from a sample. A wron
 tasks uneven but never changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.session import shuffle_partitions
-from adtally.sources.scratch import materialize_measured
+from adtally.sources.scratch import cached, materialize_measured
 
 PIECE = "_piece"
 IS_HOT = "_is_hot"
@@ -25,23 +27,51 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 64
 
+_known_size: ContextVar[int | None] = ContextVar("known_size", default=None)
 
-def _sample(rows: DataFrame, piece_rows: int) -> tuple[DataFrame, int]:
-    """A sample just dense enough to see pieces of that size, and its rows per piece."""
-    per_piece = min(piece_rows, SAMPLES_PER_PIECE)
-    return rows.sample(fraction=per_piece / piece_rows, seed=0), per_piece
 
+@contextmanager
+def known_size(rows: int | None) -> Iterator[None]:
+    """Promise that the tables inside a ``with`` block have about so many rows at most."""
+    token = _known_size.set(rows)
+    try:
+        yield
+    finally:
+        _known_size.reset(token)
 
-def _sample_if_skewed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """A ``_sample`` for pieces that suit the number of tasks; None if no key fills two."""
+
+def _least_piece(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+
+
+def may_be_skewed(spark: SparkSession) -> bool:
+    """False if the ``known_size`` is no more than any one task is meant to hold."""
+    rows = _known_size.get()
+    return rows is None or rows > PIECES_PER_PARTITION * _least_piece(spark)
+
+
+def _study_if_skewed(
+    rows: DataFrame, keys: Sequence[str], study: Callable[[DataFrame, int], DataFrame]
+) -> tuple[DataFrame | None, int]:
+    """``_in_memory`` of ``study(sample, its rows per piece)``; no rows if no key fills two pieces.
+
+    ``rows`` is read once: a sample that suits the least pieces is thinned out to suit larger ones.
+    """
     spark = rows.sparkSession
-    least = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(MIN_PIECE_ROWS)))
+    if not may_be_skewed(spark):
+        return None, 0
+    least = _least_piece(spark)
     pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
-    probe, per_least = _sample(rows, least)
-    histogram = probe.groupBy(F.xxhash64(F.lit(0), *keys) % (4 * pieces)).count()
-    sizes = [count * least // per_least for _, count in histogram.collect()]
-    piece_rows = max(least, sum(sizes) // pieces)
-    return _sample(rows, piece_rows) if max(sizes, default=0) > 2 * piece_rows else None
+    density = min(least, SAMPLES_PER_PIECE) / least
+    with cached(rows.sample(fraction=density, seed=0)) as probe:
+        histogram = probe.groupBy(F.xxhash64(F.lit(0), *keys) % (4 * pieces)).count()
+        sizes = [int(count / density) for _, count in histogram.collect()]
+        piece_rows = max(least, sum(sizes) // pieces)
+        if max(sizes, default=0) <= 2 * piece_rows:
+            return None, 0
+        per_piece = min(piece_rows, SAMPLES_PER_PIECE)
+        sample = probe.sample(fraction=min(1.0, per_piece / piece_rows / density), seed=1)
+        return _in_memory(study(sample, per_piece))
 
 
 def _in_memory(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -74,13 +104,13 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     are made on the whole of ``order``, so even rows that share one instant are spread out. Rows
     of a key that tie in ``order`` must be copies, and some of those are removed on the way.
     """
-    sampled = _sample_if_skewed(rows, keys)
-    if sampled is None:
-        return None
-    sample, per_piece = sampled
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    picked = sample.withColumn("_place", place).where(f"_place % {per_piece} = 0").drop("_place")
-    cut_rows, cut_count = _in_memory(picked.distinct())
+
+    def pick_cuts(sample: DataFrame, per_piece: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        picked = sample.withColumn("_place", place).where(f"_place % {per_piece} = 0")
+        return picked.drop("_place").distinct()
+
+    cut_rows, cut_count = _study_if_skewed(rows, keys, pick_cuts)
     if cut_count == 0:
         return None
     # A mass of copies can't be cut. But if it is as large as a piece, it was picked as a cut, so
@@ -108,12 +138,14 @@ def salted_join(
     Only the ``table`` rows of hot keys are replicated. The salt is a hash of the row and its input
     partition: exact copies are spread too, and a retried task deals the same way.
     """
-    sampled = _sample_if_skewed(rows, keys)
-    if sampled is None:
+
+    def count_tasks(sample: DataFrame, per_piece: int) -> DataFrame:
+        sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / per_piece).alias("_tasks"))
+        return sizes.where("_tasks > 1")
+
+    hot_keys, hot_count = _study_if_skewed(rows.select(*keys), keys, count_tasks)
+    if hot_count == 0:
         return rows.join(table, list(keys), how)
-    sample, per_piece = sampled
-    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / per_piece).alias("_tasks"))
-    hot_keys, _ = _in_memory(sizes.where("_tasks > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hot_keys), list(keys), "left")

@@ -12,6 +12,7 @@ stream from one micro-batch to the next.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def _piece_starts(line: Timeline, alphas: Sequence[float]) -> DataFrame:
     in_reach = by_end.rangeBetween(-max(map(_horizon, alphas)), Window.currentRow)
     at_end = "aggregate(recent, 0D, (total, p) -> total + p.{} * pow(1 - alpha, n - p.n))"
     return (
-        _piece_totals(line, alphas)
+        _piece_totals(replace(line, rows=line.rows.where(IS_HOT)), alphas)
         .withColumn("n", F.sum("n").over(by_piece))
         .withColumn("recent", F.collect_list(F.struct("n", *AVERAGES)).over(in_reach))
         .withColumns({name: F.expr(at_end.format(name)) for name in AVERAGES})

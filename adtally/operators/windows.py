@@ -1,4 +1,4 @@
-"""Counts and rates over sliding time windows, for tables and watermarked streams alike."""
+"""Counts and rates over sliding time windows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import interval, period_start
+from adtally.functions.clock import interval, micros, period_number, period_start
 from adtally.functions.rates import count_ctr, kind_counts, sums
 
 WINDOWED_CTR_SCHEMA = (
@@ -32,6 +32,47 @@ class Windows:
         """The longest interval that no window edge cuts through."""
         return gcd(self.length, self.slide)
 
+    def first_number(self, ts: Column | str) -> Column:
+        """The first window that holds ``ts``. Windows are numbered by their start, in slides."""
+        return F.floor((F.unix_seconds(ts) - self.length) / self.slide) + 1
+
+    def last_number(self, ts: Column | str) -> Column:
+        """The last window that holds ``ts``."""
+        return period_number(ts, self.slide)
+
+    def last_closed(self, epoch_micros: int) -> int:
+        """The number of the last window that has ended at that time."""
+        return (epoch_micros - micros(self.length)) // micros(self.slide)
+
+    def last_end(self, epoch_micros: int) -> int:
+        """The end of that window, in microseconds since the epoch."""
+        return micros(self.last_closed(epoch_micros) * self.slide + self.length)
+
+
+def spread_over_windows(
+    rows: DataFrame, windows: Windows, first: Column, last: Column
+) -> DataFrame:
+    """Each row once per window that holds its ``ts``, among those from ``first`` to ``last``."""
+    low = F.greatest(windows.first_number("ts"), first)
+    high = F.least(windows.last_number("ts"), last)
+    start = F.col("number") * windows.slide
+    return (
+        rows.withColumn("number", F.explode(F.when(low <= high, F.sequence(low, high))))
+        .withColumn("window_start", F.timestamp_seconds(start))
+        .withColumn("window_end", F.timestamp_seconds(start + windows.length))
+        .drop("number")
+    )
+
+
+def pane_totals(events: DataFrame, windows: Windows, totals: Sequence[Column]) -> DataFrame:
+    """Aggregates per ad and pane, with the pane's start as ``ts``."""
+    return events.groupBy("ad_id", period_start("ts", windows.pane).alias("ts")).agg(*totals)
+
+
+def rates_of_shown(counts: DataFrame) -> DataFrame:
+    """The counts that have an impression, with their ``ctr``."""
+    return counts.where("impressions > 0").select("*", count_ctr())
+
 
 def sliding_aggregate(
     rows: DataFrame,
@@ -86,7 +127,7 @@ def windowed_ctr(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
     counts = sliding_aggregate(
         events, windows, ["ad_id"], kind_counts(), sums("impressions", "clicks")
     )
-    return counts.where("impressions > 0").select("*", count_ctr())
+    return rates_of_shown(counts)
 
 
 def period_counts(events: DataFrame, period: int, name: str) -> DataFrame:

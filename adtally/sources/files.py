@@ -53,6 +53,21 @@ class Storage:
         """Create an empty marker file."""
         self._files.create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file."""
+        stream = self._files.create(self._path(path))
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str, modified_millis: int) -> None:
         """Move a file and date it. Object stores date it themselves, by the time of the move."""
         destination = self._path(target)

@@ -1,6 +1,6 @@
 """The text report: one line per rate, naming the ad."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.rates import report_line
 
@@ -10,7 +10,10 @@ def write_report(rates: DataFrame, folder: str, mode: str = "error") -> None:
     rates.select(report_line()).write.mode(mode).text(folder)
 
 
-def print_report(rates: DataFrame) -> None:
-    """Print a line for every row of ``rates``. Meant for traffic that a person can watch."""
-    for row in rates.select(report_line()).toLocalIterator():
-        print(row.line)
+def print_report(spark: SparkSession, folder: str, max_lines: int = 1_000) -> None:
+    """Show as much of a written report as a person could watch, and say where the rest is."""
+    lines = spark.read.text(folder).take(max_lines + 1)
+    for line in lines[:max_lines]:
+        print(line.value)
+    if len(lines) > max_lines:
+        print(f"... all lines are in {folder}")

@@ -5,20 +5,26 @@ subfolder of its own there. Returned DataFrames read from it, so it stays until
 exits.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from adtally.sources.files import Storage
-from adtally.sources.tables import store
+from adtally.sources.tables import quoted, store
 
 BROADCAST_BYTES = 32 << 20
+# How many times larger than its files a table is assumed to be in memory.
+PACKING = 32
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,14 +53,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Parquet is used so that later steps get column pruning, filter pushdown and true sizes.
     """
-    return store(rows, scratch_path(rows.sparkSession, label))
+    folder = scratch_path(rows.sparkSession, label)
+    stored = store(rows, folder)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the space of a table that ``materialize`` returned and that nothing will read again."""
+    folder = _folders.pop(stored)
+    Storage(stored.sparkSession, folder).remove(folder)
 
 
 def _row_bytes(schema: StructType) -> str:
     """SQL for about how much memory a row takes in a hash table."""
     sizes = [f"{32 + 8 * len(schema)}L"]
     for field in schema:
-        column = "`" + field.name.replace("`", "``") + "`"
+        column = quoted(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"nvl(octet_length({column}), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
@@ -62,12 +77,27 @@ def _row_bytes(schema: StructType) -> str:
     return " + ".join(sizes)
 
 
+def _scanned_bytes(rows: DataFrame) -> float:
+    """The size of the stored data that ``rows`` select from; infinite if they do more than that."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_stored = plan.nodeName() in ("LogicalRelation", "LocalRelation")
+    return int(str(plan.stats().sizeInBytes())) if is_stored else math.inf
+
+
 def materialize_measured(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
-    """``materialize``, and tell from the same pass whether the table may be broadcast."""
-    size = Observation()
-    total = F.expr(f"nvl(sum({_row_bytes(rows.schema)}), 0) AS bytes")
-    stored = materialize(rows.observe(size, total), label)
-    return stored, size.get["bytes"] <= BROADCAST_BYTES
+    """``materialize``, and tell from the stored table whether it may be broadcast.
+
+    Rows that come straight from very small files aren't stored again.
+    """
+    if _scanned_bytes(rows) * PACKING <= BROADCAST_BYTES:
+        return rows, True
+    stored = materialize(rows, label)
+    if _scanned_bytes(stored) > BROADCAST_BYTES:
+        return stored, False
+    [(size,)] = stored.coalesce(1).selectExpr(f"nvl(sum({_row_bytes(rows.schema)}), 0)").collect()
+    return stored, size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, label: str) -> DataFrame:

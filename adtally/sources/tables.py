@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 
 from adtally.sources.files import Storage, glob_escaped
 
+MAX_BATCH_BYTES = 256 << 20
+# About what a topic record takes in a Parquet file.
+STORED_RECORD_BYTES = 27
+
 
 class SchemaMismatch(ValueError):
     """Stored data lacks a declared column or holds it with another type."""
@@ -29,11 +33,23 @@ class Table:
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-        """Read files as they appear at ``path``, oldest first, ``max_files`` per micro-batch."""
+    def stream(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_files: int | None = None,
+        max_bytes: int | None = MAX_BATCH_BYTES,
+    ) -> DataFrame:
+        """Read files as they appear at ``path``, oldest first.
+
+        A micro-batch takes ``max_files`` if that is given, and else whole files up to
+        ``max_bytes``. The rest of a backlog waits for the next batches.
+        """
         reader = spark.readStream.schema(self.schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        elif max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         if Storage(spark, path).is_file(path):
             # File streams take folders and patterns, but no single file.
             folder, slash, name = glob_escaped(path).rpartition("/")
@@ -54,9 +70,21 @@ class Table:
             raise SchemaMismatch(f"{path} doesn't fit {self.name}: {'; '.join(problems)}")
 
 
+def quoted(column: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which has the columns of ``rows``."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, whose folder is made if it isn't there yet."""
+    Storage(spark, path).make_folder(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.sources.files import Storage
-from adtally.sources.tables import CLICK_LOG, IMPRESSION_LOG
+from adtally.sources.tables import CLICK_LOG, IMPRESSION_LOG, MAX_BATCH_BYTES
 
 IMPRESSIONS_TOPIC = "impressions"
 CLICKS_TOPIC = "clicks"
@@ -31,15 +31,19 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_folders(
-    spark: SparkSession, impressions: str, clicks: str, bookmarks: str | None = None
+    spark: SparkSession,
+    impressions: str,
+    clicks: str,
+    bookmarks: str | None = None,
+    max_bytes: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the topics from one folder each.
+    """Stream the topics from one folder each, ``max_bytes`` of each per micro-batch.
 
     With a ``bookmarks`` folder the stream starts at the latest records, see ``skip_backlog``.
     """
     logs = []
     for table, path in ((IMPRESSION_LOG, impressions), (CLICK_LOG, clicks)):
-        log = table.stream(spark, path)
+        log = table.stream(spark, path, max_bytes=max_bytes)
         logs.append(skip_backlog(log, path, f"{bookmarks}/{table.name}") if bookmarks else log)
     return tag_topics(*logs)
 

@@ -1,7 +1,7 @@
 """Parquet tables that are written in numbered steps, so that a repeated step changes nothing."""
 
-from collections import deque
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +10,16 @@ from pyspark.sql.types import StructType
 from adtally.sources.files import Storage
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(1).select(*nulls).limit(0)
+_NOTE = "_note.json"
 
 
 class VersionedTable:
     """One folder per version, where a version is a micro-batch id or the number of a load.
 
-    A version counts once Spark has committed its folder, and is never written again. Read the
-    table with ``read_all`` if each version adds rows, and with ``read_latest`` if each version
-    holds the whole table. In the second case ``keep`` limits the disk used by a long run: of the
-    versions that this object wrote, only the last ``keep`` stay.
+    Versions are written in rising order. One counts once Spark has committed its folder, and is
+    never written again. Read the table with ``read_all`` if each version adds rows, and with
+    ``read_latest`` if each version holds the whole table. In the second case ``keep`` limits the
+    disk used by a long run: of the versions that this object wrote, only the last ``keep`` stay.
     """
 
     def __init__(
@@ -36,34 +31,45 @@ class VersionedTable:
         keep: int | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
         self._storage = Storage(spark, path)
         self._partition_by, self._keep = partition_by, keep
-        self._written: deque[str] = deque()
+        # The versions that this object wrote and hasn't released.
+        self.written: list[int] = []
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        markers = self._storage.find(self.path, "v=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("v=")) for marker in markers)
+        return [version for version in self._listed() if self.has(version)]
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The highest committed version, or the highest below ``before``."""
+        # A stream asks for the batch before the current one, which saves listing the folder.
+        if before is not None and self.has(before - 1):
+            return before - 1
+        earlier = (v for v in reversed(self._listed()) if before is None or v < before)
+        return next(filter(self.has, earlier), None)
 
     def has(self, version: int) -> bool:
-        return self._storage.exists(f"{self._folder(version)}/_SUCCESS")
+        return self._storage.exists(f"{self.folder(version)}/_SUCCESS")
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/v={version}"
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as ``version`` unless it exists, and return what that version holds."""
         if not self.has(version):
-            folder = self._folder(version)
             writer = rows.select(*self.columns).write.option(_MARK_SUCCESS, "true")
-            writer.mode("overwrite").partitionBy(*self._partition_by).parquet(folder)
+            writer.mode("overwrite").partitionBy(*self._partition_by).parquet(self.folder(version))
+            self.written.append(version)
             if self._keep is not None:
-                self._written.append(folder)
-                if len(self._written) > self._keep:
-                    self._storage.remove(self._written.popleft())
-        return self._read([version])
+                self.release(keeping=self.written[-self._keep :])
+        return self.read([version])
 
     def write_next(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the version after the latest one."""
-        return self.write(max(self.versions(), default=-1) + 1, rows)
+        latest = self.latest()
+        return self.write(0 if latest is None else latest + 1, rows)
 
     def upsert(self, version: int, rows: DataFrame, key: str, newest_by: str) -> DataFrame:
         """Store, per ``key``, the row with the greatest ``newest_by``: a new one or the old one."""
@@ -71,25 +77,47 @@ class VersionedTable:
         newest = F.max_by(F.struct(*self.columns), newest_by).alias("row")
         return self.write(version, candidates.groupBy(key).agg(newest).select("row.*"))
 
+    def release(self, keeping: Collection[int]) -> None:
+        """Remove the versions that this object wrote, except for some."""
+        for version in set(self.written) - set(keeping):
+            self._storage.remove(self.folder(version))
+            self.written.remove(version)
+
+    def write_note(self, version: int, note: dict) -> None:
+        """Keep a few values with a committed version."""
+        self._storage.write_text(f"{self.folder(version)}/{_NOTE}", json.dumps(note))
+
+    def latest_note(self, before: int) -> dict | None:
+        """The note of the highest version below ``before``, if there is such a version."""
+        version = self.latest(before)
+        if version is None:
+            return None
+        return json.loads(self._storage.read_text(f"{self.folder(version)}/{_NOTE}"))
+
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions. The optimizer knows that none give an empty table."""
+        if not versions:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(self.folder, versions)).select(*self.columns)
+
     def read_all(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions, or of those below ``before``."""
-        return self._read(self._versions_before(before))
+        """The rows of all versions, or of those below ``before``.
+
+        Only the highest folder can be unfinished, so the others are left to Spark's listing, which
+        is spread over the executors.
+        """
+        latest = self.latest(before)
+        if latest is None:
+            return self.read([])
+        everything = self.spark.read.schema(f"{self.schema}, v BIGINT").parquet(self.path)
+        return everything.where(F.col("v") <= latest).select(*self.columns)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the highest version, or of the highest below ``before``."""
-        # A stream asks for the batch before the current one, which saves listing all versions.
-        if before is not None and self.has(before - 1):
-            return self._read([before - 1])
-        return self._read(self._versions_before(before)[-1:])
-
-    def _versions_before(self, before: int | None) -> list[int]:
-        return [version for version in self.versions() if before is None or version < before]
+        latest = self.latest(before)
+        return self.read([] if latest is None else [latest])
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def _read(self, versions: list[int]) -> DataFrame:
-        if not versions:
-            return _no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions)).select(*self.columns)
+    def _listed(self) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self._storage.find(self.path, "v=*"))

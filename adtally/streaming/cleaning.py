@@ -1,24 +1,41 @@
 """Live rates over untidy input: records that are sent twice, and events that come late."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import MINUTE, instant, interval, micros, micros_between
+from adtally.functions.clock import (
+    MINUTE,
+    instant,
+    micros,
+    micros_between,
+    period_start,
+    shifted,
+)
 from adtally.functions.rates import count_ctr, kind_counts, sums
 from adtally.inputs import time_span
 from adtally.operators.events import countable_rows, kind_name
-from adtally.operators.matching import first_events_per_period
-from adtally.operators.windows import WINDOWED_CTR_SCHEMA, Windows
-from adtally.sources.scratch import scratch_path
+from adtally.operators.windows import (
+    WINDOWED_CTR_SCHEMA,
+    Windows,
+    rates_of_shown,
+    spread_over_windows,
+)
+from adtally.sources.scratch import cached, scratch_path
 from adtally.sources.tables import AD_EVENTS
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import Replay, replay_logs, watermarked_events
-from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, run_to_table
+from adtally.streaming.holdback import BEGINNING, Step, run_settled
+from adtally.streaming.replay import Replay, replay_logs
+from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_table
 
 RESEND_SECONDS = 10
 # How long after its end a window still takes rows in.
 GRACE_SECONDS = 20
 
+_MINUTES_SCHEMA = (
+    "ad_id STRING, minute_start TIMESTAMP, impressions BIGINT, clicks BIGINT, "
+    "resends BIGINT, ctr DOUBLE"
+)
+
 
 def run_deduplicated_ctr(
     records: DataFrame,
@@ -34,21 +51,43 @@ def run_deduplicated_ctr(
     """
     if resend_seconds < 1 or MINUTE % resend_seconds:
         raise ValueError("resend_seconds must divide a minute")
-    events, keys = watermarked_events(records, lateness), ["is_click", "user_id", "ad_id"]
-    first_is_resend = micros_between("previous_ts", "first") <= micros(resend_seconds)
-    counts = (
-        first_events_per_period(events, keys, resend_seconds, position=F.col("ts"))
-        .withColumn("has_original", ~first_is_resend.eqNullSafe(True))
-        .groupBy(F.window("window", interval(MINUTE)).alias("minute"), "ad_id")
-        .agg(
-            F.expr("count_if(has_original AND NOT is_click) AS impressions"),
-            F.expr("count_if(has_original AND is_click) AS clicks"),
-            F.expr("sum(events - int(has_original)) AS resends"),
+    table = VersionedTable(records.sparkSession, f"{output}/minutes", _MINUTES_SCHEMA)
+    keys = ["is_click", "user_id", "ad_id"]
+
+    # Within a period of ``resend_seconds`` all records but the first are resends.
+    def condense(events: DataFrame) -> DataFrame:
+        periods = events.groupBy(*keys, period_start("ts", resend_seconds).alias("period"))
+        ends = (F.min("ts").alias("ts"), F.max("ts").alias("last"))
+        return periods.agg(F.count("*").alias("records"), *ends)
+
+    def count(step: Step) -> None:
+        previous = F.lag("last").over(Window.partitionBy(*keys).orderBy("period"))
+        is_resend = micros_between(previous, "ts") <= micros(resend_seconds)
+        minutes = (
+            step.held.groupBy(*keys, "period")
+            .agg(*sums("records"), F.min("ts").alias("ts"), F.max("last").alias("last"))
+            .withColumn("has_original", ~is_resend.eqNullSafe(True))
+            .where(step.covers("ts"))
+            .groupBy("ad_id", period_start("ts", MINUTE).alias("minute_start"))
+            .agg(
+                F.expr("count_if(has_original AND NOT is_click) AS impressions"),
+                F.expr("count_if(has_original AND is_click) AS clicks"),
+                F.expr("sum(records - int(has_original)) AS resends"),
+            )
         )
-        .withColumn("minute_start", F.col("minute.start"))
-        .select("ad_id", "minute_start", "impressions", "clicks", "resends", count_ctr())
+        table.write(step.batch_id, minutes.select("*", count_ctr()))
+
+    run_settled(
+        records,
+        output,
+        run,
+        lateness,
+        steps=Windows(MINUTE, MINUTE),
+        memory=resend_seconds,
+        condense=condense,
+        settle=count,
     )
-    return run_to_table(counts, output, "minutes", run)
+    return table.read_all()
 
 
 def stream_dedup_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +96,6 @@ def stream_dedup_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_deduplicated_ctr(replay.stream(), scratch_path(spark, "dedup-ctr"), replay.run)
 
 
-def _first_window_ending_after(seconds: Column, windows: Windows) -> Column:
-    """Windows are numbered by their start, in slides since the epoch."""
-    return F.floor((seconds - windows.length) / windows.slide) + 1
-
-
-def _counts_in_time(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Counts per ad for the windows from ``first_open`` to ``last``, not yet summed by window."""
-    start = F.col("number") * windows.slide
-    return (
-        rows.where("first_open <= last")
-        .groupBy("ad_id", F.greatest("first", "first_open").alias("first"), "last")
-        .agg(*kind_counts())
-        .selectExpr("*", "explode(sequence(first, last)) AS number")
-        .select(
-            F.timestamp_seconds(start).alias("window_start"),
-            F.timestamp_seconds(start + windows.length).alias("window_end"),
-            "ad_id",
-            "impressions",
-            "clicks",
-        )
-    )
-
-
 def run_event_time_ctr(
     history: DataFrame,
     output: str,
@@ -93,35 +109,34 @@ def run_event_time_ctr(
     A window closes ``grace`` seconds after its end on the collector's clock, ``arrived_at``. A
     watermark on ``ts`` won't do: one device with a fast clock would make all others late. Rows
     that missed any of their windows also go to ``output/late``. ``lateness`` is how far the
-    stream itself may be out of arrival order.
+    stream itself may be out of arrival order. Windows wait in ``output/open`` until they close.
     """
-    spark, schema = history.sparkSession, f"{WINDOWED_CTR_SCHEMA}, closed BOOLEAN"
-    table = VersionedTable(spark, f"{output}/windows", schema, partition_by=["closed"])
+    spark, window = history.sparkSession, ["window_start", "window_end", "ad_id"]
+    table = VersionedTable(spark, f"{output}/windows", WINDOWED_CTR_SCHEMA)
+    still_open = state_table(spark, f"{output}/open", WINDOWED_CTR_SCHEMA)
     late = VersionedTable(spark, f"{output}/late", AD_EVENTS.schema)
-    happened, arrived = F.unix_seconds("ts"), F.unix_seconds("arrived_at")
-    window_numbers = {
-        "first": _first_window_ending_after(happened, windows),
-        "last": F.floor(happened / windows.slide),
-        "first_open": _first_window_ending_after(arrived - grace, windows),
-    }
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        _, clock = time_span(batch, "arrived_at")
-        rows = countable_rows(batch).withColumns(window_numbers)
-        added = _counts_in_time(rows, windows)
-        still_open = table.read_latest(before=batch_id).where("NOT closed")
-        totals = (
-            added.unionByName(still_open.select(*added.columns))
-            .groupBy("window_start", "window_end", "ad_id")
-            .agg(*sums("impressions", "clicks"))
-            .withColumn("closed", F.col("window_end") <= instant(clock - micros(grace + lateness)))
-            .where("impressions > 0 OR NOT closed")
-        )
-        table.write(batch_id, totals.select("*", count_ctr()))
-        late.write(batch_id, rows.where("first_open > first").select("*", kind_name()))
+        since = (still_open.latest_note(batch_id) or {}).get("closed_until", BEGINNING)
+        until = max(since, time_span(batch, "arrived_at")[1] - micros(grace + lateness))
+        in_time = windows.first_number(shifted("arrived_at", -grace))
+        first_open = F.greatest(in_time, F.lit(windows.last_closed(since) + 1))
+        rows = countable_rows(batch).withColumn("first_open", first_open)
+        pane = period_start("ts", windows.pane).alias("ts")
+        panes = rows.groupBy("ad_id", "first_open", pane).agg(*kind_counts())
+        added = spread_over_windows(panes, windows, F.col("first_open"), windows.last_number("ts"))
+        held = added.unionByName(still_open.read_latest(batch_id), allowMissingColumns=True)
+
+        has_closed = F.col("window_end") <= instant(until)
+        with cached(held.groupBy(*window).agg(*sums("impressions", "clicks"))) as totals:
+            table.write(batch_id, rates_of_shown(totals.where(has_closed)))
+            still_open.write(batch_id, totals.where(~has_closed).select("*", count_ctr()))
+        still_open.write_note(batch_id, {"closed_until": until})
+        missed_some = rows.where(F.col("first_open") > windows.first_number("ts"))
+        late.write(batch_id, missed_some.select("*", kind_name()))
 
     run_batches(history, count, output, run)
-    return table.read_all().where("closed").drop("closed")
+    return table.read_all()
 
 
 def stream_event_time_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

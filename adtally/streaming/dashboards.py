@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import MINUTE, interval, shifted
-from adtally.functions.rates import count_ctr, kind_counts, sums
+from adtally.functions.clock import MINUTE, instant
+from adtally.functions.rates import count_ctr, sums
 from adtally.operators.audience import user_sketch
-from adtally.operators.windows import Windows, sliding_aggregate, windowed_ctr
+from adtally.operators.windows import Windows, rates_of_shown
 from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import AD_CATALOG
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import replay_logs, watermarked_events
-from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, run_to_table, state_table
+from adtally.streaming.holdback import Step, run_windows
+from adtally.streaming.replay import replay_logs
+from adtally.streaming.runner import DEFAULT_LATENESS, Run, state_table
 
 LEADERBOARD_PLACES = 3
 # Below this many impressions in a window, a high rate is mostly luck.
@@ -30,18 +31,10 @@ _CAMPAIGN_SCHEMA = (
     "campaign_id BIGINT, minute_start TIMESTAMP, impressions BIGINT, clicks BIGINT, "
     "impressions_to_date BIGINT, clicks_to_date BIGINT"
 )
-
-
-def _counts_until_zero(events: DataFrame, windows: Windows) -> DataFrame:
-    """Windowed counts, with one more row of zeros when an ad's last event has slid out.
-
-    Each window is opened a slide early to notice the ad, and that slide is left out of its counts.
-    """
-    in_window = F.col("pane.start") >= shifted("window.start", windows.slide)
-    totals = [F.sum(F.when(in_window, F.col(name)).otherwise(0)).alias(name) for name in _COUNTS]
-    longer = Windows(windows.length + windows.slide, windows.slide)
-    counts = sliding_aggregate(events, longer, ["ad_id"], kind_counts(), totals)
-    return counts.withColumn("window_start", shifted("window_start", windows.slide))
+_USERS_SCHEMA = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, "
+    "impressions BIGINT, viewers BIGINT, clickers BIGINT, user_ctr DOUBLE"
+)
 
 
 def _current_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -65,24 +58,20 @@ def run_current_rates(
     The row turns ``stale`` when a later window closes without one.
     """
     table = _current_table(records.sparkSession, output)
-    window = ["window_start", "window_end", *_COUNTS]
+    window = F.struct("window_start", "window_end", *_COUNTS, "ctr")
 
-    def upsert(closed: DataFrame, batch_id: int) -> None:
-        known = table.read_latest(before=batch_id).unionByName(closed, allowMissingColumns=True)
+    def upsert(closed: DataFrame, step: Step) -> None:
+        known = table.read_latest(before=step.batch_id).drop("stale")
         current = (
-            known.groupBy("ad_id")
-            .agg(
-                F.max(F.when(F.expr("impressions > 0"), F.struct(*window, "stale"))).alias("shown"),
-                F.max("window_end").alias("last_closed"),
-            )
-            .where("shown IS NOT NULL")
-            .select("ad_id", "last_closed", "shown.*")
-            .withColumn("stale", F.expr("stale <=> true OR window_end < last_closed"))
+            known.unionByName(rates_of_shown(closed))
+            .groupBy("ad_id")
+            .agg(F.max(window).alias("shown"))
+            .select("ad_id", "shown.*")
+            .withColumn("stale", F.col("window_end") < instant(step.until))
         )
-        table.write(batch_id, current.select("*", count_ctr()))
+        table.write(step.batch_id, current)
 
-    counts = _counts_until_zero(watermarked_events(records, lateness), windows)
-    run_batches(counts, upsert, output, run)
+    run_windows(records, output, run, lateness, windows, upsert)
     return read_current_rates(records.sparkSession, output)
 
 
@@ -106,12 +95,12 @@ def run_leaderboard(
     best_first = best_first.orderBy(F.desc("ctr"), F.desc("impressions"), "ad_id")
 
     # All ads of a window close in the same batch. Spark keeps each task's best before the shuffle.
-    def rank(closed: DataFrame, batch_id: int) -> None:
-        ranked = closed.withColumn("place", F.row_number().over(best_first))
-        table.write(batch_id, ranked.where(F.col("place") <= places))
+    def rank(closed: DataFrame, step: Step) -> None:
+        rates = rates_of_shown(closed).where(F.col("impressions") >= LEADERBOARD_MIN_IMPRESSIONS)
+        ranked = rates.withColumn("place", F.row_number().over(best_first))
+        table.write(step.batch_id, ranked.where(F.col("place") <= places))
 
-    rates = windowed_ctr(watermarked_events(records, lateness), windows)
-    run_batches(rates.where(F.col("impressions") >= LEADERBOARD_MIN_IMPRESSIONS), rank, output, run)
+    run_windows(records, output, run, lateness, windows, rank)
     return table.read_all()
 
 
@@ -136,24 +125,22 @@ def run_campaign_rates(
     latest = state_table(records.sparkSession, f"{output}/latest", _CAMPAIGN_SCHEMA)
     to_date = Window.partitionBy("campaign_id").orderBy(F.asc_nulls_first("minute_start"))
 
-    def enrich(closed: DataFrame, batch_id: int) -> None:
-        brought_forward = latest.read_latest(before=batch_id).selectExpr(
+    def enrich(closed: DataFrame, step: Step) -> None:
+        brought_forward = latest.read_latest(before=step.batch_id).selectExpr(
             "campaign_id", "impressions_to_date AS impressions", "clicks_to_date AS clicks"
         )
         totalled = (
             closed.join(catalog, "ad_id", "left")
-            .groupBy("campaign_id", F.col("window.start").alias("minute_start"))
+            .groupBy("campaign_id", F.col("window_start").alias("minute_start"))
             .agg(*sums(*_COUNTS))
             .unionByName(brought_forward, allowMissingColumns=True)
             .withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in _COUNTS})
             .where("minute_start IS NOT NULL")
         )
-        stored = minutes.write(batch_id, totalled)
-        latest.upsert(batch_id, stored, key="campaign_id", newest_by="minute_start")
+        stored = minutes.write(step.batch_id, totalled)
+        latest.upsert(step.batch_id, stored, key="campaign_id", newest_by="minute_start")
 
-    events = watermarked_events(records, lateness)
-    per_ad = events.groupBy(F.window("ts", interval(MINUTE)), "ad_id").agg(*kind_counts())
-    run_batches(per_ad, enrich, output, run)
+    run_windows(records, output, run, lateness, Windows(MINUTE, MINUTE), enrich)
     ctr_to_date = F.try_divide("clicks_to_date", "impressions_to_date").alias("ctr_to_date")
     return minutes.read_all().select(
         "campaign_id", "minute_start", *_COUNTS, count_ctr(), ctr_to_date
@@ -184,13 +171,15 @@ def run_user_rates(
         user_sketch(only=is_click).alias("clickers"),
     ]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches]
-    events = watermarked_events(records, lateness)
-    rates = (
-        sliding_aggregate(events, windows, ["ad_id"], per_pane, [*sums("impressions"), *estimates])
-        .where("impressions > 0")
-        .withColumn("user_ctr", F.try_divide("clickers", "viewers"))
-    )
-    return run_to_table(rates, output, "windows", run)
+    table = VersionedTable(records.sparkSession, f"{output}/windows", _USERS_SCHEMA)
+
+    def publish(closed: DataFrame, step: Step) -> None:
+        rates = closed.withColumn("user_ctr", F.try_divide("clickers", "viewers"))
+        table.write(step.batch_id, rates.where("impressions > 0"))
+
+    per_window = [*sums("impressions"), *estimates]
+    run_windows(records, output, run, lateness, windows, publish, per_pane, per_window)
+    return table.read_all()
 
 
 def stream_approx_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

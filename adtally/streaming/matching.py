@@ -1,6 +1,6 @@
 """Matching live events by user, with exact, expiring or approximate memory.
 
-The exact memories are ordinary streaming aggregates in update mode. Spark's state store holds
+The exact memory is an ordinary streaming aggregate in update mode. Spark's state store holds
 the users, partial aggregation absorbs hot ones, and a micro-batch only touches the users it has.
 The aggregate's rows travel in the batch next to the events, and ``foreachBatch`` combines them.
 """
@@ -8,62 +8,47 @@ The aggregate's rows travel in the batch next to the events, and ``foreachBatch`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import MINUTE, micros, micros_between, shifted
+from adtally.functions.clock import MINUTE, micros, micros_between
 from adtally.inputs import load_topic_events
 from adtally.operators.bloom import BloomSpec, match_with_bloom
-from adtally.operators.events import EVENT_COLUMNS, TOPIC_ORDER, decode_records, kind_name
-from adtally.operators.matching import first_events_per_period, match_seen_users, to_signals
+from adtally.operators.events import TOPIC_ORDER, decode_records, kind_name
+from adtally.operators.matching import to_signals
+from adtally.operators.timeline import Timeline, last_before, sum_before, sum_overall
+from adtally.operators.windows import Windows
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import replay_logs, watermarked_events
-from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, run_to_table
+from adtally.streaming.holdback import Step, run_settled
+from adtally.streaming.replay import replay_logs
+from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_to_table
 
 USER_TIMEOUT = MINUTE
+# How often the expiring match decides the records that both topics have passed.
+MATCH_EVERY = Windows(10, 10)
 SIGNALS_SCHEMA = "kind STRING, seq BIGINT, clicked BOOLEAN, ad_id STRING, ts TIMESTAMP"
 
 
-def _with_batch_time(events: DataFrame) -> DataFrame:
-    return events.withColumn("batch_time", F.current_timestamp())
-
-
-def with_returning_users(events: DataFrame) -> DataFrame:
-    """A stream of events plus, in each batch, a row per user who was in an earlier one too."""
-    returning = (
-        _with_batch_time(events)
-        .groupBy("user_id")
-        .agg((F.min("batch_time") != F.max("batch_time")).alias("returned"))
-        .where("returned")
-    )
-    return events.unionByName(returning, allowMissingColumns=True)
+def with_user_totals(events: DataFrame) -> DataFrame:
+    """A stream of events plus, in each batch, the ``total`` so far of its users who had several."""
+    totals = events.groupBy("user_id").agg(F.count("*").alias("total")).where("total > 1")
+    placeholders = ("false AS is_event", "0L AS seq", "false AS is_click", "timestamp(0) AS ts")
+    flagged = events.withColumn("is_event", F.lit(True))
+    return flagged.unionByName(totals.selectExpr("*", *placeholders), allowMissingColumns=True)
 
 
 def match_batch(batch: DataFrame) -> DataFrame:
-    """The events in a batch of ``with_returning_users``, matched by the seen-before rule."""
-    events = batch.where("returned IS NULL").select(*EVENT_COLUMNS)
-    return match_seen_users(events, TOPIC_ORDER, known_users=batch.where("returned"))
-
-
-def _with_fresh_starts(events: DataFrame, timeout: int) -> DataFrame:
-    """A stream of events plus rows whose ``first`` names an event that found its user forgotten."""
-    # The batch's time comes first, so a straggler can't displace an event already reported.
-    position = F.struct("batch_time", *TOPIC_ORDER)
-    periods = first_events_per_period(_with_batch_time(events), ["user_id"], timeout, position)
-    remembered = micros_between("previous_ts", "first.ts") < micros(timeout)
-    fresh_starts = periods.select(
-        F.when(~remembered.eqNullSafe(True), F.col("first")).alias("first"),
-        shifted("window.start", timeout).alias("open_since"),
-    )
-    return events.unionByName(fresh_starts, allowMissingColumns=True)
+    """The events in a batch of ``with_user_totals``, matched by the seen-before rule.
 
-
-def _match_all_but_fresh_starts(batch: DataFrame) -> DataFrame:
-    """The join is on the events' unique position and not on the user, so it has no hot key."""
-    fresh_starts = batch.where("first IS NOT NULL").selectExpr("first.*", "true AS is_fresh")
-    in_time = F.col("ts") >= batch.agg(F.min("open_since")).scalar()
+    A user was in an earlier batch if their total exceeds their events in this one.
+    """
     return (
-        batch.where("ad_id IS NOT NULL")
-        .join(fresh_starts, list(TOPIC_ORDER), "left")
-        .withColumn("matched", F.isnull("is_fresh") & in_time.eqNullSafe(True))
+        Timeline.of(batch, ["user_id"], ["is_event", *TOPIC_ORDER])
+        .annotate(
+            in_this_batch=sum_before(F.expr("int(is_event)")),
+            in_earlier_batches=sum_overall(F.expr("nvl(total, -1)")),
+        )
+        .where("is_event")
+        .withColumn("matched", F.greatest("in_this_batch", "in_earlier_batches") > 0)
+        .select("seq", "ad_id", "is_click", "ts", "matched")
     )
 
 
@@ -76,23 +61,38 @@ def run_expiring_match(
 ) -> DataFrame:
     """Append seen-before signals to ``output/signals``, forgetting users idle for ``timeout``.
 
-    Idle time is measured on the records' own times. The state holds a user for at most two
-    timeouts after their last record. A record too late for that state counts as a new user's.
+    Idle time is measured on the records' own times, and a record is decided once both topics are
+    ``lateness`` seconds past it. One that comes later than that is matched against the users who
+    are still remembered, and also goes to ``output/late``.
     """
     table = VersionedTable(records.sparkSession, f"{output}/signals", SIGNALS_SCHEMA)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        signals = to_signals(_match_all_but_fresh_starts(batch))
-        table.write(batch_id, signals.select("*", kind_name()))
-
-    stream = _with_fresh_starts(watermarked_events(records, lateness), timeout)
-    run_batches(stream, append, output, run, "update")
+    def decide(step: Step) -> None:
+        remembered = micros_between("previous", "ts") < micros(timeout)
+        matched = (
+            Timeline.of(step.held, ["user_id"], TOPIC_ORDER)
+            .annotate(previous=last_before("ts"))
+            .where(step.covers("due"))
+            .withColumn("matched", remembered.eqNullSafe(True))
+        )
+        table.write(step.batch_id, to_signals(matched).select("*", kind_name()))
+
+    run_settled(
+        records,
+        output,
+        run,
+        lateness,
+        steps=MATCH_EVERY,
+        memory=timeout,
+        condense=lambda events: events,
+        settle=decide,
+    )
     return table.read_all()
 
 
 def stream_match_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals of the stored logs when users are forgotten after 60 idle seconds."""
-    replay = replay_logs(spark, data_dir)
+    replay = replay_logs(spark, data_dir, end=True)
     return run_expiring_match(replay.stream(), scratch_path(spark, "expiring-match"), replay.run)
 
 

@@ -4,15 +4,17 @@ A stream-stream join would give a row per pair, which for one busy user and ad i
 their traffic. Here recent events wait in a table instead, and each micro-batch counts along them.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, instant, micros
-from adtally.inputs import time_span
 from adtally.operators.attribution import clicks_around
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import events_and_markers, replay_logs
+from adtally.streaming.holdback import Clock, Intake, set_aside_late
+from adtally.streaming.replay import events_and_markers, is_time_marker, replay_logs
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_table
 
 CLICK_REACH = MINUTE
@@ -26,21 +28,28 @@ _OUTCOMES_SCHEMA = (
 class OutcomeTracker:
     """Holds impressions back until no click from ``before`` to ``after`` seconds can be missing."""
 
-    def __init__(self, spark: SparkSession, output: str, before: int, after: int, lateness: float):
+    def __init__(
+        self, spark: SparkSession, output: str, run: Run, before: int, after: int, lateness: float
+    ):
         self._before, self._after, self._lateness = before, after, lateness
+        self._output, self._patience = output, run.topic_patience
         self._waiting = state_table(spark, f"{output}/waiting", _WAITING_SCHEMA)
         self.outcomes = VersionedTable(spark, f"{output}/outcomes", _OUTCOMES_SCHEMA)
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take a batch of events in, and store and return the outcomes that it settles."""
-        events = batch.unionByName(self._waiting.read_latest(before=batch_id))
-        _, clock = time_span(events)
-        settled_until = clock - micros(self._lateness + self._after)
+        intake, last_clock = Intake.of(batch), Clock(**self._waiting.latest_note(batch_id) or {})
+        clock = last_clock.advanced(intake, self._lateness, self._patience)
+        arrived = batch.where(~is_time_marker())
+        set_aside_late(arrived, intake, last_clock.complete, self._output, batch_id)
+        events = arrived.unionByName(self._waiting.read_latest(before=batch_id))
+        settled_until = clock.complete - micros(self._after)
         ts, is_click = F.col("ts"), F.col("is_click")
         settled = ~is_click & (ts < instant(settled_until))
         spent = is_click & (ts < instant(settled_until - micros(self._before)))
 
-        self._waiting.write(batch_id, events.where(F.isnotnull("ad_id") & ~settled & ~spent))
+        self._waiting.write(batch_id, events.where(~settled & ~spent))
+        self._waiting.write_note(batch_id, asdict(clock))
         counted = clicks_around(events.where(settled | is_click), self._before, self._after)
         return self.outcomes.write(batch_id, counted)
 
@@ -53,7 +62,7 @@ def run_impression_outcomes(
     lateness: float = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Append each impression, with its user's clicks on the ad within ``reach`` seconds of it."""
-    tracker = OutcomeTracker(records.sparkSession, output, reach, reach, lateness)
+    tracker = OutcomeTracker(records.sparkSession, output, run, reach, reach, lateness)
     run_batches(events_and_markers(records), tracker.add, output, run)
     return tracker.outcomes.read_all()
 

@@ -78,7 +78,7 @@ def run_click_scoring(
     ad within a minute. The model is kept in ``output/model``.
     """
     spark = records.sparkSession
-    tracker = OutcomeTracker(spark, output, before=0, after=CLICK_REACH, lateness=lateness)
+    tracker = OutcomeTracker(spark, output, run, before=0, after=CLICK_REACH, lateness=lateness)
     models = state_table(spark, f"{output}/model", _MODEL_SCHEMA)
     scores = VersionedTable(spark, f"{output}/scores", _SCORES_SCHEMA)
 

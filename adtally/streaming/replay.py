@@ -2,24 +2,26 @@
 
 The rows are range-partitioned into files, and the files are handed to an ordinary file stream a
 few at a time. A finite stream can be closed with an *end marker*: a row that has nothing but a
-time far in the future. It is never counted, and moves every watermark past all open windows.
+time far in the future. It is never counted, and moves every clock past all open windows.
 """
 
 import math
 import re
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import instant, interval
+from adtally.functions.clock import instant
 from adtally.operators.events import decode_records
 from adtally.sources.files import Storage
 from adtally.sources.scratch import scratch_path
 from adtally.sources.tables import WIRE_RECORDS, Table
 from adtally.sources.topics import CLICKS_TOPIC, load_records
-from adtally.streaming.runner import Run
+from adtally.streaming.runner import DRAIN, Run
 
 # About 30,000 years after the epoch.
 END_OF_TIME_MICROS = 10**18
@@ -29,6 +31,10 @@ DEFAULT_BATCHES = 3
 MIN_FILE_ROWS = 5_000
 # More micro-batches are used once each file would have more than this many.
 MAX_FILE_ROWS = 2_000_000
+# How many files are moved at once.
+MOVERS = 32
+# Over how many seconds a live run is fed the stored logs.
+FEED_SECONDS = 20
 
 
 def is_time_marker() -> Column:
@@ -41,11 +47,6 @@ def events_and_markers(records: DataFrame) -> DataFrame:
     return decode_records(records, "keep").where(F.isnotnull("ad_id") | is_time_marker())
 
 
-def watermarked_events(records: DataFrame, lateness: float) -> DataFrame:
-    """``events_and_markers`` under a watermark that trails the newest by ``lateness`` seconds."""
-    return events_and_markers(records).withWatermark("ts", interval(lateness))
-
-
 def _part_number(file: str) -> int:
     return int(re.search(r"/part-(\d+)[^/]*$", file)[1])
 
@@ -75,31 +76,66 @@ class Replay:
         self._files_per_batch = max(1, min(cores, count // (batches * MIN_FILE_ROWS)))
         files = max(batches * self._files_per_batch, math.ceil(count / MAX_FILE_ROWS))
         if end:
-            marker = self._spark.range(0, 1, 1, 1).select(instant(END_OF_TIME_MICROS))
-            rows = rows.unionByName(marker.toDF(self._order[0]), allowMissingColumns=True)
+            rows = rows.unionByName(self._end_marker(), allowMissingColumns=True)
 
         # The row number breaks ties, so that even a mass of exact copies is cut into files.
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        ranges = numbered.repartitionByRange(files, *self._order, "_row").drop("_row")
-        staging = scratch_path(self._spark, "replay-staging")
-        ranges.write.option("maxRecordsPerFile", 0).parquet(staging)
-        for file in sorted(self._storage.find(staging, "part-*"), key=_part_number):
-            self._deliver(file)
+        staged = self._stage(numbered.repartitionByRange(files, *self._order, "_row").drop("_row"))
+        for first in range(0, len(staged), self._files_per_batch):
+            self._deliver(staged[first : first + self._files_per_batch])
         return self
 
-    def _deliver(self, file: str) -> None:
-        """Move a file into the folder as its newest, since file streams go by age."""
-        stamp = max(self._last_delivery_millis + 1, time.time_ns() // 1_000_000)
-        self._storage.move(file, f"{self.folder}/{stamp}.parquet", stamp)
-        self._last_delivery_millis = stamp
+    @contextmanager
+    def feeding(self, rows: DataFrame, seconds: int, cut_off: float = math.inf) -> Iterator[None]:
+        """Deliver an equal share of ``rows`` every second, unordered, while a ``with`` block runs.
+
+        The feed doesn't wait for the job, which gets all that has arrived with each micro-batch.
+        Shares that would be due after ``cut_off`` seconds are never delivered.
+        """
+        files = seconds * max(1, math.ceil(rows.count() / (seconds * MAX_FILE_ROWS)))
+        staged, self._files_per_batch = self._stage(rows.repartition(files)), None
+
+        def feed() -> None:
+            started = time.monotonic()
+            for second in range(math.ceil(min(seconds, cut_off))):
+                time.sleep(max(0.0, started + second - time.monotonic()))
+                self._deliver(staged[second::seconds])
+
+        with ThreadPoolExecutor(1) as pool:
+            fed = pool.submit(feed)
+            yield
+            fed.result()
+
+    def end(self) -> None:
+        """Add the end marker."""
+        self._deliver(self._stage(self._end_marker()))
+
+    def _end_marker(self) -> DataFrame:
+        marker = self._spark.range(0, 1, 1, 1).select(instant(END_OF_TIME_MICROS))
+        return marker.toDF(self._order[0])
+
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Write a file per partition, and list them in the order of the partitions."""
+        staging = scratch_path(self._spark, "replay-staging")
+        rows.write.option("maxRecordsPerFile", 0).parquet(staging)
+        return sorted(self._storage.find(staging, "part-*"), key=_part_number)
+
+    def _deliver(self, files: Sequence[str]) -> None:
+        """Move a batch's files into the folder as its newest, since file streams go by age."""
+        first = max(self._last_delivery_millis + 1, time.time_ns() // 1_000_000)
+        stamps = range(first, first + len(files))
+        targets = [f"{self.folder}/{stamp}.parquet" for stamp in stamps]
+        with ThreadPoolExecutor(MOVERS) as pool:
+            list(pool.map(self._storage.move, files, targets, stamps))
+        self._last_delivery_millis = stamps.stop
 
     def stream(self) -> DataFrame:
         return self._table.stream(self._spark, self.folder, self._files_per_batch)
 
     @property
     def run(self) -> Run:
-        """A run through all that is published, as wide as its micro-batches."""
-        return Run(seconds=None, trigger=None, partitions=self._files_per_batch)
+        """A run through all that is published, on as many state partitions as the session has."""
+        return DRAIN
 
 
 def replay_logs(spark: SparkSession, data_dir: str, end: bool = False) -> Replay:

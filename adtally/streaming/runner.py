@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.functions.clock import interval
+from adtally.operators.skew import known_size
 from adtally.session import overridden
 from adtally.sources.files import Storage
 from adtally.sources.report import print_report, write_report
@@ -20,7 +21,7 @@ DEFAULT_RUN_SECONDS = 180
 # How many seconds a record may lag behind later ones, as between the partitions of a topic.
 DEFAULT_LATENESS = 10
 # A state table keeps this many versions, for the sake of readers that are still on an old one.
-KEPT_STATE_VERSIONS = 100
+KEPT_STATE_VERSIONS = 10
 
 _log = logging.getLogger(__name__)
 
@@ -56,6 +57,8 @@ class Run:
     until_drained: bool = False
     # The number of state partitions; None takes the session's. Fixed by the first start.
     partitions: int | None = None
+    # How many seconds of record time a silent topic may fall behind before it isn't waited for.
+    topic_patience: float = 120
 
 
 DRAIN = Run(seconds=None, trigger=None)
@@ -119,18 +122,21 @@ def run_batches(
     output: str,
     run: Run,
     mode: str = "append",
+    self_contained: bool = False,
 ) -> None:
     """Call ``handle(batch, batch_id)`` for every micro-batch that has rows.
 
     After a failure Spark repeats a batch under the same id, so ``handle`` should write to
-    versioned tables.
+    versioned tables. It is ``self_contained`` if it sorts nothing but the batch's own rows, and
+    then a small batch is spared the search for hot keys.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Counting runs the stateful operators once and in full, whatever ``handle`` reads.
         with cached(batch):
             if rows := batch.count():
-                handle(batch, batch_id)
+                with known_size(rows if self_contained else None):
+                    handle(batch, batch_id)
                 _log.info("%s: batch %d done, %d rows", output, batch_id, rows)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(process)
@@ -155,8 +161,8 @@ def state_table(spark: SparkSession, path: str, schema: str) -> VersionedTable:
 
 
 def report_batch(rates: DataFrame, output: str, batch_id: int, console: bool) -> None:
-    """Print a batch's report lines, or write them to its folder under ``output/report``."""
+    """Write a batch's report lines to its folder under ``output/report``, and maybe show them."""
+    folder = f"{output}/report/batch={batch_id}"
+    write_report(rates, folder, mode="overwrite")
     if console:
-        print_report(rates)
-    else:
-        write_report(rates, f"{output}/report/batch={batch_id}", mode="overwrite")
+        print_report(rates.sparkSession, folder)

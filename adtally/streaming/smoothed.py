@@ -5,6 +5,8 @@ micro-batch is smoothed by the batch operator, which splits hot ads, and continu
 table with one row per ad. That table also answers what each ad's rate is right now.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from adtally.inputs import load_topic_events, time_span
 from adtally.operators.bloom import BloomSpec, match_with_bloom
 from adtally.operators.events import TOPIC_ORDER, decode_records, kind_name
 from adtally.operators.matching import to_signals
+from adtally.operators.skew import may_be_skewed
 from adtally.operators.smoothing import (
     AVERAGES,
     DEFAULT_ALPHA,
@@ -24,13 +27,13 @@ from adtally.operators.smoothing import (
 from adtally.sources.scratch import cached, materialize, scratch_path
 from adtally.sources.topics import load_records
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.matching import SIGNALS_SCHEMA, match_batch, with_returning_users
+from adtally.streaming.matching import SIGNALS_SCHEMA, match_batch, with_user_totals
 from adtally.streaming.replay import Replay, replay_logs
 from adtally.streaming.runner import Run, report_batch, run_batches, state_table
 
 _AVERAGES_SCHEMA = "n BIGINT, click_ma DOUBLE, impression_ma DOUBLE, ctr DOUBLE"
-_RATES_SCHEMA = f"{SIGNALS_SCHEMA}, {_AVERAGES_SCHEMA}"
-_MATCHES_SCHEMA = "kind STRING, seq BIGINT, ad_id STRING, ts TIMESTAMP, matched BOOLEAN"
+_RATES_SCHEMA = f"{SIGNALS_SCHEMA}, ends_event BOOLEAN, {_AVERAGES_SCHEMA}"
+_MATCHES_SCHEMA = "kind STRING, seq BIGINT, ad_id STRING, ts TIMESTAMP, matched BOOLEAN, ctr DOUBLE"
 
 
 def _averages_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -42,7 +45,7 @@ def read_current_averages(spark: SparkSession, output: str) -> DataFrame:
     return _averages_table(spark, output).read_latest()
 
 
-class _Smoother:
+class Smoother:
     """Takes batches of matched events to the rate series, the current averages and the report."""
 
     def __init__(self, spark: SparkSession, output: str, alpha: float, console: bool):
@@ -50,12 +53,23 @@ class _Smoother:
         self._averages = _averages_table(spark, output)
         self.rates = VersionedTable(spark, f"{output}/rates", _RATES_SCHEMA)
 
-    def add(self, matched: DataFrame, batch_id: int) -> None:
-        on_their_own = running_averages(to_signals(matched), self._alpha, TOPIC_ORDER)
+    def add(self, matched: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rates after the signals of a batch."""
+        signals = to_signals(matched.withColumn("last_signal", F.col("matched")))
+        signals = signals.withColumn("ends_event", F.expr("clicked = last_signal"))
+        on_their_own = running_averages(signals, self._alpha, TOPIC_ORDER)
         series = continue_from(on_their_own, self._averages.read_latest(batch_id), self._alpha)
         stored = self.rates.write(batch_id, series.select("*", kind_name(), smoothed_ctr()))
         self._averages.upsert(batch_id, stored, key="ad_id", newest_by="n")
         report_batch(stored, self._output, batch_id, self._console)
+        return stored
+
+    def match_and_add(self, batch: DataFrame, batch_id: int) -> None:
+        """``add`` for a batch of ``with_user_totals``."""
+        matched = match_batch(batch)
+        # Only the search for hot ads reads the matches twice.
+        with cached(matched) if may_be_skewed(batch.sparkSession) else nullcontext():
+            self.add(matched, batch_id)
 
 
 def run_smoothed_ctr(
@@ -66,13 +80,9 @@ def run_smoothed_ctr(
     console: bool = False,
 ) -> DataFrame:
     """Report the rate after every signal, to ``output/rates`` and as text. No user is forgotten."""
-    smoother = _Smoother(records.sparkSession, output, alpha, console)
-
-    def smooth(batch: DataFrame, batch_id: int) -> None:
-        with cached(match_batch(batch)) as matched:
-            smoother.add(matched, batch_id)
-
-    run_batches(with_returning_users(decode_records(records)), smooth, output, run, "update")
+    smoother = Smoother(records.sparkSession, output, alpha, console)
+    stream = with_user_totals(decode_records(records))
+    run_batches(stream, smoother.match_and_add, output, run, "update", self_contained=True)
     return smoother.rates.read_all().select("kind", "seq", "clicked", "ad_id", "ts", "ctr")
 
 
@@ -113,18 +123,18 @@ def run_smoothed_ctr_with_bloom(
 
     Returns every event with ``matched`` and the rate after its last signal, if it gave any.
     """
-    smoother = _Smoother(records.sparkSession, output, alpha, console)
+    smoother = Smoother(records.sparkSession, output, alpha, console)
     matches = VersionedTable(records.sparkSession, f"{output}/matches", _MATCHES_SCHEMA)
 
     def smooth(matched: DataFrame, batch_id: int) -> None:
-        smoother.add(matched, batch_id)
-        matches.write(batch_id, matched.select("*", kind_name()))
-
-    run_batches(match_with_bloom(decode_records(records), memory, TOPIC_ORDER), smooth, output, run)
-    # An event's last signal is the true one if it matched, and the false one if not.
-    last_rates = smoother.rates.read_all().selectExpr("kind", "seq", "clicked AS matched", "ctr")
-    rated = matches.read_all().join(last_rates, ["kind", "seq", "matched"], "left")
-    return rated.select(*matches.columns, "ctr")
+        rated = smoother.add(matched, batch_id).where("ends_event")
+        silent = matched.where("is_click AND NOT matched").select("*", kind_name())
+        events = rated.withColumnRenamed("clicked", "matched")
+        matches.write(batch_id, events.unionByName(silent, allowMissingColumns=True))
+
+    stream = match_with_bloom(decode_records(records), memory, TOPIC_ORDER)
+    run_batches(stream, smooth, output, run, self_contained=True)
+    return matches.read_all()
 
 
 def smoothed_ctr_bloom_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def run_kafka_publisher(history: DataFrame, output: str, servers: str, run: Run
 
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing the stored history puts on the topics."""
-    history = AD_EVENTS.stream(spark, AD_EVENTS.path_in(data_dir))
+    history = AD_EVENTS.stream(spark, AD_EVENTS.path_in(data_dir), max_bytes=None)
     return run_publisher(history, scratch_path(spark, "published"), DRAIN).selectExpr(
         "topic", "seq", "string(payload) AS message", "length(payload) AS n_bytes"
     )
@@ -73,5 +73,7 @@ def run_landing(records: DataFrame, output: str, run: Run = Run()) -> DataFrame:
 
 def topics_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table that landing both stored logs produces."""
-    records = stream_folders(spark, IMPRESSION_LOG.path_in(data_dir), CLICK_LOG.path_in(data_dir))
+    logs = (table.path_in(data_dir) for table in (IMPRESSION_LOG, CLICK_LOG))
+    # Landing groups nothing, so a batch of any size spreads over the cluster.
+    records = stream_folders(spark, *logs, max_bytes=None)
     return run_landing(records, scratch_path(spark, "landed"), DRAIN)

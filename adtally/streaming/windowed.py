@@ -1,16 +1,22 @@
 """The windowed rate job: each ad's clicks over impressions in the last minute, every 5 seconds."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import MICROS_PER_SECOND, instant
 from adtally.inputs import time_span
-from adtally.operators.windows import WINDOWED_CTR_SCHEMA, Windows, windowed_ctr
+from adtally.operators.windows import WINDOWED_CTR_SCHEMA, Windows, rates_of_shown
 from adtally.sources.scratch import scratch_path
+from adtally.sources.tables import WIRE_RECORDS
 from adtally.sources.topics import load_records, skip_backlog
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import END_OF_TIME_MICROS, Replay, replay_logs, watermarked_events
-from adtally.streaming.runner import DEFAULT_LATENESS, Run, report_batch, run_batches
+from adtally.streaming.holdback import Step, run_windows
+from adtally.streaming.replay import END_OF_TIME_MICROS, FEED_SECONDS, Replay, replay_logs
+from adtally.streaming.runner import DEFAULT_LATENESS, DEFAULT_RUN_SECONDS, Run, report_batch
+
+_log = logging.getLogger(__name__)
 
 
 def run_windowed_ctr(
@@ -23,16 +29,17 @@ def run_windowed_ctr(
 ) -> DataFrame:
     """Report each window once, to ``output/windows`` and as text, from a stream of wire records.
 
-    A window closes when a record comes that is ``lateness`` seconds past its end. Windows that are
-    open when the job stops stay in the checkpoint, and the next run completes them.
+    A window closes when both topics are ``lateness`` seconds past its end. A record that comes
+    after that counts in its other windows and goes to ``output/late``. Windows that are open when
+    the job stops are completed by the next run.
     """
     table = VersionedTable(records.sparkSession, f"{output}/windows", WINDOWED_CTR_SCHEMA)
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, closed)
-        report_batch(closed, output, batch_id, console)
+    def publish(closed: DataFrame, step: Step) -> None:
+        stored = table.write(step.batch_id, rates_of_shown(closed))
+        report_batch(stored, output, step.batch_id, console)
 
-    run_batches(windowed_ctr(watermarked_events(records, lateness), windows), publish, output, run)
+    run_windows(records, output, run, lateness, windows, publish)
     return table.read_all()
 
 
@@ -76,19 +83,40 @@ def stamp_on_arrival(records: DataFrame) -> DataFrame:
     return records.withColumn("ts", stamp)
 
 
-def with_heartbeat(stamped: DataFrame) -> DataFrame:
-    """Add an empty record every second, so that windows keep closing while the topics are idle."""
-    ticks = stamped.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+def with_heartbeat(records: DataFrame) -> DataFrame:
+    """Add the wall clock's time every second, so that windows close while the topics are idle."""
+    ticks = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     beats = ticks.select(F.current_timestamp().alias("ts"))
-    return stamped.unionByName(beats, allowMissingColumns=True)
+    return records.unionByName(beats, allowMissingColumns=True)
 
 
-def wall_clock_ctr_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows of a live run that takes the logs' payloads in and times them by the wall clock.
+def rehearse_on_wall_clock(
+    records: DataFrame,
+    output: str,
+    run_seconds: float = DEFAULT_RUN_SECONDS,
+    feed_seconds: int = FEED_SECONDS,
+) -> DataFrame:
+    """Feed stored records steadily to the live job, which times them by their arrival.
 
-    It looks for new records every second, and ends after 180 seconds or when the logs run out.
+    The run ends with the feed or after ``run_seconds``. Either way it finishes what has arrived,
+    closes the open windows and logs how many records it took in.
     """
-    replay = replay_logs(spark, data_dir, end=True)
-    live = Run(until_drained=True, partitions=replay.run.partitions)
-    output = scratch_path(spark, "wall-clock-ctr")
-    return run_windowed_ctr(stamp_on_arrival(replay.stream()), output, live, lateness=0)
+    spark = records.sparkSession
+    replay = Replay.of_topics(spark)
+
+    def run_job(run: Run) -> DataFrame:
+        stamped = with_heartbeat(stamp_on_arrival(replay.stream()))
+        return run_windowed_ctr(stamped, output, run, lateness=0)
+
+    with replay.feeding(records.drop("ts"), feed_seconds, cut_off=run_seconds):
+        run_job(Run(min(run_seconds, feed_seconds)))
+    taken, offered = WIRE_RECORDS.read(spark, replay.folder).count(), records.count()
+    level = logging.INFO if taken == offered else logging.WARNING
+    _log.log(level, "%s: took in %d of %d records", output, taken, offered)
+    replay.end()
+    return run_job(replay.run)
+
+
+def wall_clock_ctr_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows of a live run, of 180 seconds at most, on the logs' payloads without times."""
+    return rehearse_on_wall_clock(load_records(spark, data_dir), scratch_path(spark, "wall-clock"))

@@ -7,6 +7,7 @@ from adtally.operators.skew import MIN_PIECE_ROWS_SETTING
 from adtally.session import build_session, overridden
 from adtally.sources import scratch
 from tests import traffic
+from tests.topics import Topics
 
 
 @pytest.fixture(scope="session")
@@ -21,15 +22,21 @@ def spark():
     return session
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough traffic for the models to have something to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +44,11 @@ def awkward_dir(tmp_path_factory):
     return traffic.write_tables(tmp_path_factory.mktemp("awkward"), **traffic.awkward_tables())
 
 
+@pytest.fixture
+def topics(spark, tmp_path):
+    return Topics(spark, tmp_path)
+
+
 @pytest.fixture
 def tiny_pieces(spark):
     """Treat any key with more than a few rows as hot."""

@@ -1,55 +1,29 @@
 """How the streaming jobs behave over time: limits, lateness, expiry and failures."""
 
 import time
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally.sources.report import print_report, write_report
 from adtally.sources.tables import AD_EVENTS
-from adtally.sources.topics import load_records, stream_folders
+from adtally.sources.topics import load_records
 from adtally.streaming.alerts import run_silence_watch
 from adtally.streaming.cleaning import run_event_time_ctr
 from adtally.streaming.dashboards import run_current_rates
 from adtally.streaming.matching import run_expiring_match
 from adtally.streaming.outcomes import run_impression_outcomes
+from adtally.streaming.pace import rehearse_pace
 from adtally.streaming.replay import Replay
 from adtally.streaming.runner import Run, run_batches
 from adtally.streaming.smoothed import run_smoothed_ctr
-from adtally.streaming.windowed import wall_clock_ctr_run
+from adtally.streaming.windowed import rehearse_on_wall_clock, run_windowed_ctr
 from tests import traffic
-from tests.results import rows_of, select
+from tests.results import report_lines, rows_of, select
+from tests.topics import ONCE
 from tests.traffic import HOUR, SECOND, START
 
-ONCE = Run(seconds=None, trigger=None, partitions=1)
-
-
-class Topics:
-    """Two topic folders that a test sends records to between the runs of a job."""
-
-    def __init__(self, spark, root):
-        self._spark, self._root, self._sent = spark, root, 0
-        self.output = str(root / "output")
-        for topic in ("impressions", "clicks"):
-            (root / topic).mkdir()
-
-    def send(self, topic, second, payload):
-        record = (self._sent, START + second * SECOND, payload.encode())
-        table = traffic.arrow_table("click_log", [record])
-        pq.write_table(table, self._root / topic / f"{self._sent}.parquet")
-        self._sent += 1
-
-    def stream(self):
-        return stream_folders(self._spark, f"{self._root}/impressions", f"{self._root}/clicks")
-
-    def run(self, job, **options):
-        return job(self.stream(), self.output, ONCE, **options)
-
-
-@pytest.fixture
-def topics(spark, tmp_path):
-    return Topics(spark, tmp_path)
-
 
 def test_a_replay_delivers_everything_in_order_and_in_even_batches(spark, awkward_dir, tmp_path):
     records, batches = load_records(spark, awkward_dir), []
@@ -77,15 +51,57 @@ def test_a_failure_is_raised_and_leaves_the_session_as_it_was(spark, topics):
     assert not spark.streams.active and spark.conf.getAll == settings
 
 
-def test_records_are_stamped_by_the_wall_clock(spark, awkward_dir):
-    started = time.time() * SECOND
-    windows = rows_of(wall_clock_ctr_run(spark, awkward_dir))
+def test_records_are_stamped_by_the_wall_clock(spark, awkward_dir, tmp_path):
+    started, records = time.time() * SECOND, load_records(spark, awkward_dir)
+    windows = rows_of(rehearse_on_wall_clock(records, str(tmp_path), feed_seconds=4))
     [(impressions,)] = select(awkward_dir, "SELECT count(*) FROM topic_events WHERE NOT is_click")
     assert sum(row[3] for row in windows) == 12 * impressions
     assert all(start <= time.time() * SECOND and end > started for start, end, *_ in windows)
     assert len({row[:3] for row in windows}) == len(windows)
 
 
+def test_a_run_that_meets_its_deadline_reports_what_it_took_in(spark, tmp_path, caplog):
+    records = spark.range(0, 100, 1, 1).selectExpr(
+        "id AS seq", "binary('u,A') AS payload", "'impressions' AS topic"
+    )
+    windows = rehearse_on_wall_clock(records, str(tmp_path), run_seconds=2, feed_seconds=10)
+    assert rows_of(windows.selectExpr("sum(impressions)")) == [(12 * 20,)]
+    assert "took in 20 of 100 records" in caplog.text
+
+
+def test_the_pace_report_accounts_for_every_event(spark, awkward_dir, tmp_path):
+    pace = rehearse_pace(load_records(spark, awkward_dir), str(tmp_path), feed_seconds=4)
+    batches = sorted(pace.collect())
+    [(events,)] = select(awkward_dir, "SELECT count(*) FROM topic_events")
+    assert sum(batch.intake for batch in batches) == events
+    for place, batch in enumerate(batches, 1):
+        assert 0 <= batch.backlog <= sum(later.intake for later in batches[place:])
+        assert 0 < batch.mean_delay_seconds <= batch.max_delay_seconds + 1e-9
+
+
+def test_the_console_shows_only_the_start_of_a_long_report(spark, tmp_path, capsys):
+    folder = tmp_path / "report"
+    write_report(spark.range(50).selectExpr("string(id) AS ad_id", "0.5D AS ctr"), str(folder))
+    print_report(spark, str(folder), max_lines=3)
+    assert capsys.readouterr().out.splitlines()[3:] == [f"... all lines are in {folder}"]
+    assert len(report_lines(folder)) == 50
+
+
+def test_a_long_run_holds_only_its_last_few_folders(topics):
+    for second in range(0, 12, 2):
+        topics.send("impressions", second, "u,A")
+        time.sleep(0.02)
+    windows = run_windowed_ctr(topics.stream(max_bytes=1), topics.output, ONCE, lateness=0)
+    assert [row[3] for row in rows_of(windows)] == [3, 5]
+    assert len(list(Path(topics.output, "held").iterdir())) == 3
+
+
+def test_a_tiny_first_run_keeps_the_session_s_state_partitions(spark, awkward_dir, tmp_path):
+    replay = Replay.of_topics(spark).publish(load_records(spark, awkward_dir).limit(1))
+    run_smoothed_ctr(replay.stream(), str(tmp_path), replay.run)
+    assert len(list(tmp_path.glob("checkpoints/main/state/0/[0-9]"))) == 8
+
+
 def test_an_impression_that_its_click_overtook_still_matches(topics):
     topics.send("clicks", 12, "u,A")
     assert topics.run(run_smoothed_ctr).isEmpty()
@@ -96,13 +112,18 @@ def test_an_impression_that_its_click_overtook_still_matches(topics):
 def test_expired_users_leave_the_state_and_stragglers_do_not_match(spark, topics):
     topics.send("impressions", 0, "early,A")
     topics.send("impressions", 600, "recent,A")
+    topics.send("clicks", 600, "other,A")
     topics.run(run_expiring_match)
-    state = spark.read.format("statestore").load(f"{topics.output}/checkpoints/main")
-    assert rows_of(state.select("key.user_id").distinct()) == [("recent",)]
+    state = spark.read.parquet(f"{topics.output}/held")
+    assert rows_of(state.select("user_id")) == [("other",), ("recent",)]
 
-    topics.send("impressions", 1, "straggler,A")
+    topics.send("impressions", 1, "early,A")
     topics.send("clicks", 610, "recent,A")
-    assert rows_of(topics.run(run_expiring_match).where("clicked").select("seq")) == [(3,)]
+    for topic in ("impressions", "clicks"):
+        topics.send(topic, 700, "last,A")
+    signals = topics.run(run_expiring_match).select("seq", "clicked")
+    assert rows_of(signals) == [(0, False), (1, False), (3, False), (4, True)]
+    assert rows_of(spark.read.parquet(f"{topics.output}/late").select("seq")) == [(3,)]
 
 
 def test_an_impression_waits_for_its_clicks_and_is_then_released(spark, topics):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import instant
 from adtally.sources.tables import AD_CATALOG, AD_EVENTS, AD_SIGNALS
 from adtally.sources.topics import load_records
-from adtally.streaming import runner, smoothed
+from adtally.streaming import holdback, runner, smoothed
 from adtally.streaming.alerts import run_rate_alerts, run_silence_watch
 from adtally.streaming.cleaning import run_deduplicated_ctr, run_event_time_ctr
 from adtally.streaming.dashboards import run_campaign_rates, run_current_rates, run_leaderboard
@@ -20,6 +20,7 @@ from adtally.streaming.prediction import online_click_prediction, run_click_scor
 from adtally.streaming.replay import Replay
 from adtally.streaming.sessions import run_sessions
 from adtally.streaming.smoothed import run_smoothed_ctr
+from adtally.streaming.ticks import run_clock_report
 from adtally.streaming.transport import run_landing, run_publisher
 from adtally.streaming.windowed import run_windowed_ctr
 from tests.results import assert_same_rows, expected, report_lines
@@ -33,7 +34,8 @@ TOPIC_JOBS = {
     "current_ctr_upsert": (partial(run_current_rates, lateness=0), False),
     "stream_top_ads": (run_leaderboard, True),
     "stream_dedup_ctr": (run_deduplicated_ctr, True),
-    "stream_match_expiring": (run_expiring_match, False),
+    "stream_match_expiring": (run_expiring_match, True),
+    "stream_clock_report": (run_clock_report, True),
     "stream_impression_outcomes": (run_impression_outcomes, True),
     "stream_silent_ads": (run_silence_watch, False),
 }
@@ -74,7 +76,7 @@ def test_topic_jobs(spark, awkward_dir, tmp_path, name):
 def test_a_batch_that_is_lost_from_the_cache_is_computed_again(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    for module in (runner, smoothed):
+    for module in (holdback, runner, smoothed):
         monkeypatch.setattr(module, "cached", nullcontext)
     job, end = TOPIC_JOBS[name]
     replay = Replay.of_topics(spark).publish(load_records(spark, awkward_dir), batches=2, end=end)
