@@ -1,24 +1,74 @@
 """Recomputing both rate measures over the stored event history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
 
-from adtally.functions.clock import utc_date
-from adtally.functions.rates import smoothed_ctr
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adtally.functions.clock import DAY, instant, micros, period_number, utc_date
+from adtally.functions.rates import kind_counts, smoothed_ctr, sums
 from adtally.operators.events import complete_events, countable_rows
 from adtally.operators.matching import match_seen_users, to_signals
 from adtally.operators.smoothing import AVERAGES, DEFAULT_ALPHA, check_alpha, running_averages
-from adtally.operators.windows import Windows, windowed_ctr
+from adtally.operators.windows import Windows, pane_totals, rates_of_shown, spread_over_windows
+from adtally.session import shuffle_partitions
+from adtally.sources.files import Storage
 from adtally.sources.scratch import materialize, scratch_path
 from adtally.sources.tables import AD_EVENTS, replace_partitions, replace_table
 
+# So many consecutive windows are worked out in one task, which limits the files per date.
+WINDOWS_PER_STRETCH = 120
+
+
+def _on_dates(dates: Collection[date]) -> Column:
+    days = [(day - date(1970, 1, 1)).days for day in dates]
+    start, end = (instant(micros(day * DAY)) for day in (min(days), max(days) + 1))
+    # The plain range is for the scan, which can skip row groups by it.
+    return F.col("ts").between(start, end) & period_number("ts", DAY).isin(days)
+
 
-def backfill_windows(history: DataFrame, output: str, windows: Windows = Windows()) -> DataFrame:
+def _rates_from_panes(panes: DataFrame, windows: Windows) -> DataFrame:
+    """Panes are shuffled to their stretch first, and copied into its windows only there."""
+    size, numbers = WINDOWS_PER_STRETCH, (windows.first_number("ts"), windows.last_number("ts"))
+    stretches = F.sequence(*(F.floor(number / size) for number in numbers))
+    dealt = panes.withColumn("stretch", F.explode(stretches))
+    dealt = dealt.repartition(shuffle_partitions(panes.sparkSession), "stretch")
+    first = F.col("stretch") * size
+    counts = (
+        spread_over_windows(dealt, windows, first, first + size - 1)
+        .groupBy("stretch", "window_start", "window_end", "ad_id")
+        .agg(*sums("impressions", "clicks"))
+    )
+    return rates_of_shown(counts.drop("stretch"))
+
+
+def backfill_windows(
+    history: DataFrame, output: str, windows: Windows = Windows(), dates: Collection[date] = ()
+) -> DataFrame:
     """Write the windowed rate to one folder per ``window_date``, and return the table.
 
-    Dates that ``history`` reaches are replaced whole and others are left alone. Windows reach
-    across midnight, so give it all rows that fall into the windows of those dates.
+    Each UTC date of ``ts`` in ``history``, or each of ``dates`` if any are given, replaces the
+    events that the table knew for that date. All other events keep counting, also in the windows
+    that reach across midnight: the table keeps their pane totals for that, in ``_panes``.
     """
-    rates = windowed_ctr(countable_rows(history), windows)
+    storage = Storage(history.sparkSession, output)
+    pane_folder = f"{output}/_panes/{windows.length}-{windows.slide}"
+    is_rerun = bool(storage.find(output, "window_date=*"))
+    if is_rerun and not storage.exists(pane_folder):
+        raise ValueError(f"{output} holds a table that wasn't built with these windows")
+
+    rows = countable_rows(history.where(_on_dates(dates)) if dates else history)
+    totals = pane_totals(rows, windows, kind_counts()).withColumn("day", period_number("ts", DAY))
+    panes = replace_partitions(totals.hint("rebalance", "day"), pane_folder, "day")
+    is_rebuilt = F.lit(True)
+    if is_rerun:
+        reach = range(-(-windows.length // DAY) + 1)
+        covered = rows.select(period_number("ts", DAY)).distinct().collect()
+        rebuilt = {day - back for (day,) in covered for back in reach}
+        panes = panes.where(F.col("day").isin({day + on for day in rebuilt for on in reach}))
+        is_rebuilt = period_number("window_start", DAY).isin(rebuilt)
+    rates = _rates_from_panes(panes, windows).where(is_rebuilt)
     dated = rates.withColumn("window_date", utc_date("window_start"))
     return replace_partitions(dated, output, "window_date")
 

@@ -1,19 +1,16 @@
 """Tables that grow by one load a day, where a load is what arrived on one UTC date.
 
 A load adds one version to a table and rewrites nothing, so late events are cheap and a crash
-leaves no half-merged state. Loads that a table already has are skipped; run the jobs on finished
-days only.
+leaves no half-merged state. What a table already has is skipped, and a date that was loaded in part
+is completed by the next run.
 """
 
-from collections.abc import Iterator
-from datetime import date
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import DAY, HOUR, instant, micros, period_number, utc_date
+from adtally.functions.clock import HOUR, utc_date
 from adtally.functions.rates import count_ctr
+from adtally.maintenance.ledger import pending_loads
 from adtally.operators.events import countable_rows, is_complete_event
 from adtally.operators.windows import period_counts
 from adtally.sources.scratch import scratch_path
@@ -26,33 +23,10 @@ EVENT_IDENTITY = ("user_id", "ad_id", "kind", "ts")
 _COMPACTED_SCHEMA = f"{AD_EVENTS.schema}, copies BIGINT, is_new BOOLEAN, event_date DATE"
 _HOURLY_SCHEMA = (
     "ad_id STRING, hour_start TIMESTAMP, load_date DATE, version INT, "
-    "impressions BIGINT, clicks BIGINT"
+    "impressions BIGINT, clicks BIGINT, event_date DATE"
 )
 
 
-class Load(NamedTuple):
-    # Days since the epoch, which is also the load's version in a table.
-    day: int
-    rows: DataFrame
-    # The UTC dates of the rows' own times.
-    event_dates: list[date]
-
-
-def pending_loads(history: DataFrame, table: VersionedTable) -> Iterator[Load]:
-    """The loads in ``history`` that ``table`` doesn't have yet, oldest first."""
-    applied = set(table.versions())
-    days = history.groupBy(period_number("arrived_at", DAY)).agg(F.collect_set(utc_date("ts")))
-    arrived_at = F.col("arrived_at")
-    for day, event_dates in sorted(days.collect()):
-        if day in applied:
-            continue
-        if day < max(applied, default=day):
-            raise ValueError(f"{table.path} already has loads later than that of epoch day {day}")
-        # A plain range on the column lets the scan skip the row groups of other days.
-        start, end = instant(micros(day * DAY)), instant(micros((day + 1) * DAY))
-        yield Load(day, history.where((arrived_at >= start) & (arrived_at < end)), event_dates)
-
-
 def compact_events(history: DataFrame, path: str) -> DataFrame:
     """Merge new loads into a table that holds each event once, and return that table.
 
@@ -66,9 +40,9 @@ def compact_events(history: DataFrame, path: str) -> DataFrame:
     is_event = is_complete_event()
 
     # The quarantine is written last, so it tells which loads are finished.
-    for load in pending_loads(history, quarantine):
+    for load in pending_loads(history, path, quarantine.has):
         stored = (
-            table.read_all(before=load.day)
+            table.read_all(before=load.version)
             .where(F.col("is_new") & F.col("event_date").isin(load.event_dates))
             .select(*EVENT_IDENTITY, F.col("seq").alias("stored_seq"))
         )
@@ -80,8 +54,8 @@ def compact_events(history: DataFrame, path: str) -> DataFrame:
             .selectExpr("*", "first.arrived_at", "nvl(stored_seq, first.seq) AS seq")
             .withColumns({"is_new": F.isnull("stored_seq"), "event_date": utc_date("ts")})
         )
-        table.write(load.day, merged)
-        quarantine.write(load.day, load.rows.where(~is_event))
+        table.write(load.version, merged)
+        quarantine.write(load.version, load.rows.where(~is_event))
 
     rows = table.read_all()
     later = rows.where("NOT is_new").groupBy("seq").agg(F.sum("copies").alias("later_copies"))
@@ -103,27 +77,36 @@ def restate_hours(history: DataFrame, path: str) -> DataFrame:
     A load that brings late rows for an hour adds a ``version`` of it with the new totals. The
     superseded versions stay, so that any report can be reproduced as it was first published.
     """
-    table = VersionedTable(history.sparkSession, path, _HOURLY_SCHEMA)
+    table = VersionedTable(history.sparkSession, path, _HOURLY_SCHEMA, ["event_date"])
     hour, running = ["ad_id", "hour_start"], ("version", "impressions", "clicks")
 
-    for load in pending_loads(history, table):
-        # All three only ever rise, so their maxima are the latest version's values.
+    for load in pending_loads(history, path, table.has):
+        # These only ever rise, so their maxima are the latest version's values.
         so_far = (
-            table.read_all(before=load.day)
-            .where(utc_date("hour_start").isin(load.event_dates))
+            table.read_all(before=load.version)
+            .where(F.col("event_date").isin(load.event_dates))
             .groupBy(*hour)
-            .agg(*(F.max(name).alias(f"past_{name}") for name in running))
+            .agg(*(F.max(name).alias(f"past_{name}") for name in ("load_date", *running)))
         )
         restated = (
             period_counts(countable_rows(load.rows), HOUR, "hour_start")
-            .selectExpr("*", "1 AS version", f"date_from_unix_date({load.day}) AS load_date")
+            .selectExpr("*", f"date_from_unix_date({load.day}) AS load_date")
+            .withColumn("event_date", utc_date("hour_start"))
             .join(so_far, hour, "left")
+            .withColumn("version", F.expr("IF(past_load_date = load_date, 0, 1)"))
             .withColumns({name: F.expr(f"{name} + zeroifnull(past_{name})") for name in running})
         )
-        table.write(load.day, restated)
+        table.write(load.version, restated)
 
-    is_latest = F.col("version") == F.max("version").over(Window.partitionBy(*hour))
-    return table.read_all().select("*", count_ctr(), is_latest.alias("is_latest"))
+    # A date that was loaded in parts has stored its version several times, the fullest last.
+    growing = Window.partitionBy(*hour).orderBy(F.expr("impressions + clicks"))
+    return (
+        table.read_all()
+        .withColumn("next", F.lead("version").over(growing))
+        .where("NOT next <=> version")
+        .select("*", count_ctr(), F.isnull("next").alias("is_latest"))
+        .drop("event_date", "next")
+    )
 
 
 def hourly_ctr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from adtally.inputs import load_events
 from adtally.operators.audience import audience_sizes, user_sketch, viewer_counts
 from adtally.operators.cooccurrence import shared_users
 from adtally.sources.scratch import materialize, scratch_path
-from adtally.sources.tables import replace_partitions, store
+from adtally.sources.tables import read_or_empty, replace_partitions, store
 
 SAMPLE_SHARE = 0.1
 _SAMPLE_STEPS = 1_000_000
@@ -67,9 +67,21 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_daily_sketches(events: DataFrame, output: str) -> DataFrame:
-    """Write a sketch of each ad's viewers per day. Days that ``events`` doesn't cover are kept."""
-    daily = events.where("NOT is_click").groupBy("ad_id", utc_date("ts").alias("event_date"))
-    return replace_partitions(daily.agg(user_sketch().alias("viewers")), output, "event_date")
+    """Add the viewers in ``events`` to the stored sketch of their ad and day, and return all.
+
+    Late events can come in any later call, and repeating a call changes nothing.
+    """
+    keys = ["ad_id", "event_date"]
+    views = events.where("NOT is_click").withColumn("event_date", utc_date("ts"))
+    new = materialize(views.groupBy(*keys).agg(user_sketch().alias("viewers")), "new-sketches")
+    dates = [row.event_date for row in new.select("event_date").distinct().collect()]
+    stored = read_or_empty(events.sparkSession, output, new.schema)
+    merged = (
+        new.unionByName(stored.where(F.col("event_date").isin(dates)))
+        .groupBy(*keys)
+        .agg(F.hll_union_agg("viewers").alias("viewers"))
+    )
+    return replace_partitions(merged.hint("rebalance", "event_date"), output, "event_date")
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:

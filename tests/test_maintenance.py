@@ -1,5 +1,7 @@
 """Table jobs can be repeated and resumed."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +9,17 @@ from adtally.functions.clock import instant
 from adtally.inputs import load_events, load_signals
 from adtally.maintenance.backfills import backfill_series, backfill_windows
 from adtally.maintenance.daily_loads import compact_events, restate_hours
+from adtally.maintenance.retention import RetainedHistory
 from adtally.maintenance.saved_state import merge_averages, merge_users
+from adtally.operators.events import complete_events
+from adtally.operators.windows import Windows
+from adtally.plans.audience import reach_from_sketches, store_daily_sketches
 from adtally.plans.fraud import filter_clicks
 from adtally.sources.tables import AD_EVENTS, KNOWN_USERS, SAVED_AVERAGES
+from adtally.sources.versioned import VersionedTable
 from tests import traffic
 from tests.results import assert_same_rows, expected, rows_of
-from tests.traffic import DAY, HOUR, START
+from tests.traffic import DAY, HOUR, SECOND, START
 
 
 def noon_impressions(spark, **days_by_ad):
@@ -28,6 +35,32 @@ def test_a_window_backfill_replaces_only_the_dates_it_covers(spark, tmp_path):
     assert folders == ["window_date=2025-03-03", "window_date=2025-03-04"]
 
 
+@pytest.mark.parametrize("by_parameter", [False, True])
+def test_a_one_day_rerun_keeps_the_windows_across_both_midnights(spark, tmp_path, by_parameter):
+    times = [START + day * DAY + second * SECOND for day in range(3) for second in (10, 86_390)]
+    events = [("u", "A", "impression", ts) for ts in times]
+    corrected = traffic.history(events + [("u", "A", "click", ts) for ts in times[2:4]])
+    output, history = str(tmp_path / "windows"), traffic.frame(spark, "ad_events", corrected)
+    backfill_windows(history.where("kind = 'impression'"), output)
+    if by_parameter:
+        table = backfill_windows(history, output, dates=[date(2025, 3, 4)])
+    else:
+        table = backfill_windows(history.where("seq IN (2, 3, 6, 7)"), output)
+    folder = traffic.write_tables(tmp_path / "data", ad_events=corrected)
+    assert_same_rows(table, expected(folder, "maintenance/windowed_ctr_backfill"))
+    with pytest.raises(ValueError, match="these windows"):
+        backfill_windows(history, output, Windows(30, 10))
+
+
+def test_late_viewers_add_to_the_stored_reach(spark, tmp_path):
+    def load(users):
+        rows = traffic.history([(user, "A", "impression", START) for user in users])
+        events = complete_events(traffic.frame(spark, "ad_events", rows))
+        return reach_from_sketches(store_daily_sketches(events, str(tmp_path))).head().daily_reach
+
+    assert [load("abc"), load("cd"), load("cd")] == [3, 4, 4]
+
+
 def test_a_series_backfill_replaces_the_table(spark, tmp_path):
     output = str(tmp_path / "series")
     backfill_series(noon_impressions(spark, old=0), output)
@@ -62,7 +95,8 @@ def test_a_user_expires_just_after_thirty_days(spark, tmp_path):
 )
 def test_daily_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_path, job, name):
     history, arrived_at = AD_EVENTS.load(spark, awkward_dir), F.col("arrived_at")
-    job(history.where(arrived_at < instant(START + 2 * DAY)), str(tmp_path))
+    # The first run sees the second day only in part.
+    job(history.where(arrived_at < instant(START + DAY + HOUR)), str(tmp_path))
     table = job(history.where(arrived_at >= instant(START + DAY)), str(tmp_path))
     assert_same_rows(table, expected(awkward_dir, f"maintenance/{name}"))
 
@@ -73,6 +107,40 @@ def test_daily_loads_resume_and_are_applied_once(spark, awkward_dir, tmp_path, j
         assert table.agg(F.sum("copies")).first()[0] + quarantined == history.count()
 
 
+def test_an_interrupted_retention_load_loses_and_repeats_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    history, retained = AD_EVENTS.load(spark, awkward_dir), RetainedHistory(spark, str(tmp_path))
+    write = VersionedTable.write
+
+    def crash_before_folding(table, version, rows):
+        if table.path.endswith("summaries") and version >= START + 3 * DAY:
+            raise InterruptedError
+        return write(table, version, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "write", crash_before_folding)
+        retained.load(history)
+    with pytest.raises(ValueError, match="same rows"):
+        retained.load(history.where("seq % 2 = 0"))
+    retained.load(history)
+    retained.load(history)
+
+    rates = retained.daily_rates()
+    assert_same_rows(rates, expected(awkward_dir, "maintenance/event_history_retention"))
+    in_storage = spark.read.parquet(str(tmp_path / "events")).count()
+    assert in_storage == rates.agg(F.sum("raw_rows")).first()[0] and not retained.expired_folders()
+    assert "user_id" not in spark.read.parquet(str(tmp_path / "summaries")).columns
+
+
+def test_folded_rows_of_an_earlier_run_are_listed_and_count_once(spark, tmp_path):
+    RetainedHistory(spark, str(tmp_path)).load(noon_impressions(spark, A=0))
+    retained = RetainedHistory(spark, str(tmp_path))
+    retained.load(noon_impressions(spark, B=3))
+    counts = retained.daily_rates().select("ad_id", "impressions", "raw_rows")
+    assert rows_of(counts) == [("A", 1, 0), ("B", 1, 1)] and len(retained.expired_folders()) == 1
+
+
 def test_removed_clicks_are_kept_with_their_reason(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "removed")
     report = filter_clicks(load_events(spark, awkward_dir), output)
