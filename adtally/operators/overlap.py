@@ -1,15 +1,18 @@
 """Users who share several slots, found exactly and without pairing up everyone in a slot.
 
-Three steps keep crowded slots cheap, after Deng, Tao and Li, "Overlap Set Similarity Joins with
+Four steps keep crowded slots cheap, after Deng, Tao and Li, "Overlap Set Similarity Joins with
 Theoretical Guarantees" (2018):
 
 * Users with the very same slots are handled once, as one weighted user.
 * Users with few slots are never paired with each other. Their partners are counted by inclusion
   and exclusion over the subsets of their slots.
-* Only users with many slots look at who else is in a slot, and never in their most crowded ones:
-  a partner must turn up in one of the others too.
+* Users with many slots are joined on whole combinations of slots, so every pair that meets is a
+  real link, however crowded the slots are.
+* Only if it costs less, as for a robot with thousands of quiet slots, does a user look at who else
+  is in a slot. Even then the most crowded are skipped: a partner must turn up in another too.
 """
 
+from functools import reduce
 from math import comb
 from typing import NamedTuple
 
@@ -25,6 +28,9 @@ FEW_SLOTS = 8
 # A crowded slot is dealt out to tasks in parts of about this many users.
 USERS_PER_TASK = 256
 
+_EVERY_PART = f"explode(sequence(0, ceil(crowd / {USERS_PER_TASK}) - 1)) AS part"
+_OWN_PART = f"pmod(xxhash64(user_id), ceil(crowd / {USERS_PER_TASK})) AS part"
+
 
 class _Links(NamedTuple):
     # (user_id, partners): summed per user, the number of users linked to them, themselves included.
@@ -67,43 +73,86 @@ def _links_by_subsets(visits: DataFrame, least_shared: int) -> _Links:
     )
 
 
+def _with_method(visits: DataFrame, least_shared: int) -> DataFrame:
+    """Add ``probes``: whether a user with many slots meets fewer people than has combinations."""
+    by_crowd = Window.partitionBy("user_id").orderBy(F.desc("crowd"), "slot")
+    combinations = " * ".join(f"(size - {n}) / {n + 1}" for n in range(least_shared))
+    probing = (
+        visits.where(F.col("size") > FEW_SLOTS)
+        .withColumn("place", F.row_number().over(by_crowd))
+        .where(F.col("place") >= least_shared)
+        .groupBy("user_id", "size")
+        .agg(F.sum("crowd").alias("meetings"))
+        .where(f"meetings < {combinations}")
+        .selectExpr("user_id", "true AS probes")
+    )
+    return lookup(visits, probing, ["user_id"]).fillna({"probes": False})
+
+
+def _links_by_combinations(visits: DataFrame, least_shared: int) -> _Links:
+    """Links among users who don't probe, in which at least one has many slots."""
+    held = (
+        visits.groupBy("user_id", "weight", (F.col("size") > FEW_SLOTS).alias("asks"))
+        .agg(F.sort_array(F.collect_list("slot")).alias("rest"))
+        .withColumn("chosen", F.array())
+    )
+    for _ in range(least_shared):
+        held = held.selectExpr("*", "posexplode(rest)").selectExpr(
+            "user_id",
+            "weight",
+            "asks",
+            "slice(rest, pos + 2, size(rest)) AS rest",
+            "concat(chosen, array(col)) AS chosen",
+        )
+    crowds = held.groupBy("chosen").agg(F.count("*").alias("crowd"), F.max("asks").alias("asked"))
+    wanted = crowds.where("asked AND crowd > 1").select("chosen", "crowd")
+    shared = materialize(lookup(held.drop("rest"), wanted, ["chosen"], "inner"), "combinations")
+    asking = shared.where("asks").selectExpr("user_id", "weight", "chosen", _EVERY_PART)
+    others = shared.selectExpr(
+        "user_id AS other", "weight AS other_weight", "asks AS other_asks", "chosen", _OWN_PART
+    )
+    met = asking.join(others, ["chosen", "part"]).drop("chosen", "part")
+    themselves = visits.where(F.col("size") > FEW_SLOTS).selectExpr(
+        "user_id", "weight", "user_id AS other", "weight AS other_weight", "true AS other_asks"
+    )
+    return _both_ways(met.unionByName(themselves).distinct())
+
+
+def _both_ways(found: DataFrame) -> _Links:
+    """Partners who didn't look for a link themselves learn of it from the other side."""
+    linked = materialize(found, "linked-users")
+    unasked = linked.where("NOT other_asks").selectExpr("other AS user_id", "weight AS partners")
+    return _Links(
+        partners=linked.selectExpr("user_id", "other_weight AS partners").unionByName(unasked),
+        edges=linked.select("user_id", "other"),
+    )
+
+
 def _links_by_probing(visits: DataFrame, least_shared: int) -> _Links:
-    """Links in which at least one user has many slots."""
-    probing = visits.where(F.col("size") > FEW_SLOTS)
+    """Links in which at least one user probes."""
+    probing = visits.where("probes")
     by_crowd = Window.partitionBy("user_id").orderBy(F.desc("crowd"), "slot")
     skipped = (
         probing.withColumn("place", F.row_number().over(by_crowd))
         .where(F.col("place") < least_shared)
         .select("user_id", "slot")
     )
-    parts = f"ceil(crowd / {USERS_PER_TASK})"
     probes = probing.join(skipped, ["user_id", "slot"], "left_anti").selectExpr(
-        "user_id", "weight", "slot", f"explode(sequence(0, {parts} - 1)) AS part"
+        "user_id", "weight", "slot", _EVERY_PART
     )
     others = visits.selectExpr(
-        "user_id AS other",
-        "weight AS other_weight",
-        f"size > {FEW_SLOTS} AS other_probes",
-        "slot",
-        f"pmod(xxhash64(user_id), {parts}) AS part",
+        "user_id AS other", "weight AS other_weight", "probes AS other_asks", "slot", _OWN_PART
     )
-    pair = ["user_id", "weight", "other", "other_weight", "other_probes"]
+    pair = ["user_id", "weight", "other", "other_weight", "other_asks"]
     meetings = probes.join(others, ["slot", "part"]).groupBy(*pair).count()
     candidates = materialize(meetings, "candidate-pairs")
     # The skipped slots still count: each is looked up for the few partners that were found.
-    linked = materialize(
+    return _both_ways(
         lookup(candidates, skipped, ["user_id"])
         .join(others.select("other", "slot", "part"), ["other", "slot"], "left")
         .groupBy(*pair)
         .agg((F.max("count") + F.count("part")).alias("shared"))
-        .where(F.col("shared") >= least_shared),
-        "linked-users",
-    )
-    # Partners with few slots did no probing, so they learn of the link from the other side.
-    unasked = linked.where("NOT other_probes").selectExpr("other AS user_id", "weight AS partners")
-    return _Links(
-        partners=linked.selectExpr("user_id", "other_weight AS partners").unionByName(unasked),
-        edges=linked.select("user_id", "other"),
+        .where(F.col("shared") >= least_shared)
     )
 
 
@@ -121,12 +170,16 @@ def linked_groups(visits: DataFrame, least_shared: int) -> DataFrame:
     leaders = twins.selectExpr("leader AS user_id", "size", "weight")
     weighted = materialize(lookup(visits, leaders, ["user_id"], "inner"), "weighted-visits")
 
-    few = _links_by_subsets(weighted.where(F.col("size") <= FEW_SLOTS), least_shared)
-    many = _links_by_probing(weighted, least_shared)
-    roots = component_roots(few.edges.unionByName(many.edges)).toDF("leader", "root")
+    found = [_links_by_subsets(weighted.where(F.col("size") <= FEW_SLOTS), least_shared)]
+    routed = _with_method(weighted, least_shared)
+    if not routed.where(f"size > {FEW_SLOTS} AND NOT probes").isEmpty():
+        found.append(_links_by_combinations(routed.where("NOT probes"), least_shared))
+    if not routed.where("probes").isEmpty():
+        found.append(_links_by_probing(routed, least_shared))
+    links = _Links(*(reduce(DataFrame.unionByName, parts) for parts in zip(*found)))
+    roots = component_roots(links.edges).toDF("leader", "root")
     per_leader = (
-        few.partners.unionByName(many.partners)
-        .groupBy(F.col("user_id").alias("leader"))
+        links.partners.groupBy(F.col("user_id").alias("leader"))
         .agg((F.sum("partners") - 1).alias("links"))
         .where("links > 0")
         .join(roots, "leader", "left")

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 
 import pytest
 
+from adtally.operators import overlap
 from adtally.operators.components import component_roots
 from adtally.operators.cooccurrence import shared_users
 from adtally.plans.fraud import click_rings, find_rings
@@ -38,6 +39,8 @@ def rings_dir(folder):
     slots = {user: own + rng.sample([200, 201], rng.randrange(3)) for user, own in slots.items()}
     slots |= {f"twin {n}": slots[f"u{n // 2}"] for n in range(12)}
     slots |= {f"close {n}": rng.sample(range(300, 310), rng.randint(3, 10)) for n in range(15)}
+    slots |= {f"busy {n}": rng.sample(range(500, 540), rng.choice([4, 9, 10])) for n in range(120)}
+    slots |= {"robot": [*range(100), *range(500, 510)], "busy twin": slots["busy 1"]}
     slots |= {f"chain {n}": list(range(400 + 3 * n, 406 + 3 * n)) for n in range(9)}
     clicks = [
         (user, str(slot % 2), "click", slot // 2 * SECOND + rng.randrange(SECOND))
@@ -74,3 +77,18 @@ def test_huge_rings_are_found_without_listing_their_links(spark):
         ("00000", 40_000, 39_999, 40_000),
         ("40000", 20_000, 19_999, 20_000),
     ]
+
+
+def test_users_with_ten_crowded_slots_are_not_paired_with_their_crowds(spark, monkeypatch):
+    stored = {}
+
+    def counted(rows, label, materialize=overlap.materialize):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    # Two parabolas meet in two points at most, so none of these 1,331 users are linked.
+    visits = spark.range(11**3).selectExpr("id", "explode(sequence(0, 9)) AS x")
+    slot = "x * 11 + (id DIV 121 * x * x + id DIV 11 * x + id) % 11 AS slot"
+    monkeypatch.setattr(overlap, "materialize", counted)
+    groups = overlap.linked_groups(visits.selectExpr("id AS user_id", slot, "121 AS crowd"), 3)
+    assert groups.isEmpty() and max(rows.count() for rows in stored.values()) == visits.count()
