@@ -17,7 +17,8 @@ ITERATIONS = 10
 
 def _fit_ads(pairs: DataFrame) -> DataFrame:
     rate = F.expr("sum(clicks) / sum(impressions * eagerness) AS adjusted_ctr")
-    return materialize(pairs.groupBy("ad_id").agg(*sums("impressions", "clicks"), rate), "ad-appeal")
+    per_ad = pairs.groupBy("ad_id").agg(*sums("impressions", "clicks"), rate)
+    return materialize(per_ad, "ad-appeal")
 
 
 def adjust_for_audience(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:

@@ -1,77 +1,119 @@
 """Which ads a user is likely to click next: those that clickers of the same ads clicked too.
 
 This is the item-based method of Deshpande and Karypis, "Item-Based Top-N Recommendation
-Algorithms" (2004). Every ad that somebody clicked is a candidate. The model scores the close
-neighbours of a user's ads, and all others follow in the order of their popularity.
+Algorithms" (2004). The scores are the product of the users-by-ads matrix of clicks and the
+ads-by-ads matrix of weights. It is worked out in blocks inside the tasks, and only each user's best
+candidates leave them. Equal scores go by popularity.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.models.holdout import Backtest, report_evaluation, start_of_last_day
-from adtally.operators.cooccurrence import shared_users
+from adtally.operators.cooccurrence import matrix_entries, shared_users
 from adtally.operators.events import complete_events
 from adtally.operators.skew import lookup
-from adtally.operators.timeline import number_values
+from adtally.operators.timeline import Timeline, number_values, sum_before
 from adtally.sources.scratch import materialize, scratch_path
 from adtally.sources.tables import AD_EVENTS, store
 
 LIST_LENGTH = 5
-NEIGHBOURS = 25
 # An ad's links are weighed as if it had this many more, which damps those of rarely clicked ads.
 LINK_DAMPING = 50
+# About how many weights are broadcast as one block, and how many scores a task holds at once.
+BLOCK_CELLS = 2_000_000
 
 
-def _neighbours(clicks: DataFrame) -> DataFrame:
-    """For each ad, the ads most clicked by its clickers, with their share as ``weight``."""
-    pairs = materialize(shared_users(clicks).where("ad_a != ad_b"), "shared-clickers")
-    of_ad = Window.partitionBy("ad_id")
+def _weights(clicks: DataFrame) -> DataFrame:
+    """For every two ads with a common clicker, the ``candidate``'s share of the other's links."""
+    links = F.sum("shared").over(Window.partitionBy("ad_id"))
     return (
-        pairs.selectExpr("stack(2, ad_a, ad_b, ad_b, ad_a) AS (ad_id, neighbour)", "shared")
-        .withColumn("weight", F.col("shared") / (F.sum("shared").over(of_ad) + LINK_DAMPING))
-        .withColumn("closeness", F.row_number().over(of_ad.orderBy(F.desc("shared"), "neighbour")))
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .select("ad_id", "neighbour", "weight")
+        shared_users(clicks)
+        .where("ad_a != ad_b")
+        .selectExpr("stack(2, ad_a, ad_b, ad_b, ad_a) AS (ad_id, candidate)", "shared")
+        .select("ad_id", "candidate", (F.col("shared") / (links + LINK_DAMPING)).alias("weight"))
     )
 
 
-def rank_candidates(clicks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Per user, the unclicked ads on the model's list (``place``) or the popular one.
-
-    ``clicks`` has one row per ``user_id`` and clicked ``ad_id``. ``popular_place`` is an ad's
-    place by its number of clickers alone. Places beyond ``length`` mean not listed.
+def _blocks(weights: DataFrame, ad_count: int, cells: int) -> list[range]:
+    """Ranges of candidates that have about ``cells`` weights each."""
+    line = Timeline.of(weights.groupBy("candidate").count(), [], ["candidate"])
+    blocks = line.annotate(before=sum_before("count")).groupBy(F.expr(f"before DIV {cells}"))
+    starts = sorted(start for _, start in blocks.min("candidate").collect())[1:]
+    return [range(*ends) for ends in zip([0, *starts], [*starts, ad_count])]
+
+
+def _best_in_block(
+    baskets: DataFrame, weights: DataFrame, block: range, length: int, cells: int
+) -> DataFrame:
+    """Each user's best unclicked candidates of a block, with their ``score``."""
+    columns = weights.where(F.col("candidate").between(block.start, block.stop - 1)).toArrow()
+    by_ad = {
+        ad: (part["candidate"].to_numpy() - block.start, part["weight"].to_numpy())
+        for ad, part in columns.to_pandas().groupby("ad_id")
+    }
+    shared = baskets.sparkSession.sparkContext.broadcast(by_ad)
+
+    def best_of(users: pd.DataFrame) -> pd.DataFrame:
+        scores = np.zeros((len(users), len(block)))
+        rows, ads = matrix_entries(users["ads"])
+        for ad, entries in sorted(pd.Series(rows).groupby(ads).indices.items()):
+            if ad in shared.value:
+                candidates, values = shared.value[ad]
+                scores[rows[entries, None], candidates] += values
+            if block.start <= ad < block.stop:
+                scores[rows[entries], ad - block.start] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :length]
+        return pd.DataFrame(
+            {
+                "user_id": users["user_id"].repeat(best.shape[1]),
+                "candidate": best.ravel() + block.start,
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+        )
+
+    def multiply(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(cells // max(len(block), 1), 1)
+        for chunk in chunks:
+            for first in range(0, len(chunk), step):
+                yield best_of(chunk[first : first + step])
+
+    scored = baskets.mapInPandas(multiply, "user_id STRING, candidate BIGINT, score DOUBLE")
+    return materialize(scored.where("score >= 0"), "best-in-block")
+
+
+def rank_candidates(
+    clicks: DataFrame, length: int = LIST_LENGTH, cells: int = BLOCK_CELLS
+) -> DataFrame:
+    """Two lists of unclicked ads per user: the model's, and the most popular, ``is_baseline``.
+
+    ``clicks`` has one row per ``user_id`` and clicked ``ad_id``.
     """
     by_clickers = clicks.groupBy("ad_id").agg(F.struct(-F.count("*"), "ad_id").alias("ad"))
-    ranked_ads = number_values(by_clickers, "ad").selectExpr("ad.ad_id", "place AS popularity")
+    ranked_ads = number_values(by_clickers, "ad").selectExpr("ad.ad_id", "place AS candidate")
     ads = materialize(ranked_ads, "popular-ads")
-
+    ad_count = ads.count()
+    # From here on an ad is named by its place in the order of popularity.
+    numbered = lookup(clicks, ads, ["ad_id"], "inner").selectExpr("user_id", "candidate AS ad_id")
+    weights = materialize(_weights(numbered), "ad-weights")
+    per_user = numbered.groupBy("user_id").agg(F.collect_list("ad_id").alias("ads"))
+    baskets = materialize(per_user, "baskets")
+
+    blocks = _blocks(weights, ad_count, cells)
+    best = (_best_in_block(baskets, weights, block, length, cells) for block in blocks)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "candidate"))
+    model = reduce(DataFrame.union, best).select("user_id", place, "candidate", F.lit(False))
     # Among that many of the most popular ads, a full list is left after the user's own.
-    fallbacks = (
-        clicks.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(0, count + {length - 1})) AS popularity")
-    )
-    popular = lookup(fallbacks, ads, ["popularity"], "inner")
-    similar = lookup(clicks, _neighbours(clicks), ["ad_id"], "inner")
-    # An ad that the user has clicked gets a weight that nothing makes up for.
-    scores = (
-        clicks.selectExpr("user_id", "ad_id", "double('-infinity') AS weight")
-        .unionByName(popular.selectExpr("user_id", "ad_id", "0D AS weight"))
-        .unionByName(similar.selectExpr("user_id", "neighbour AS ad_id", "weight"))
-        # One shuffle serves the sums and the ranking. A user's rows are bounded by the ads.
-        .repartition("user_id")
-        .groupBy("user_id", "ad_id")
-        .agg(F.sum("weight").alias("score"))
-        .where("score >= 0")
-    )
-    of_user = Window.partitionBy("user_id")
-    return (
-        lookup(scores, ads, ["ad_id"], "inner")
-        .withColumn("place", F.row_number().over(of_user.orderBy(F.desc("score"), "popularity")))
-        .withColumn("popular_place", F.row_number().over(of_user.orderBy("popularity")))
-        .where(F.least("place", "popular_place") <= length)
-        .select("user_id", "place", "ad_id", "popular_place")
-    )
+    popular = f"array_except(sequence(0L, least(size(ads) + {length}, {ad_count}) - 1), ads)"
+    baseline = baskets.selectExpr("user_id", f"posexplode({popular})")
+    lists = model.union(baseline.selectExpr("user_id", "pos + 1", "col", "true"))
+    listed = lists.toDF("user_id", "place", "candidate", "is_baseline").where(f"place <= {length}")
+    return lookup(listed, ads, ["candidate"]).select("user_id", "place", "ad_id", "is_baseline")
 
 
 def recommend_for_last_day(history: DataFrame, output: str, length: int = LIST_LENGTH) -> Backtest:
@@ -83,12 +125,12 @@ def recommend_for_last_day(history: DataFrame, output: str, length: int = LIST_L
     cut, all_clicks = start_of_last_day(history), complete_events(history).where("is_click")
     learned = all_clicks.where(F.col("ts") < cut).select("user_id", "ad_id").distinct()
     ranked = materialize(rank_candidates(materialize(learned, "clicked-ads"), length), "ranked-ads")
-    listed = ranked.where(F.col("place") <= length).drop("popular_place")
+    listed = ranked.where("NOT is_baseline").drop("is_baseline")
 
     later = all_clicks.where(F.col("ts") >= cut).select("user_id", "ad_id").distinct()
     hits = ranked.join(later, ["user_id", "ad_id"]).agg(
-        F.expr(f"count(DISTINCT IF(place <= {length}, user_id, NULL)) AS model"),
-        F.expr(f"count(DISTINCT IF(popular_place <= {length}, user_id, NULL)) AS baseline"),
+        F.expr("count(DISTINCT IF(is_baseline, NULL, user_id)) AS model"),
+        F.expr("count(DISTINCT IF(is_baseline, user_id, NULL)) AS baseline"),
     )
     return Backtest(store(listed, f"{output}/predictions"), report_evaluation(hits, "hits", output))
 

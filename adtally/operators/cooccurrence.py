@@ -21,7 +21,7 @@ from adtally.sources.scratch import materialize
 ADS_PER_TILE = 1_024
 
 
-def _entries(baskets: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def matrix_entries(baskets: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of every 1 in the matrix whose rows are ``baskets``."""
     return np.repeat(np.arange(len(baskets)), baskets.map(len)), np.concatenate(baskets.to_numpy())
 
@@ -31,8 +31,8 @@ def _product(chunks: Iterable[pd.DataFrame], tile_size: int) -> np.ndarray:
     product = np.zeros((tile_size, tile_size), dtype=np.int64)
     for chunk in chunks:
         right = np.zeros((len(chunk), tile_size), dtype=np.uint8)
-        right[_entries(chunk["right"])] = 1
-        users, ads = _entries(chunk["left"])
+        right[matrix_entries(chunk["right"])] = 1
+        users, ads = matrix_entries(chunk["left"])
         for ad, entries in pd.Series(users).groupby(ads).indices.items():
             product[ad] += right[users[entries]].sum(axis=0, dtype=np.int32)
     return product

@@ -26,7 +26,7 @@ from adtally.operators.attribution import (
 CLOCK_TOLERANCE = MINUTE
 # Exposures beyond this are reported together with it.
 LAST_EXPOSURE = 10
-FREQUENCY_CAPS = (1, 2, 3, 5, 10)
+FREQUENCY_CAPS = range(1, 11)
 
 
 def attribute_clicks(

@@ -6,7 +6,7 @@ SELECT ad_id, cap,
        kept_clicks / kept_impressions AS capped_ctr
 FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY ts, seq) AS place,
-           unnest([1, 2, 3, 5, 10]) AS cap
+           unnest(range(1, 11)) AS cap
     FROM impression_outcomes
 )
 GROUP BY ad_id, cap

@@ -15,6 +15,7 @@ from adtally.functions.clock import (
     period_start,
 )
 from adtally.inputs import load_countable_rows, load_events, load_signals, load_topic_events
+from adtally.models.holdout import PRIOR_RATE
 from adtally.operators.bloom import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE, bits_for, hashes_for
 from adtally.operators.events import HISTORY_ORDER, kind_name
 from adtally.operators.smoothing import running_averages_by_alpha
@@ -149,8 +150,9 @@ def compare_window_lengths(
 ) -> DataFrame:
     """Per ad and window length, how well the window's rate forecasts the slide that follows it.
 
-    The squared error is weighted by impressions. Every length is scored on the same slides: those
-    with an impression, and with one in the shortest window before them.
+    The squared error is weighted by impressions. Every impression is scored. Where a window has no
+    impression, the ad's rate to date stands in, or the prior rate for a new ad; ``fallbacks``
+    counts the impressions that this happened to.
     """
     by_time = Window.partitionBy("ad_id").orderBy(F.unix_seconds("slide_start"))
 
@@ -160,16 +162,20 @@ def compare_window_lengths(
         return F.sum(name).over(now) - F.zeroifnull(F.sum(name).over(then))
 
     forecasts = (F.try_divide(within(n, "clicks"), within(n, "impressions")) for n in lengths)
-    error = "impressions * pow(forecast - clicks / impressions, 2)"
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    to_date = F.try_divide(F.sum("clicks").over(earlier), F.sum("impressions").over(earlier))
+    error = "impressions * pow(nvl(forecast, fallback) - clicks / impressions, 2)"
     return (
         period_counts(rows, slide, "slide_start")
         .withColumn("forecasts", F.map_from_arrays(F.lit(list(lengths)), F.array(*forecasts)))
-        .where(f"impressions > 0 AND forecasts[{min(lengths)}] IS NOT NULL")
+        .withColumn("fallback", F.coalesce(to_date, F.lit(PRIOR_RATE)))
+        .where("impressions > 0")
         .selectExpr("*", "explode(forecasts) AS (window_seconds, forecast)")
         .groupBy("ad_id", "window_seconds")
         .agg(
             F.sum("impressions").alias("scored"),
             F.expr(f"sum({error}) / sum(impressions) AS mean_squared_error"),
+            F.expr("sum(IF(forecast IS NULL, impressions, 0)) AS fallbacks"),
         )
     )
 

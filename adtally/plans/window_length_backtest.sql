@@ -6,15 +6,18 @@ WITH slides AS (
 ),
 forecasts AS (
     SELECT s.ad_id, s.start, s.impressions, s.clicks, window_seconds,
-           sum(w.clicks) / nullif(sum(w.impressions), 0) AS forecast
+           sum(w.clicks) FILTER (w.start >= s.start - to_seconds(window_seconds)) / nullif(
+               sum(w.impressions) FILTER (w.start >= s.start - to_seconds(window_seconds)), 0
+           ) AS forecast,
+           coalesce(sum(w.clicks) / nullif(sum(w.impressions), 0), 0.2) AS fallback
     FROM (SELECT *, unnest([30, 60, 300, 900]) AS window_seconds FROM slides) s
-    JOIN slides w
-      ON w.ad_id = s.ad_id AND w.start < s.start AND w.start >= s.start - to_seconds(window_seconds)
+    LEFT JOIN slides w ON w.ad_id = s.ad_id AND w.start < s.start
     WHERE s.impressions > 0
     GROUP BY 1, 2, 3, 4, 5
-    QUALIFY count(forecast) OVER (PARTITION BY s.ad_id, s.start) = 4
 )
 SELECT ad_id, window_seconds, sum(impressions)::BIGINT AS scored,
-       sum(impressions * pow(forecast - clicks / impressions, 2)) / scored AS mean_squared_error
+       sum(impressions * pow(coalesce(forecast, fallback) - clicks / impressions, 2)) / scored
+           AS mean_squared_error,
+       sum(if(forecast IS NULL, impressions, 0))::BIGINT AS fallbacks
 FROM forecasts
 GROUP BY ad_id, window_seconds

@@ -3,13 +3,14 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import instant
 from adtally.models.clicks import predict_clicks
 from adtally.models.forecast import forecast_last_day
-from adtally.models.recommendations import recommend_for_last_day
+from adtally.models.recommendations import LINK_DAMPING, rank_candidates, recommend_for_last_day
 from adtally.sources.tables import AD_EVENTS
 from adtally.sources.topics import load_records
 from adtally.streaming.prediction import online_click_prediction, run_click_scoring
@@ -107,6 +108,18 @@ def test_recommendations(spark, request, tmp_path, folder):
         assert hits > baseline_hits
 
 
+def test_recommendations_use_all_common_clicks_in_any_number_of_blocks(spark):
+    clicked = np.random.default_rng(0).random((150, 40)) < 0.3
+    shared = clicked.T.astype(int) @ clicked * (1 - np.eye(40))
+    scores = clicked @ (shared / (shared.sum(axis=1, keepdims=True) + LINK_DAMPING))
+    scores[clicked] = -1
+    clicks = spark.createDataFrame(np.argwhere(clicked).astype(str).tolist(), ["user_id", "ad_id"])
+    listed = rank_candidates(clicks, cells=600).where("NOT is_baseline").collect()
+    assert len(listed) == 150 * 5
+    for user, place, ad, _ in listed:
+        assert scores[int(user), int(ad)] == pytest.approx(np.sort(scores[int(user)])[-place])
+
+
 def test_online_scores_beat_the_share_known_in_hindsight(spark, large_dir):
     scored = rows_of(online_click_prediction(spark, large_dir))
     truth = """
