@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.catalog import all_queries
 from adtally.cli.options import Commands
-from adtally.maintenance import backfills, daily_loads, saved_state
+from adtally.maintenance import backfills, daily_loads, retention, saved_state
+from adtally.models.allocation import plan_traffic
 from adtally.operators.windows import Windows
-from adtally.sources.tables import AD_EVENTS, AD_SIGNALS, KNOWN_USERS, SAVED_AVERAGES, Table, store
+from adtally.sources.tables import (
+    AD_CATALOG,
+    AD_EVENTS,
+    AD_SIGNALS,
+    KNOWN_USERS,
+    SAVED_AVERAGES,
+    Table,
+    store,
+)
 
 COMMANDS = Commands()
 
@@ -18,11 +27,11 @@ def _read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return table.read(spark, path)
 
 
-@COMMANDS.add("history", "output", "window", "slide")
+@COMMANDS.add("history", "output", "window", "slide", "dates")
 def _backfill_windows(spark: SparkSession, args: Namespace) -> None:
     """Recompute the windowed rate over a history and store it by date."""
     history = _read_checked(spark, AD_EVENTS, args.history)
-    backfills.backfill_windows(history, args.output, Windows(args.window, args.slide))
+    backfills.backfill_windows(history, args.output, Windows(args.window, args.slide), args.dates)
 
 
 @COMMANDS.add("history", "output", "alpha")
@@ -44,6 +53,20 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     daily_loads.restate_hours(_read_checked(spark, AD_EVENTS, args.history), args.output)
 
 
+@COMMANDS.add("history", "output", "retained-days")
+def _retain(spark: SparkSession, args: Namespace) -> None:
+    """Store daily loads, and fold older events into daily counts."""
+    retained = retention.RetainedHistory(spark, args.output, args.retained_days)
+    retained.load(_read_checked(spark, AD_EVENTS, args.history))
+
+
+@COMMANDS.add("history", "catalog", "output")
+def _plan_traffic(spark: SparkSession, args: Namespace) -> None:
+    """Split each campaign's traffic by each ad's chance of being its best."""
+    history = _read_checked(spark, AD_EVENTS, args.history)
+    plan_traffic(history, _read_checked(spark, AD_CATALOG, args.catalog), args.output)
+
+
 @COMMANDS.add("signals", "initial", "output", "alpha")
 def _merge_averages(spark: SparkSession, args: Namespace) -> None:
     """Bring saved moving averages up to date."""

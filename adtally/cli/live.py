@@ -1,6 +1,7 @@
 """Commands that run a streaming job."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from adtally.cli.options import Commands
 from adtally.operators.bloom import BloomSpec
 from adtally.operators.events import handle_malformed
 from adtally.operators.windows import Windows
-from adtally.sources.tables import AD_CATALOG, AD_EVENTS, AD_SIGNALS
+from adtally.sources.tables import AD_CATALOG, AD_EVENTS, AD_SIGNALS, STORED_RECORD_BYTES
 from adtally.sources.topics import stream_folders, stream_kafka
 from adtally.streaming import (
     alerts,
@@ -16,9 +17,11 @@ from adtally.streaming import (
     dashboards,
     matching,
     outcomes,
+    pace,
     prediction,
     sessions,
     smoothed,
+    ticks,
     transport,
     windowed,
 )
@@ -27,27 +30,39 @@ from adtally.streaming.runner import Run
 COMMANDS = Commands()
 
 _RUN = ("output", "run-seconds", "trigger", "drain", "partitions")
-_TOPIC_JOB = ("kafka", "impressions", "clicks", "from-latest", "wall-clock", "strict", *_RUN)
-_WINDOW_JOB = (*_TOPIC_JOB, "window", "slide", "lateness")
+_TOPICS = ("kafka", "impressions", "clicks", "from-latest", "batch-mb", "strict")
+_TOPIC_JOB = (*_TOPICS, "wall-clock", *_RUN)
+_CLOCKED_JOB = (*_TOPIC_JOB, "lateness", "topic-patience", "heartbeat")
+_WINDOW_JOB = (*_CLOCKED_JOB, "window", "slide")
 
 
 def _run(args: Namespace) -> Run:
     return Run(args.run_seconds or None, args.trigger, args.drain, args.partitions or None)
 
 
+def _batch_records(args: Namespace) -> int:
+    """About how many records a micro-batch of both topics holds at most."""
+    return 2 * (args.batch_mb << 20) // STORED_RECORD_BYTES
+
+
 def _windows(args: Namespace) -> Windows:
     return Windows(args.window, args.slide)
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+def _topics(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
-        records = stream_kafka(spark, args.kafka)
+        records = stream_kafka(spark, args.kafka, maxOffsetsPerTrigger=str(_batch_records(args)))
     elif args.impressions and args.clicks:
         bookmarks = f"{args.output}/bookmarks" if args.from_latest else None
-        records = stream_folders(spark, args.impressions, args.clicks, bookmarks)
+        folders = (args.impressions, args.clicks, bookmarks)
+        records = stream_folders(spark, *folders, max_bytes=args.batch_mb << 20)
     else:
         raise SystemExit("give either --kafka, or both --impressions and --clicks")
-    records = handle_malformed(records, "fail" if args.strict else "keep")
+    return handle_malformed(records, "fail" if args.strict else "keep")
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    records = _topics(spark, args)
     return windowed.stamp_on_arrival(records) if args.wall_clock else records
 
 
@@ -55,14 +70,36 @@ def _topic_job(spark: SparkSession, args: Namespace) -> tuple[DataFrame, str, Ru
     return _records(spark, args), args.output, _run(args)
 
 
+def _clocked_job(spark: SparkSession, args: Namespace) -> dict:
+    """The arguments of a job that waits for the topics' clock."""
+    records = _records(spark, args)
+    if (args.wall_clock or args.heartbeat) and not args.drain:
+        records = windowed.with_heartbeat(records)
+    run = replace(_run(args), topic_patience=args.topic_patience)
+    lateness = 0 if args.wall_clock else args.lateness
+    return {"records": records, "output": args.output, "run": run, "lateness": lateness}
+
+
+def _window_job(spark: SparkSession, args: Namespace) -> dict:
+    return {**_clocked_job(spark, args), "windows": _windows(args)}
+
+
 @COMMANDS.add(*_WINDOW_JOB, "console")
 def _windowed_ctr(spark: SparkSession, args: Namespace) -> None:
     """Report each ad's rate over sliding windows."""
-    records, output, run = _topic_job(spark, args)
-    if args.wall_clock and not args.drain:
-        records = windowed.with_heartbeat(records)
-    lateness = 0 if args.wall_clock else args.lateness
-    windowed.run_windowed_ctr(records, output, run, _windows(args), lateness, args.console)
+    windowed.run_windowed_ctr(**_window_job(spark, args), console=args.console)
+
+
+@COMMANDS.add(*_WINDOW_JOB)
+def _clock_report(spark: SparkSession, args: Namespace) -> None:
+    """Report traffic, live ads and stale ads at every tick of the clock."""
+    ticks.run_clock_report(**_window_job(spark, args))
+
+
+@COMMANDS.add(*_TOPICS, *_RUN, "alpha")
+def _smoothed_pace(spark: SparkSession, args: Namespace) -> None:
+    """Keep the smoothed rates current, and log each batch's intake and delay."""
+    pace.run_paced_smoothing(_topics(spark, args), args.output, _run(args), args.alpha)
 
 
 @COMMANDS.add(*_TOPIC_JOB, "alpha", "console")
@@ -74,65 +111,64 @@ def _smoothed_ctr(spark: SparkSession, args: Namespace) -> None:
 @COMMANDS.add(*_TOPIC_JOB, "alpha", "capacity", "error-rate", "console")
 def _smoothed_ctr_bloom(spark: SparkSession, args: Namespace) -> None:
     """Report the smoothed rate, remembering users in a Bloom filter."""
-    memory = BloomSpec(args.capacity, args.error_rate)
+    memory = BloomSpec(args.capacity, args.error_rate).spread_for(_batch_records(args))
     smoothed.run_smoothed_ctr_with_bloom(*_topic_job(spark, args), args.alpha, memory, args.console)
 
 
 @COMMANDS.add(*_WINDOW_JOB)
 def _current_ctr(spark: SparkSession, args: Namespace) -> None:
     """Keep a serving table of each ad's latest windowed rate."""
-    dashboards.run_current_rates(*_topic_job(spark, args), _windows(args), args.lateness)
+    dashboards.run_current_rates(**_window_job(spark, args))
 
 
 @COMMANDS.add(*_WINDOW_JOB)
 def _top_ads(spark: SparkSession, args: Namespace) -> None:
     """List the ads with the highest rates in each window."""
-    dashboards.run_leaderboard(*_topic_job(spark, args), _windows(args), args.lateness)
+    dashboards.run_leaderboard(**_window_job(spark, args))
 
 
 @COMMANDS.add(*_WINDOW_JOB)
 def _user_ctr(spark: SparkSession, args: Namespace) -> None:
     """Estimate distinct clickers over distinct viewers in each window."""
-    dashboards.run_user_rates(*_topic_job(spark, args), _windows(args), args.lateness)
+    dashboards.run_user_rates(**_window_job(spark, args))
 
 
-@COMMANDS.add(*_TOPIC_JOB, "catalog", "lateness")
+@COMMANDS.add(*_CLOCKED_JOB, "catalog")
 def _campaign_ctr(spark: SparkSession, args: Namespace) -> None:
     """Report campaign rates per minute and to date."""
-    records, output, run = _topic_job(spark, args)
     catalog = AD_CATALOG.read(spark, args.catalog)
-    dashboards.run_campaign_rates(records, catalog, output, run, args.lateness)
+    dashboards.run_campaign_rates(**_clocked_job(spark, args), catalog=catalog)
 
 
-@COMMANDS.add(*_TOPIC_JOB, "lateness")
+@COMMANDS.add(*_CLOCKED_JOB)
 def _dedup_ctr(spark: SparkSession, args: Namespace) -> None:
     """Report rates per minute without resent records."""
-    cleaning.run_deduplicated_ctr(*_topic_job(spark, args), lateness=args.lateness)
+    cleaning.run_deduplicated_ctr(**_clocked_job(spark, args))
 
 
-@COMMANDS.add(*_TOPIC_JOB, "lateness")
+@COMMANDS.add(*_CLOCKED_JOB)
 def _outcomes(spark: SparkSession, args: Namespace) -> None:
     """Store every impression with the clicks around it."""
-    outcomes.run_impression_outcomes(*_topic_job(spark, args), lateness=args.lateness)
+    outcomes.run_impression_outcomes(**_clocked_job(spark, args))
 
 
-@COMMANDS.add(*_TOPIC_JOB, "lateness")
+@COMMANDS.add(*_CLOCKED_JOB)
 def _score_clicks(spark: SparkSession, args: Namespace) -> None:
     """Score impressions with a click model that keeps learning."""
-    prediction.run_click_scoring(*_topic_job(spark, args), args.lateness)
+    prediction.run_click_scoring(**_clocked_job(spark, args))
 
 
-@COMMANDS.add(*_TOPIC_JOB, "timeout", "lateness")
+@COMMANDS.add(*_CLOCKED_JOB, "timeout")
 def _match_expiring(spark: SparkSession, args: Namespace) -> None:
     """Store match signals, forgetting idle users."""
-    matching.run_expiring_match(*_topic_job(spark, args), args.timeout, args.lateness)
+    matching.run_expiring_match(**_clocked_job(spark, args), timeout=args.timeout)
 
 
 @COMMANDS.add(*_TOPIC_JOB, "timeout", "capacity", "error-rate")
 def _match_rotating(spark: SparkSession, args: Namespace) -> None:
     """Flag events of recent users with rotating Bloom filters."""
     memory = BloomSpec(args.capacity, args.error_rate, rotation=args.timeout)
-    matching.run_rotating_match(*_topic_job(spark, args), memory)
+    matching.run_rotating_match(*_topic_job(spark, args), memory.spread_for(_batch_records(args)))
 
 
 @COMMANDS.add(*_TOPIC_JOB)

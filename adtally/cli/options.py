@@ -2,13 +2,16 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from adtally.maintenance.retention import RETAINED_DAYS
 from adtally.operators.bloom import DEFAULT_CAPACITY, DEFAULT_ERROR_RATE
 from adtally.operators.smoothing import DEFAULT_ALPHA
 from adtally.operators.windows import Windows
+from adtally.sources.tables import MAX_BATCH_BYTES
 from adtally.streaming.matching import USER_TIMEOUT
 from adtally.streaming.runner import DEFAULT_LATENESS, Run
 
@@ -33,6 +36,16 @@ OPTIONS = {
     "clicks": _path("folder of the click topic", required=False),
     "from-latest": _flag("at the first start, skip what the topic folders already hold"),
     "wall-clock": _flag("time records by their arrival and not by their own timestamps"),
+    "heartbeat": _flag("let the wall clock close windows while both topics are idle"),
+    "batch-mb": _number(int, MAX_BATCH_BYTES >> 20, "most of each topic's backlog in one batch"),
+    "topic-patience": _number(float, Run.topic_patience, "seconds a silent topic is waited for"),
+    "dates": {
+        "type": date.fromisoformat,
+        "nargs": "+",
+        "default": (),
+        "help": "the UTC dates to read, such as 2025-03-06; all by default",
+    },
+    "retained-days": _number(int, RETAINED_DAYS, "days for which raw events are kept"),
     "strict": _flag("fail at a malformed record and don't skip it"),
     "history": _path("table of ad events"),
     "signals": _path("table of match signals"),

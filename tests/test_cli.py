@@ -7,6 +7,7 @@ import pytest
 
 from adtally.catalog import all_queries
 from adtally.cli import batch, live, main
+from adtally.streaming.dashboards import read_current_rates
 from tests import traffic
 from tests.results import assert_same_rows, expected, rows_of
 from tests.traffic import HOUR, SECOND, START
@@ -16,6 +17,7 @@ EVENTS = [
     ("v", "A", "impression", START + SECOND),
     ("u", "A", "click", START + 2 * SECOND),
     ("w", "B", "impression", START + HOUR),
+    ("x", "C", "click", START + HOUR),
 ]
 
 
@@ -67,6 +69,14 @@ def test_wall_clock_windows_close_while_the_topics_are_idle(inputs, tmp_path, ca
     ]
 
 
+def test_the_serving_table_turns_stale_during_an_outage(spark, inputs, tmp_path):
+    options = [f"--{topic}={inputs[topic]}" for topic in ("impressions", "clicks")]
+    options += ["--window=1", "--slide=1", "--run-seconds=12", "--partitions=1"]
+    main(["current-ctr", "--wall-clock", f"--output={tmp_path}", *options])
+    current = read_current_rates(spark, str(tmp_path))
+    assert rows_of(current.select("ad_id", "stale")) == [("A", True), ("B", True)]
+
+
 def test_the_smoothed_job_prints_each_signal(inputs, tmp_path, capsys):
     run("smoothed-ctr", inputs, tmp_path, "--console", "--alpha=0.5")
     assert sorted(capsys.readouterr().out.splitlines()) == [
@@ -83,7 +93,8 @@ def test_the_backlog_is_skipped_at_the_first_start_only(spark, inputs, tmp_path)
     run("land", inputs, output, "--from-latest")
     shutil.copyfile(next(Path(clicks).glob("part-*")), clicks / "while-down.parquet")
     run("land", inputs, output, "--from-latest")
-    assert rows_of(spark.read.parquet(f"{output}/events").select("kind", "seq")) == [("click", 2)]
+    landed = spark.read.parquet(f"{output}/events").select("kind", "seq")
+    assert rows_of(landed) == [("click", 2), ("click", 4)]
 
 
 def test_a_query_is_stored_by_name(spark, awkward_dir, tmp_path):
