@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from adtally.llm import queries
+from adtally.llm.__main__ import main
 from adtally.llm.tables import load_table
 from adtally.sources.scratch import materialize
 from tests.llm import corpus
@@ -85,3 +86,9 @@ def test_a_stage_on_odd_rows(spark, tmp_path, name, stage):
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
+
+
+def test_the_command_stores_a_query(spark, tmp_path):
+    folder, output = write_folder(tmp_path, [(0, "a b c"), (1, "A B C")]), str(tmp_path / "classes")
+    main(["simhash_classes", "--data", folder, "--output", output])
+    assert [row.component_id for row in spark.read.parquet(output).collect()] == [0, 0]
