@@ -20,8 +20,8 @@ from adtally.sources.scratch import materialize, scratch_path
 
 # The most scores that a task holds at once.
 TILE_SCORES = 1 << 20
-# Shorter vectors keep every score, and every difference of two scores, inside a long.
-MAX_NORM = 2.0**30
+# Scores saturate here, so that even the difference of two fits into a long.
+MAX_SCORE = 2**62 - 1
 
 _HITS = "query_id LONG, rank INT, vec_id LONG, score LONG"
 # What is known of a query's k-th candidate: its score and id lie in these ranges, and it is the
@@ -40,7 +40,7 @@ def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
 def _usable(vectors: DataFrame) -> DataFrame:
     norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS norm"
     typed = vectors.selectExpr("bigint(vec_id)", "CAST(vector AS ARRAY<LONG>)", norm)
-    return typed.where(F.isnotnull("vec_id") & (F.col("norm") <= MAX_NORM))
+    return typed.where("vec_id IS NOT NULL AND norm IS NOT NULL")
 
 
 def _matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
@@ -50,6 +50,16 @@ def _matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Exact inner products. Integers may wrap around, and floating point tells where they did."""
+    scores = (vectors @ queries.T).astype(np.int64)
+    if queries.dtype == np.float64:
+        return scores
+    rough = vectors.astype(float) @ queries.T.astype(float)
+    beyond = np.sign(rough).astype(np.int64) * MAX_SCORE
+    return np.where(np.abs(rough) < 1.5 * MAX_SCORE, scores.clip(-MAX_SCORE, MAX_SCORE), beyond)
+
+
 @dataclass(frozen=True)
 class _Queries:
     """A block of queries, and how far the search for each has come."""
@@ -76,7 +86,7 @@ class _Queries:
             for start in range(0, len(batch), step):
                 tile = batch[start : start + step]
                 vectors = _matrix(tile["vector"], self.matrix.shape[1], self.matrix.dtype)
-                scores = (vectors @ self.matrix.T).astype(np.int64)
+                scores = _scores(vectors, self.matrix)
                 ids = tile["vec_id"].to_numpy()[:, None]
                 in_play = (scores - (ids > last_id) >= low) & (ids != self.ids)
                 row, query = np.nonzero(in_play)
@@ -167,8 +177,8 @@ def exact_top_k(
     blocks of ``block_size`` components and bins. Each takes a few passes over the vectors.
 
     A shorter vector counts as padded with zeros. A row takes no part if its id, vector or any
-    component is null, or its norm is over ``MAX_NORM``, where scores would overflow. A repeated
-    query is answered once, and a repeated candidate counts as often as it occurs.
+    component is null. Scores beyond ``MAX_SCORE`` count as that. A repeated query is answered
+    once, and a repeated candidate counts as often as it occurs.
     """
     if k < 1 or bins < 4 or block_size < 1:
         raise ValueError("k and block_size must be positive, and bins at least 4")
@@ -184,8 +194,9 @@ def exact_top_k(
     folder, cost = scratch_path(spark, "top-k"), F.size("vector") + bins
     for number, rows in enumerate(in_blocks(distinct, ["vec_id", "vector"], cost, block_size)):
         # No score exceeds the product of the norms. Below 2^53 floating point is exact.
-        reach = (rows["norm"].to_numpy() * top_norm * (1 + 1e-9)).astype(np.int64) + 1
-        dtype = np.float64 if reach.max() < 2**53 else np.int64
+        bounds = rows["norm"].to_numpy() * top_norm * (1 + 1e-9)
+        reach = [min(int(bound) + 1, MAX_SCORE) for bound in bounds]
+        dtype = np.float64 if max(reach) < 2**53 else np.int64
         brackets = np.array([(-top, top, first_id, last_id, k) for top in reach], _BRACKET)
         lists = rows["vector"].combine_chunks()
         matrix = _matrix(lists, lists.value_lengths().to_numpy().max(), dtype)

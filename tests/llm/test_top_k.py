@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from adtally.llm import top_k
-from adtally.llm.top_k import exact_top_k, quantise
+from adtally.llm.top_k import MAX_SCORE, exact_top_k, quantise
 from tests.llm.corpus import frame, with_clashing_columns
 
 
@@ -32,7 +32,7 @@ def test_it_equals_sorting_all_scores(spark):
     rng = random.Random(0)
     rows = [(n, rng.choices(range(-3, 4), k=rng.choice([2, 4, 4]))) for n in range(-50, 250)]
     rows += [(n, [3, 3, 3, 3]) for n in range(300, 450)] + [(500, []), rows[7]]
-    unusable = [(600, None), (601, [1, None]), (None, [9, 9]), (602, [2**40])]
+    unusable = [(600, None), (601, [1, None]), (None, [9, 9])]
     queries = rows[::15]
     found = search(spark, rows + unusable, queries * 2 + unusable, 5, bins=16, block_size=400)
     assert found == brute_force(rows, queries, 5)
@@ -45,6 +45,12 @@ def test_scores_and_ids_at_the_limits_of_a_long(spark):
     assert search(spark, rows, rows[:4], 3, bins=2**16) == brute_force(rows, rows[:4], 3)
 
 
+def test_huge_vectors_take_part_and_their_scores_saturate(spark):
+    rows = [(0, [2**40 + 1]), (1, [2**40]), (2, [-(2**62)]), (3, [2**20 + 1])]
+    scores = [hit[2:] for hit in search(spark, rows, rows[:1], 3, bins=2**16)]
+    assert scores == [(1, MAX_SCORE), (3, (2**40 + 1) * (2**20 + 1)), (2, -MAX_SCORE)]
+
+
 def test_a_mass_of_ties_does_not_reach_the_final_ranking(spark, monkeypatch):
     ranked = top_k._best
     monkeypatch.setattr(top_k, "_best", lambda vectors, queries, _: ranked(vectors, queries, 10**6))
