@@ -5,9 +5,9 @@ run. The ledger fixes a load's range and number of rows before any of it is appl
 was interrupted is repeated with the same rows, and new rows in a finished range are noticed.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -46,10 +46,17 @@ def day_of(version: int) -> int:
     return version // micros(DAY)
 
 
+def _repeats_whole_loads(part: Entry, entries: list[Entry]) -> bool:
+    """Whether some rows of a date end with one of its loads, and add up to loads up to that."""
+    own = [entry for entry in entries if entry.day == part.day and entry.version <= part.version]
+    sizes = accumulate(entry.rows for entry in reversed(own))
+    return part.rows in sizes and own[-1].version == part.version
+
+
 def pending_loads(history: DataFrame, path: str, is_done: Callable[[int], bool]) -> Iterator[Load]:
     """The loads in ``history`` that the table at ``path`` doesn't have yet, oldest first.
 
-    Raises ``ValueError`` if ``history`` has rows that belong into a load but weren't in it.
+    Raises ``ValueError`` if ``history`` has rows from the range of a load that aren't that load's.
     """
     spark, folder = history.sparkSession, f"{path}/_ledger"
     storage = Storage(spark, folder)
@@ -64,10 +71,9 @@ def pending_loads(history: DataFrame, path: str, is_done: Callable[[int], bool])
         F.max(arrival), F.count("*"), F.collect_set(utc_date("ts"))
     )
     found = {Entry(*row[3:5]): row[5] for row in parts.collect()}
-    taken = sum((Counter({entry.day: entry.rows}) for entry in entries), Counter())
     for part in found:
-        if part.version <= done_until and part.rows > taken[part.day]:
-            raise ValueError(f"{path} has loads later than new rows of epoch day {part.day}")
+        if part.version <= done_until and not _repeats_whole_loads(part, entries):
+            raise ValueError(f"{path} has loads later than unknown rows of epoch day {part.day}")
     pending = sorted(part for part in found if part.version > done_until)
     if interrupted and pending[:1] != [interrupted]:
         raise ValueError(f"{path} first needs the same rows of epoch day {interrupted.day} again")

@@ -91,6 +91,12 @@ def _finish_batch(query: StreamingQuery) -> None:
             return
 
 
+def _report_dropped_rows(query: StreamingQuery, output: str) -> None:
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        _log.warning("%s: %d rows of the last batches were too late and dropped", output, dropped)
+
+
 def run_queries(spark: SparkSession, output: str, run: Run, **writers: DataStreamWriter) -> None:
     """Run named queries side by side, each with a checkpoint under ``output``."""
     defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Storage(spark, output).is_local else {})
@@ -111,6 +117,7 @@ def run_queries(spark: SparkSession, output: str, run: Run, **writers: DataStrea
         _wait_for_end(queries, run)
         for query in queries:
             _finish_batch(query)
+            _report_dropped_rows(query, output)
     finally:
         for query in queries:
             query.stop()

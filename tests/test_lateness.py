@@ -18,6 +18,7 @@ from adtally.streaming.holdback import Clock, Intake
 from adtally.streaming.matching import run_expiring_match
 from adtally.streaming.outcomes import run_impression_outcomes
 from adtally.streaming.replay import END_OF_TIME_MICROS, Replay
+from adtally.streaming.smoothed import run_smoothed_ctr_with_bloom
 from adtally.streaming.windowed import run_windowed_ctr, windowed_ctr_job
 from tests import traffic
 from tests.results import assert_same_rows, expected, rows_of
@@ -79,6 +80,18 @@ def test_a_backlog_with_clicks_a_minute_behind_gives_the_batch_result(
     assert not Path(topics.output, "late").exists()
 
 
+def test_a_backlog_in_bounded_batches_gives_the_same_rates(spark, topics, tmp_path):
+    tables = traffic.awkward_tables()
+    for is_second in (False, True):
+        for topic, log in (("impressions", "impression_log"), ("clicks", "click_log")):
+            topics.send_file(topic, [row for row in tables[log] if (row[1] > START) == is_second])
+        time.sleep(0.02)
+    at_once = run_smoothed_ctr_with_bloom(topics.stream(), str(tmp_path / "at-once"), ONCE)
+    bounded = run_smoothed_ctr_with_bloom(topics.stream(max_bytes=1), topics.output, ONCE)
+    assert_same_rows(bounded, at_once)
+    assert len(list(Path(topics.output, "matches").iterdir())) == 2
+
+
 def test_a_straggler_counts_in_its_open_windows_and_is_set_aside(spark, topics):
     topics.send("impressions", 12, "u,A")
     for topic in ("impressions", "clicks"):
