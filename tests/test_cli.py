@@ -26,7 +26,8 @@ def inputs(spark, tmp_path_factory):
     """The value of each path option. The topic folders are made by the command that publishes."""
     root = tmp_path_factory.mktemp("commands")
     history, signals = traffic.history(EVENTS), [(0, "A", False, START)]
-    data = traffic.write_tables(root / "data", ad_events=history, ad_signals=signals)
+    tables = {"ad_events": history, "ad_signals": signals, "ad_catalog": [("A", 1), ("B", 1)]}
+    data = traffic.write_tables(root / "data", **tables)
     main(["publish", f"--history={data}/ad_events.parquet", f"--output={root}", "--drain"])
     return {
         "impressions": f"{root}/topics/topic=impressions",

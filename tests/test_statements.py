@@ -10,7 +10,8 @@ from tests.results import assert_same_rows, expected
 QUERIES = all_queries()
 STATEMENTS = {
     path.stem: f"{path.parent.name}/{path.stem}"
-    for path in sorted(files("adtally").glob("*/*.sql"))
+    for package in ("maintenance", "plans", "streaming")
+    for path in sorted(files("adtally").glob(f"{package}/*.sql"))
 }
 MAIN_JOBS = [
     "windowed_ctr_job",
