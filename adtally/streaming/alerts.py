@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import MINUTE, period_number, seconds_between
@@ -106,14 +106,17 @@ def _silence_tables(spark: SparkSession, output: str) -> tuple[VersionedTable, V
 
 
 def read_silences(
-    spark: SparkSession, output: str, longer_than: int = SILENCE_SECONDS
+    spark: SparkSession, output: str, longer_than: int = SILENCE_SECONDS, now: Column | None = None
 ) -> DataFrame:
-    """A job's silences. One that still lasts has no ``resumed_at``, and its length so far."""
+    """A job's silences. One that still lasts has no ``resumed_at``, and its length up to ``now``.
+
+    That is the newest impression by default. Pass the current time to see a full outage too.
+    """
     ended, last_shown = _silence_tables(spark, output)
     # Both tables are read as of the last batch that got through to the second.
     done = max(last_shown.versions(), default=-1) + 1
     ads = last_shown.read_latest(before=done)
-    length = seconds_between("last", ads.agg(F.max("last")).scalar())
+    length = seconds_between("last", ads.agg(F.max("last")).scalar() if now is None else now)
     pauses = ads.withColumn("silent_seconds", length).withColumnRenamed("last", "silent_from")
     lasting = pauses.where(F.col("silent_seconds") > longer_than)
     return ended.read_all(before=done).unionByName(lasting, allowMissingColumns=True)

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally.functions.clock import instant
 from adtally.sources.report import print_report, write_report
 from adtally.sources.tables import AD_EVENTS
 from adtally.sources.topics import load_records
-from adtally.streaming.alerts import run_silence_watch
+from adtally.streaming.alerts import read_silences, run_silence_watch
 from adtally.streaming.cleaning import run_event_time_ctr
 from adtally.streaming.dashboards import run_current_rates
 from adtally.streaming.matching import run_expiring_match
@@ -135,12 +136,14 @@ def test_an_impression_waits_for_its_clicks_and_is_then_released(spark, topics):
     assert rows_of(spark.read.parquet(f"{topics.output}/waiting/v=1").select("seq")) == [(2,)]
 
 
-def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_ad_resumes(topics):
+def test_a_silence_is_reported_while_it_lasts_and_closed_when_the_ad_resumes(spark, topics):
     topics.send("impressions", 0, "u,A")
     topics.send("impressions", 70, "u,B")
     assert rows_of(topics.run(run_silence_watch)) == [("A", START, None, 70.0)]
     topics.send("impressions", 90, "u,A")
     assert rows_of(topics.run(run_silence_watch)) == [("A", START, START + 90 * SECOND, 90.0)]
+    outage = read_silences(spark, topics.output, now=instant(START + 140 * SECOND))
+    assert rows_of(outage.where("resumed_at IS NULL")) == [("B", START + 70 * SECOND, None, 70.0)]
 
 
 def test_a_rate_turns_stale_when_an_empty_window_closes(topics):
