@@ -79,14 +79,17 @@ def _wait_for_end(queries: Sequence[StreamingQuery], run: Run) -> None:
 
 
 def _finish_batch(query: StreamingQuery) -> None:
-    """Let the micro-batch in progress commit, which stopping the query would interrupt."""
+    """Let the micro-batch in progress commit, which stopping the query would interrupt.
+
+    A busy query may still have begun another by then. The next run repeats that one.
+    """
 
     def last_batch() -> int | None:
         progress = query.lastProgress
         return progress and progress["batchId"]
 
     before = last_batch()
-    while not query.awaitTermination(_POLL_SECONDS):
+    while not query.awaitTermination(_POLL_SECONDS / 10):
         if not query.status["isTriggerActive"] or last_batch() != before:
             return
 

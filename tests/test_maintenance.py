@@ -121,8 +121,11 @@ def test_an_interrupted_retention_load_loses_and_repeats_nothing(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedTable, "write", crash_before_folding)
         retained.load(history)
+    altered = history.where("seq % 2 = 0")
     with pytest.raises(ValueError, match="same rows"):
-        retained.load(history.where("seq % 2 = 0"))
+        retained.load(altered.where(F.col("arrived_at") >= instant(START + 3 * DAY)))
+    with pytest.raises(ValueError, match="unknown rows"):
+        retained.load(altered)
     retained.load(history)
     retained.load(history)
 
