@@ -19,7 +19,7 @@ from adtally.operators.events import kind_name
 from adtally.operators.windows import Windows, pane_totals, spread_over_windows
 from adtally.sources.scratch import cached
 from adtally.sources.versioned import VersionedTable
-from adtally.streaming.replay import END_OF_TIME_MICROS, events_and_markers, is_time_marker
+from adtally.streaming.replay import END_OF_TIME_MICROS, events_and_markers
 from adtally.streaming.runner import Run, run_queries
 
 BEGINNING = -END_OF_TIME_MICROS
@@ -38,7 +38,8 @@ class Intake(NamedTuple):
 
     @classmethod
     def of(cls, batch: DataFrame) -> "Intake":
-        ts, is_click, is_marker = F.unix_micros("ts"), F.col("is_click"), is_time_marker()
+        """From a batch of ``events_and_markers``, in which only markers have no ad."""
+        ts, is_click, is_marker = F.unix_micros("ts"), F.col("is_click"), F.isnull("ad_id")
         newest = (F.max(F.when(which, ts)) for which in (~is_click, is_click, is_marker))
         return cls(*batch.agg(F.min(F.when(~is_marker, ts)), *newest).collect()[0])
 
@@ -125,7 +126,7 @@ def run_settled(
         if intake.oldest is None and since == until:
             return
 
-        arrived = batch.where(~is_time_marker())
+        arrived = batch.where("ad_id IS NOT NULL")
         set_aside_late(arrived, intake, since, output, batch_id)
         added = condense(arrived).withColumn("due", F.greatest("ts", instant(since)))
         if since == until:

@@ -14,7 +14,7 @@ from adtally.operators.attribution import clicks_around
 from adtally.sources.scratch import scratch_path
 from adtally.sources.versioned import VersionedTable
 from adtally.streaming.holdback import Clock, Intake, set_aside_late
-from adtally.streaming.replay import events_and_markers, is_time_marker, replay_logs
+from adtally.streaming.replay import events_and_markers, replay_logs
 from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_table
 
 CLICK_REACH = MINUTE
@@ -40,7 +40,7 @@ class OutcomeTracker:
         """Take a batch of events in, and store and return the outcomes that it settles."""
         intake, last_clock = Intake.of(batch), Clock(**self._waiting.latest_note(batch_id) or {})
         clock = last_clock.advanced(intake, self._lateness, self._patience)
-        arrived = batch.where(~is_time_marker())
+        arrived = batch.where("ad_id IS NOT NULL")
         set_aside_late(arrived, intake, last_clock.complete, self._output, batch_id)
         events = arrived.unionByName(self._waiting.read_latest(before=batch_id))
         settled_until = clock.complete - micros(self._after)
