@@ -21,6 +21,11 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a generator's output, which the optimizer can't copy into a later lambda."""
+    return F.explode(F.array(value))
+
+
 def _first_windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """Per document, the numbers of those windows that occur nowhere earlier.
 
@@ -67,9 +72,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     firsts, lines, places, kept = map(F.col, helpers)
     rewritten = (
         attach(docs, _first_windows(docs, window_lines), helpers[0])
-        .withColumn(helpers[1], _lines())
-        .withColumn(helpers[2], _filled_places(lines))
-        .withColumn(helpers[3], _without_covered(lines, places, firsts, window_lines))
+        .withColumn(helpers[1], _once(_lines()))
+        .withColumn(helpers[2], _once(_filled_places(lines)))
+        .withColumn(helpers[3], _once(_without_covered(lines, places, firsts, window_lines)))
     )
     result = F.struct(
         F.when(F.isnotnull("text"), F.array_join(kept, "\n")).alias("text"),

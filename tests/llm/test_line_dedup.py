@@ -48,5 +48,13 @@ def test_it_equals_a_sequential_pass(spark, no_broadcasts, width):
     assert found == brute_force(rows, width)
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark):
+    def splits(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+    rewritten = remove_repeated_lines(spark.range(2).selectExpr("id doc_id", "string(id) text"))
+    assert splits(rewritten.where("n_removed < n_lines")) == splits(rewritten) == 1
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
