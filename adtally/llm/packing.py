@@ -12,6 +12,9 @@ from adtally.llm.tasks import share
 from adtally.llm.tokenizer import Tokenizer, token_count
 from adtally.sources.scratch import materialize
 
+# A single pass over the texts gains little from a larger memo in the tokenizer.
+MEMO_WORDS = 150_000
+
 
 def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     """The rising lengths, at most ``buckets``, to pad to so that the padding is least.
@@ -96,5 +99,6 @@ def bucket_batches(
 
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, **options: int) -> DataFrame:
     """``bucket_batches`` of whole texts, each closed by end-of-text; a null one is that alone."""
-    lengths = docs.select("doc_id", token_count(share(docs.sparkSession, tokenizer)))
+    shared = share(docs.sparkSession, tokenizer.remembering(MEMO_WORDS))
+    lengths = docs.select("doc_id", token_count(shared))
     return bucket_batches(lengths, **options)

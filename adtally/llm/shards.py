@@ -27,7 +27,7 @@ from adtally.llm.documents import attach, doc_key
 from adtally.llm.feistel import permute
 from adtally.llm.ordering import with_running_total
 from adtally.llm.tasks import chunk_bounds, share, whole_text
-from adtally.llm.tokenizer import Tokenizer, token_count
+from adtally.llm.tokenizer import TOKENIZER_CHUNK_BYTES, Tokenizer, token_count
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import materialize
 from adtally.sources.tables import store
@@ -157,7 +157,7 @@ def write_training_shards(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, stop in chunk_bounds(batch["text"]):
+            for first, stop in chunk_bounds(batch["text"], TOKENIZER_CHUNK_BYTES):
                 yield _fragments(batch[first:stop], shared.value, layout)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import offsets_of
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 class _WithCode:
@@ -48,7 +48,10 @@ def map_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         bounds = chunk_bounds(texts, chunk_bytes)
-        return pa.concat_arrays([function(texts[start:stop]) for start, stop in bounds])
+        results = pa.concat_arrays([function(texts[start:stop]) for start, stop in bounds])
+        # The worker outlives the task, and would keep the memory from whatever runs next.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # The mark keeps the optimizer from copying the costly call into the filters that follow.
     return F.arrow_udf(apply, return_type).asNondeterministic()(whole_text())

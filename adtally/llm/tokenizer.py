@@ -3,6 +3,7 @@
 import base64
 import os
 import struct
+from copy import copy
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,9 @@ from adtally.llm.tasks import map_texts
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A worker remembers the tokens of so many short words, which takes about 80 MB.
+# Each distinct word is looked up once per chunk, so chunks are larger than usual.
+TOKENIZER_CHUNK_BYTES = 2 << 20
+# A worker remembers the tokens of so many short words, which takes about 100 MB.
 MEMO_WORDS = 600_000
 MEMO_WORD_BYTES = 14
 
@@ -42,13 +45,13 @@ def _split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class _Memo(dict):
     """The packed tokens of any word. Short words are encoded once, while there is room."""
 
-    def __init__(self, encoding: tiktoken.Encoding, dtype: np.dtype):
-        self.encode, self.code = encoding.encode_ordinary, dtype.char
+    def __init__(self, encoding: tiktoken.Encoding, dtype: np.dtype, room: int):
+        self.encode, self.code, self.room = encoding.encode_ordinary, dtype.char, room
 
     def __missing__(self, word: bytes) -> bytes:
         tokens = self.encode(word.decode())
         packed = struct.pack(f"<{len(tokens)}{self.code}", *tokens)
-        if len(word) <= MEMO_WORD_BYTES and len(self) < MEMO_WORDS:
+        if len(word) <= MEMO_WORD_BYTES and len(self) < self.room:
             self[word] = packed
         return packed
 
@@ -66,11 +69,17 @@ class Tokenizer:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_of_text = max(self.ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
-        self._memo = None
+        self._memo, self._memo_words = None, MEMO_WORDS
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_memo": None}
 
+    def remembering(self, words: int) -> "Tokenizer":
+        """The same tokenizer with a memo of another size, which trades memory for speed."""
+        other = copy(self)
+        other._memo_words = words
+        return other
+
     def encoding(self) -> tiktoken.Encoding:
         """The plain tiktoken form, which can also decode."""
         return tiktoken.Encoding(
@@ -80,7 +89,7 @@ class Tokenizer:
     def _pack(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The packed tokens of each word, and the number of tokens of each text."""
         if self._memo is None:
-            self._memo = _Memo(self.encoding(), self.dtype)
+            self._memo = _Memo(self.encoding(), self.dtype, self._memo_words)
         words, first_words = _split_at_spaces(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         packed = pa.array(list(map(self._memo.__getitem__, distinct)), pa.binary())
@@ -100,4 +109,8 @@ class Tokenizer:
 
 def token_count(tokenizer: Broadcast) -> Column:
     """``n_tokens``: what a shared ``Tokenizer`` counts in ``text``. A null text has one token."""
-    return map_texts(lambda texts: pa.array(tokenizer.value.count(texts)), "LONG").alias("n_tokens")
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(tokenizer.value.count(texts))
+
+    return map_texts(count, "LONG", TOKENIZER_CHUNK_BYTES).alias("n_tokens")
