@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.sources.scratch import broadcast_if_small
+from adtally.sources.scratch import broadcast_if_small, materialize
 
 SEGMENTS = 8
 SEGMENT_BITS = 64 // SEGMENTS
@@ -24,29 +24,31 @@ SEGMENT_BITS = 64 // SEGMENTS
 SAMPLE_STEP = 32
 
 
-def _mask(start: int, steps: Iterable[int]) -> int:
-    ones = (1 << SEGMENT_BITS) - 1
-    return sum(ones << SEGMENT_BITS * ((start + step) % SEGMENTS) for step in steps)
+def _mask(start: int, steps: Iterable[int], step_bits: int = SEGMENT_BITS) -> int:
+    ones = (1 << step_bits) - 1
+    return sum(ones << (SEGMENT_BITS * start + step_bits * step) % 64 for step in steps)
 
 
 def _budget(length: int, max_distance: int) -> int:
     return length * max_distance // SEGMENTS
 
 
-def key_masks(max_distance: int, key_chain: int) -> list[tuple[int, int]]:
+def key_masks(max_distance: int, key_chain: int, parts: int = 1) -> list[tuple[int, int]]:
     """Pairs of a start and the bits that must be equal, for each way to stay within budget.
 
     A chain of ``key_chain`` segments with a budget of b bits leaves all but b segments equal. For
-    3 bits and a chain of 5 that makes 24 masks of 32 bits.
+    3 bits and a chain of 5 that makes 24 masks of 32 bits. The same holds for the ``parts`` of
+    segments: halves of the whole ring make 560 masks of 52 bits.
     """
-    chain = range(key_chain)
+    chain = range(key_chain * parts)
+    budgets = [_budget(step // parts + 1, max_distance) for step in chain]
     allowed = [
         differing
-        for differing in combinations(chain, _budget(key_chain, max_distance))
-        if all(spent < _budget(step + 1, max_distance) for spent, step in enumerate(differing))
+        for differing in combinations(chain, budgets[-1])
+        if all(spent < budgets[step] for spent, step in enumerate(differing))
     ]
     return [
-        (start, _mask(start, set(chain) - set(differing)))
+        (start, _mask(start, set(chain) - set(differing), SEGMENT_BITS // parts))
         for start in range(SEGMENTS)
         for differing in allowed
     ]
@@ -97,41 +99,73 @@ def _links_in_tiles(entries: pa.Table, max_distance: int) -> pa.RecordBatch:
     return pa.record_batch(list(links), names=["a", "b"])
 
 
-def _entries(nodes: DataFrame, max_distance: int, key_chain: int) -> DataFrame:
-    masks = [
+def _entries(nodes: DataFrame, masks: list[tuple[int, int]]) -> DataFrame:
+    structs = [
         f"named_struct('start', {start}, 'mask', {np.uint64(mask).astype(np.int64)}L)"
-        for start, mask in key_masks(max_distance, key_chain)
+        for start, mask in masks
     ]
-    return nodes.selectExpr("bits", f"inline(array({', '.join(masks)}))").selectExpr(
+    return nodes.selectExpr("bits", f"inline(array({', '.join(structs)}))").selectExpr(
         "xxhash64(start, mask, bits & mask) AS bucket", "start", "bits"
     )
 
 
+def _sized_entries(
+    nodes: DataFrame, masks: list[tuple[int, int]], group_size: int
+) -> tuple[DataFrame, int]:
+    """Entries with the number of ``groups`` of their bucket if it is crowded, and the highest."""
+    step = min(SAMPLE_STEP, group_size)
+    sample = nodes.where(F.pmod(F.xxhash64("bits"), F.lit(step)) == 0)
+    crowds = materialize(
+        _entries(sample, masks)
+        .groupBy("bucket")
+        .agg(F.ceil(F.count("*") * step / group_size).alias("groups"))
+        .where("groups > 2"),
+        "crowded-buckets",
+    )
+    entries = _entries(nodes, masks).join(broadcast_if_small(crowds, "crowds"), "bucket", "left")
+    return entries, crowds.agg(F.max("groups")).head()[0] or 1
+
+
+def bucket_entries(
+    nodes: DataFrame, max_distance: int, key_chain: int, group_size: int, max_groups: int
+) -> DataFrame:
+    """Deal the ``bits`` of ``nodes`` to buckets so that each close pair shares one at least.
+
+    The members of a bucket of over ``max_groups`` are dealt again by the keys of half segments.
+    Those leave only four bits open per differing bit, so at 3 bits no such bucket has more than
+    4,096 members, however large the crowd is.
+    """
+    entries, most_groups = _sized_entries(nodes, key_masks(max_distance, key_chain), group_size)
+    if most_groups <= max_groups:
+        return entries
+    overfull = F.coalesce("groups", F.lit(1)) > max_groups
+    members = materialize(entries.where(overfull).select("bits").distinct(), "crowd-members")
+    finer, _ = _sized_entries(members, key_masks(max_distance, SEGMENTS, parts=2), group_size)
+    return entries.where(~overfull).unionByName(finer)
+
+
 def near_links(
-    nodes: DataFrame, max_distance: int = 3, key_chain: int = 5, group_size: int = 256
+    nodes: DataFrame,
+    max_distance: int = 3,
+    key_chain: int = 5,
+    group_size: int = 256,
+    max_groups: int = 24,
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect the close ones among the distinct ``bits`` of ``nodes``.
 
     They have the components of the graph of all pairs within ``max_distance`` bits, but a task
-    returns only a spanning forest of the pairs it finds. ``nodes`` is read twice.
+    returns only a spanning forest of the pairs it finds. ``nodes`` is read up to three times.
 
     A bucket that near copies crowd is dealt into groups of about ``group_size``, and each two
-    groups meet in a tile of their own. Neither that size nor ``key_chain`` changes the result: a
-    chain of 7 has more and longer keys, which suits corpora of many billions of documents.
+    groups meet in a tile of their own. Beyond ``max_groups`` longer keys take over, so the work
+    per fingerprint doesn't grow with its crowd. Neither these two nor ``key_chain`` change the
+    result: a chain of 7 has more and longer keys, which suits corpora of many billions of
+    documents.
     """
     if not (0 <= max_distance < SEGMENTS and 0 < key_chain <= SEGMENTS):
         raise ValueError(f"max_distance must be below {SEGMENTS}, and key_chain at most that")
-    step = min(SAMPLE_STEP, group_size)
-    sample = nodes.where(F.pmod(F.xxhash64("bits"), F.lit(step)) == 0)
-    crowds = (
-        _entries(sample, max_distance, key_chain)
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") * step / group_size).alias("groups"))
-        .where("groups > 2")
-    )
     tiles = (
-        _entries(nodes, max_distance, key_chain)
-        .join(broadcast_if_small(crowds, "crowded-buckets"), "bucket", "left")
+        bucket_entries(nodes, max_distance, key_chain, group_size, max_groups)
         .withColumn("own", F.expr("pmod(hash(bits), nvl(groups, 1))"))
         .withColumn("other", F.expr("explode(sequence(0, nvl(groups, 1) - 1))"))
         .where("groups IS NULL OR own != other")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from adtally.llm.pigeonring import key_masks, near_links, within_budgets
+from adtally.llm.pigeonring import bucket_entries, key_masks, near_links, within_budgets
 from adtally.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from adtally.session import overridden
 from tests.llm import corpus
@@ -30,12 +30,15 @@ def least_reachable(nodes, links):
     return {node: min(members) for node, members in component.items()}
 
 
-@pytest.mark.parametrize("distance, chain", [(3, 2), (3, 5), (3, 7), (2, 5), (1, 8), (0, 5)])
-def test_every_small_difference_has_a_key_and_a_chain(distance, chain):
+@pytest.mark.parametrize("parts", [1, 2])
+@pytest.mark.parametrize(
+    "distance, chain", [(3, 2), (3, 5), (3, 7), (3, 8), (2, 5), (2, 8), (1, 8), (0, 5)]
+)
+def test_every_small_difference_has_a_key_and_a_chain(distance, chain, parts):
     flips = [bits for count in range(distance + 1) for bits in combinations(range(64), count)]
     differences = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
     found = np.zeros(len(differences), bool)
-    for start, mask in key_masks(distance, chain):
+    for start, mask in key_masks(distance, chain, parts):
         chained = within_budgets(differences, np.full(len(differences), start), distance)
         found[chained[differences[chained] & np.uint64(mask) == 0]] = True
     assert found.all()
@@ -47,17 +50,27 @@ def test_the_chain_prunes_pairs_that_only_share_a_key():
     assert len(within_budgets(differences & ~np.uint64(mask), np.full(100_000, start), 3)) < 10
 
 
-def test_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("max_groups", [1_000, 4])
+def test_crowded_buckets_lose_no_link(spark, max_groups):
     rng = random.Random(0)
     crowd = {sum(1 << bit for bit in rng.sample(range(40), rng.randint(3, 5))) for _ in range(400)}
     nodes = corpus.frame(spark, [(~bits,) for bits in crowd], bits=pa.int64())
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
-        links = [(~a, ~b) for a, b in near_links(nodes, group_size=8).collect()]
+        found = near_links(nodes, group_size=8, max_groups=max_groups).collect()
+    links = [(~a, ~b) for a, b in found]
     close = [(a, b) for a, b in combinations(crowd, 2) if (a ^ b).bit_count() <= 3]
     wanted = least_reachable(crowd, close)
     assert least_reachable(crowd, links) == wanted and 20 < len(set(wanted.values())) < 300
 
 
+def test_a_crowd_that_shares_a_key_is_not_compared_pair_by_pair(spark):
+    size = 2_000
+    nodes = spark.range(size).selectExpr(f"xxhash64(id) & {2**32 - 1} AS bits")
+    entries = bucket_entries(nodes, max_distance=3, key_chain=5, group_size=8, max_groups=4)
+    pairs = entries.groupBy("bucket").count().selectExpr("sum(count * (count - 1) / 2)")
+    assert pairs.head()[0] < 50 * size
+
+
 def test_classes_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(0)
     rows = [row for row in corpus.odd_rows(1_000) if row[0] is not None]
