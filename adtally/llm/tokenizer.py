@@ -2,8 +2,8 @@
 
 import base64
 import os
-import struct
-from copy import copy
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,18 @@ from adtally.llm.tasks import map_texts
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Each distinct word is looked up once per chunk, so chunks are larger than usual.
-TOKENIZER_CHUNK_BYTES = 2 << 20
-# A worker remembers the tokens of so many short words, which takes about 100 MB.
-MEMO_WORDS = 600_000
-MEMO_WORD_BYTES = 14
+# A plain word is a space and printing characters, with at most single line breaks among them.
+PLAIN_WORD = r"^ [^\pZ\pC]+(\n[^\pZ\pC]+)*$"
+# Plain words in a row have no run of white space, so they split alike without the slow lookahead.
+PLAIN_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
+# Each distinct word is encoded once per chunk, so chunks are larger than usual.
+TOKENIZER_CHUNK_BYTES = 4 << 20
+
+
+def _joined(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the bounds between them."""
+    bounds = offsets_of(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(pa.concat_arrays([strings]).buffers()[2], np.uint8, bounds[-1]), bounds
 
 
 def _split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -32,8 +39,7 @@ def _split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     No token reaches across the front of a space that has a printing character on either side, so
     the words can be encoded on their own.
     """
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    data = np.frombuffer(pa.concat_arrays([texts]).buffers()[2], np.uint8, bounds[-1])
+    data, bounds = _joined(texts)
     printing = (data > 0x20) & (data < 0x7F)
     starts_word = np.zeros(len(data) + 1, bool)
     starts_word[1:-2] = (data[1:-1] == 0x20) & (printing[:-2] | printing[2:])
@@ -42,20 +48,6 @@ def _split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return as_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-class _Memo(dict):
-    """The packed tokens of any word. Short words are encoded once, while there is room."""
-
-    def __init__(self, encoding: tiktoken.Encoding, dtype: np.dtype, room: int):
-        self.encode, self.code, self.room = encoding.encode_ordinary, dtype.char, room
-
-    def __missing__(self, word: bytes) -> bytes:
-        tokens = self.encode(word.decode())
-        packed = struct.pack(f"<{len(tokens)}{self.code}", *tokens)
-        if len(word) <= MEMO_WORD_BYTES and len(self) < self.room:
-            self[word] = packed
-        return packed
-
-
 class Tokenizer:
     """A tiktoken rank file, by default one in the folder ``TOKENIZER_DIR``.
 
@@ -69,32 +61,45 @@ class Tokenizer:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_of_text = max(self.ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
-        self._memo, self._memo_words = None, MEMO_WORDS
+        self._token_bytes = np.zeros(self.end_of_text, np.int32)
+        self._token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_memo": None}
-
-    def remembering(self, words: int) -> "Tokenizer":
-        """The same tokenizer with a memo of another size, which trades memory for speed."""
-        other = copy(self)
-        other._memo_words = words
-        return other
+        return {name: value for name, value in vars(self).items() if name != "_encodings"}
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         """The plain tiktoken form, which can also decode."""
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
+    @cached_property
+    def _encodings(self) -> dict[str, tiktoken.Encoding]:
+        return {pattern: self.encoding(pattern) for pattern in (SPLIT_PATTERN, PLAIN_SPLIT_PATTERN)}
+
+    def _pack_together(self, plain_words: pa.Array) -> pa.BinaryArray:
+        """Encode the words as one text, and cut its tokens apart by the bytes that they cover."""
+        data, bounds = _joined(plain_words)
+        tokens = self._encodings[PLAIN_SPLIT_PATTERN].encode_to_numpy(str(data, "utf-8"))
+        cuts = np.searchsorted(offsets_of(self._token_bytes[tokens]), bounds)
+        return as_binary(tokens.astype(self.dtype), cuts)
+
+    def _pack_singly(self, words: pa.Array) -> pa.BinaryArray:
+        encoded = list(map(self._encodings[SPLIT_PATTERN].encode_ordinary, words.to_pylist()))
+        tokens = np.fromiter(chain.from_iterable(encoded), self.dtype)
+        return as_binary(tokens, offsets_of(list(map(len, encoded))))
+
     def _pack(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The packed tokens of each word, and the number of tokens of each text."""
-        if self._memo is None:
-            self._memo = _Memo(self.encoding(), self.dtype, self._memo_words)
         words, first_words = _split_at_spaces(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self._memo.__getitem__, distinct)), pa.binary())
-        sizes = pc.binary_length(packed).take(words.indices).to_numpy() // self.dtype.itemsize
-        return pa.DictionaryArray.from_arrays(words.indices, packed), run_sums(sizes, first_words)
+        distinct = words.dictionary.view(pa.string())
+        is_plain = pc.match_substring_regex(distinct, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = distinct.filter(is_plain), distinct.filter(~is_plain)
+        packed = pa.concat_arrays([self._pack_together(plain), self._pack_singly(others)])
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        entries = places[words.indices.to_numpy()]
+        sizes = pc.binary_length(packed).to_numpy()[entries] // self.dtype.itemsize
+        return pa.DictionaryArray.from_arrays(entries, packed), run_sums(sizes, first_words)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text, with the end-of-text token that closes it."""

@@ -25,6 +25,15 @@ def test_words_encode_as_the_whole_text_does(tokenizer, encoding, texts):
     assert counts.tolist() == tokenizer.count(chunk).tolist() == list(map(len, whole))
 
 
+def test_no_kind_of_white_space_joins_or_splits_words(tokenizer, encoding):
+    blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u200b", "\ufeff"]
+    shapes = ("a b{0}c d", "a b{0}{0}c d", "a b{0} c", "a {0}b c", "a b\n{0}c d", "a b\n c{0}")
+    texts = [shape.format(blank) for blank in blanks for shape in shapes]
+    texts += ["it 's 字字 a 😀 <|endoftext|> x'll 12.\nNext é", " " + "long" * 5_000]
+    whole = [[*encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
+    assert tokenizer.encode(pa.array(texts))[0].tolist() == sum(whole, [])
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1_000, 4_097])
 def test_every_number_gets_a_slot_of_its_own(size):
     assert sorted(permute(np.arange(size), size, key=-7)) == list(range(size))
