@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column
@@ -19,10 +20,12 @@ from adtally.llm.tasks import map_texts
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A plain word is a space and printing characters, with at most single line breaks among them.
-PLAIN_WORD = r"^ [^\pZ\pC]+(\n[^\pZ\pC]+)*$"
-# Plain words in a row have no run of white space, so they split alike without the slow lookahead.
+# Its lookahead is slow, and overflows the stack on a million blanks. All it does is to cut a run of
+# white space before its last character, so that cut is made beforehand instead.
 PLAIN_SPLIT_PATTERN = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
+BEFORE_LAST_BLANK = regex.compile(r"(?<=\p{White_Space})(?=\p{White_Space}\P{White_Space})")
+# A space and printing characters, with at most single line breaks among them, need no such cut.
+PLAIN_WORD = r"^ [^\pZ\pC]+(\n[^\pZ\pC]+)*$"
 # Each distinct word is encoded once per chunk, so chunks are larger than usual.
 TOKENIZER_CHUNK_BYTES = 4 << 20
 
@@ -65,27 +68,30 @@ class Tokenizer:
         self._token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encodings"}
+        return {name: value for name, value in vars(self).items() if name != "_plain"}
 
     def encoding(self, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-        """The plain tiktoken form, which can also decode."""
+        """The tiktoken form, which can also decode."""
         return tiktoken.Encoding(
             "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
     @cached_property
-    def _encodings(self) -> dict[str, tiktoken.Encoding]:
-        return {pattern: self.encoding(pattern) for pattern in (SPLIT_PATTERN, PLAIN_SPLIT_PATTERN)}
+    def _plain(self) -> tiktoken.Encoding:
+        return self.encoding(PLAIN_SPLIT_PATTERN)
 
     def _pack_together(self, plain_words: pa.Array) -> pa.BinaryArray:
         """Encode the words as one text, and cut its tokens apart by the bytes that they cover."""
         data, bounds = _joined(plain_words)
-        tokens = self._encodings[PLAIN_SPLIT_PATTERN].encode_to_numpy(str(data, "utf-8"))
+        tokens = self._plain.encode_to_numpy(str(data, "utf-8"))
         cuts = np.searchsorted(offsets_of(self._token_bytes[tokens]), bounds)
         return as_binary(tokens.astype(self.dtype), cuts)
 
     def _pack_singly(self, words: pa.Array) -> pa.BinaryArray:
-        encoded = list(map(self._encodings[SPLIT_PATTERN].encode_ordinary, words.to_pylist()))
+        encoded = [
+            [token for part in parts for token in self._plain.encode_ordinary(part)]
+            for parts in map(BEFORE_LAST_BLANK.split, words.to_pylist())
+        ]
         tokens = np.fromiter(chain.from_iterable(encoded), self.dtype)
         return as_binary(tokens, offsets_of(list(map(len, encoded))))
 

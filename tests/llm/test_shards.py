@@ -34,6 +34,12 @@ def test_no_kind_of_white_space_joins_or_splits_words(tokenizer, encoding):
     assert tokenizer.encode(pa.array(texts))[0].tolist() == sum(whole, [])
 
 
+def test_over_a_million_blanks_in_a_row_survive_the_round_trip(tokenizer, encoding):
+    text = "a" + " \n" * 600_000 + "b"
+    tokens, _ = tokenizer.encode(pa.array([text]))
+    assert encoding.decode(tokens[:-1].tolist()) == text
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1_000, 4_097])
 def test_every_number_gets_a_slot_of_its_own(size):
     assert sorted(permute(np.arange(size), size, key=-7)) == list(range(size))
