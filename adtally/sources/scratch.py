@@ -86,6 +86,11 @@ def _scanned_bytes(rows: DataFrame) -> float:
     return int(str(plan.stats().sizeInBytes())) if is_stored else math.inf
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only select from stored data, so that reading them again costs little."""
+    return _scanned_bytes(rows) < math.inf
+
+
 def materialize_measured(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
     """``materialize``, and tell from the stored table whether it may be broadcast.
 
