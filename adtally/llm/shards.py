@@ -7,24 +7,24 @@ through, and resumes from nothing but a slot number.
 """
 
 import json
-import os
-import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.addresses import addressed, file_by_block, with_filed
 from adtally.llm.arrays import as_binary, offsets_of, owners, ranges
-from adtally.llm.documents import attach, doc_key
+from adtally.llm.documents import doc_key
 from adtally.llm.feistel import permute
+from adtally.llm.folders import locate, published
 from adtally.llm.ordering import with_running_total
 from adtally.llm.tasks import chunk_bounds, share, whole_text
 from adtally.llm.tokenizer import TOKENIZER_CHUNK_BYTES, Tokenizer, token_count
@@ -73,21 +73,6 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    uri = folder.replace("s3a://", "s3://", 1) if ":" in folder else os.path.abspath(folder)
-    return FileSystem.from_uri(uri)
-
-
-@contextmanager
-def _published(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only once it is whole. A retried task writes the same bytes."""
-    files, root = _locate(folder)
-    draft = f"{root}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        yield file
-    files.move(draft, f"{root}/{name}")
-
-
 def _fragments(docs: pa.RecordBatch, tokenizer: Tokenizer, layout: Layout) -> pa.RecordBatch:
     """Cut documents, given their ``start`` in the stream, at the borders of sequences."""
     tokens, counts = tokenizer.encode(docs["text"])
@@ -110,9 +95,9 @@ def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[di
     """Write one shard from its fragments in order, and return its rows of the index."""
     filler = np.full(layout.sequence_length, layout.end_of_text, layout.dtype)
     index = []
-    with _published(folder, _shard_name(shard)) as file:
+    with published(folder, _shard_name(shard)) as file:
         for slot, group in groupby(fragments, itemgetter("slot")):
-            parts = list({part["start"]: part for part in group}.values())
+            parts = list(group)
             content = b"".join(part["tokens"] for part in parts)
             n_tokens = len(content) // filler.itemsize
             sequence = content + filler[n_tokens:].tobytes()
@@ -123,6 +108,23 @@ def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[di
     return index
 
 
+def _place_documents(texts: DataFrame, tokenizer: Broadcast, folder: str) -> int:
+    """File each document's ``start`` in the stream under its address. Return the stream's length.
+
+    Of repeated rows only the first gets a start, so the others are never cut or shuffled.
+    """
+    counts = (
+        texts.select(doc_key(), token_count(tokenizer), "block", "row")
+        .groupBy("key", "n_tokens")
+        .agg(F.min(F.struct("block", "row")).alias("address"))
+    )
+    starts, total = with_running_total(
+        materialize(counts, "token-counts"), ["key"], F.col("n_tokens"), "start"
+    )
+    file_by_block(starts.select("key.doc_id", "start", "n_tokens", "address.*"), folder)
+    return total
+
+
 def write_training_shards(
     docs: DataFrame,
     folder: str,
@@ -133,9 +135,12 @@ def write_training_shards(
 ) -> DataFrame:
     """Write shards, an index and a manifest to a new ``folder`` that all executors can reach.
 
-    Returns the index, with a row of ``INDEX_COLUMNS`` per sequence. The files depend only on the
-    documents and the arguments, not on partitioning or retries. Texts are tokenised twice, once to
-    count and once to write, because that is cheaper than storing the tokens in between.
+    Returns the index, with a row of ``INDEX_COLUMNS`` per sequence. The table ``documents`` beside
+    it gives each ``doc_id`` its ``start`` in the stream and its ``n_tokens``. The shards depend
+    only on the documents and the arguments, not on partitioning or retries.
+
+    Texts are tokenised twice, once to count and once to write, and only their tokens are shuffled.
+    Documents that don't come straight from Parquet files are stored first.
 
     A null or empty text is one end-of-text token, and a long one spans many sequences. The last
     sequence is filled up with end-of-text. Null ids come first, and repeated rows are written
@@ -143,20 +148,20 @@ def write_training_shards(
     """
     if sequence_length < 1 or sequences_per_shard < 1:
         raise ValueError("sequence_length and sequences_per_shard must be positive")
-    files, root = _locate(folder)
+    files, root = locate(folder)
     if files.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
 
     shared = share(docs.sparkSession, tokenizer)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = materialize(texts.select(doc_key(), token_count(shared)).distinct(), "token-counts")
-    starts, total = with_running_total(counts, ["key"], F.col("n_tokens"), "start")
+    texts = addressed(docs.select(F.col("doc_id").cast("long"), "text"))
+    places = f"{folder}/documents"
+    total = _place_documents(texts, shared, places)
     layout = Layout(
         total, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_of_text, key
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in with_filed(batches, places, "start"):
             for first, stop in chunk_bounds(batch["text"], TOKENIZER_CHUNK_BYTES):
                 yield _fragments(batch[first:stop], shared.value, layout)
 
@@ -170,23 +175,23 @@ def write_training_shards(
     tasks = max(min(layout.n_shards, shuffle_partitions(docs.sparkSession)), 1)
     task = F.expr(f"int((slot DIV {sequences_per_shard}) * {tasks} DIV {max(layout.n_shards, 1)})")
     written = (
-        attach(texts, starts.select("key", "start"), "start")
-        .select("doc_id", "start", whole_text().alias("text"))
+        texts.withColumn("text", whole_text())
         .mapInArrow(cut, "slot LONG, start LONG, doc_id LONG, tokens BINARY")
         .repartitionById(tasks, task)
         .sortWithinPartitions("slot", "start")
         .mapInArrow(write, ", ".join(f"{name} LONG" for name in INDEX_COLUMNS))
     )
-    files.create_dir(root)
     index = store(written, f"{folder}/index")
-    with _published(folder, MANIFEST) as file:
+    if (index.agg(F.sum("n_tokens")).head()[0] or 0) != total:
+        raise RuntimeError("the documents changed between counting and writing their tokens")
+    with published(folder, MANIFEST) as file:
         file.write(json.dumps(asdict(layout), indent=2).encode())
     return index
 
 
 def read_layout(folder: str) -> Layout:
     """The manifest of a finished folder of shards."""
-    files, root = _locate(folder)
+    files, root = locate(folder)
     with files.open_input_stream(f"{root}/{MANIFEST}") as file:
         return Layout(**json.loads(file.read()))
 
@@ -194,7 +199,7 @@ def read_layout(folder: str) -> Layout:
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``first_slot`` on, which takes one seek."""
     layout = read_layout(folder)
-    files, root = _locate(folder)
+    files, root = locate(folder)
     first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
     for shard in range(first_shard, layout.n_shards):
         with files.open_input_file(f"{root}/{_shard_name(shard)}") as file:

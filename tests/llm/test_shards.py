@@ -3,12 +3,15 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adtally.llm import addresses
 from adtally.llm.feistel import permute
 from adtally.llm.shards import read_layout, read_sequences, write_training_shards
+from adtally.session import overridden
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 
@@ -83,6 +86,36 @@ def test_the_shards_decode_to_the_corpus(spark, tokenizer, encoding, tmp_path, n
         write_training_shards(docs, str(folder), tokenizer)
 
 
+def test_stored_documents_are_cut_where_they_lie(spark, tokenizer, encoding, tmp_path, monkeypatch):
+    rng = random.Random(1)
+    rows = [(n, prose(rng, rng.randrange(40))) for n in rng.sample(range(150), 150)]
+    source, folder = tmp_path / "source", str(tmp_path / "shards")
+    source.mkdir()
+    # The last file holds nothing but copies of one row, so most of its blocks get no start.
+    for number, part in enumerate([rows[:100], rows[100:], [max(rows)] * 100]):
+        table = pa.table(list(zip(*part)), names=["doc_id", "text"])
+        pq.write_table(table, source / f"{number}.parquet", row_group_size=20)
+    monkeypatch.setattr(addresses, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(addresses, "materialize", lambda *_: pytest.fail("the texts were copied"))
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
+        docs = spark.read.parquet(str(source)).where("doc_id >= 10")
+        index = write_training_shards(docs, folder, tokenizer, 64, 50).orderBy("sequence_id")
+
+    sequences = list(read_sequences(folder))
+    stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in index.collect()])
+    places = spark.read.parquet(f"{folder}/documents").orderBy("start").collect()
+    found = [(p.doc_id, encoding.decode(stream[p.start :][: p.n_tokens - 1])) for p in places]
+    assert found == sorted(rows)[10:]
+    assert sum(place.n_tokens for place in places) == len(stream)
+
+
+def test_documents_of_other_formats_get_addresses_too(spark, tmp_path):
+    (tmp_path / "docs.json").write_text('{"doc_id": 1, "text": "Bake."}\n' * 3)
+    rows = addresses.addressed(spark.read.json(str(tmp_path / "docs.json"))).collect()
+    assert len({(row.block, row.row) for row in rows}) == 3
+
+
 def test_no_documents(spark, tokenizer, tmp_path):
     folder = str(tmp_path / "shards")
     assert write_training_shards(documents(spark, []), folder, tokenizer).collect() == []
