@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import offsets_of
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithCode:
@@ -30,6 +32,16 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand Python ``BATCH_BYTES`` at a time, unless the session has its own limit.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over, outside the heap
+    and in the worker. The setting stays, because it is read only when a query runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as empty and U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
@@ -53,5 +65,6 @@ def map_texts(
         pa.default_memory_pool().release_unused()
         return results
 
+    limit_batch_bytes(SparkSession.active())
     # The mark keeps the optimizer from copying the costly call into the filters that follow.
     return F.arrow_udf(apply, return_type).asNondeterministic()(whole_text())
