@@ -97,7 +97,8 @@ def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[di
     index = []
     with published(folder, _shard_name(shard)) as file:
         for slot, group in groupby(fragments, itemgetter("slot")):
-            parts = list(group)
+            # A file that is listed twice in the input sends its fragments twice.
+            parts = list({part["start"]: part for part in group}.values())
             content = b"".join(part["tokens"] for part in parts)
             n_tokens = len(content) // filler.itemsize
             sequence = content + filler[n_tokens:].tobytes()

@@ -94,12 +94,14 @@ def test_stored_documents_are_cut_where_they_lie(spark, tokenizer, encoding, tmp
     # The last file holds nothing but copies of one row, so most of its blocks get no start.
     for number, part in enumerate([rows[:100], rows[100:], [max(rows)] * 100]):
         table = pa.table(list(zip(*part)), names=["doc_id", "text"])
+        for clashing in ("_metadata", "block", "row"):
+            table = table.append_column(clashing, table["text"])
         pq.write_table(table, source / f"{number}.parquet", row_group_size=20)
     monkeypatch.setattr(addresses, "BLOCK_ROWS", 32)
     monkeypatch.setattr(addresses, "materialize", lambda *_: pytest.fail("the texts were copied"))
 
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5_000}):
-        docs = spark.read.parquet(str(source)).where("doc_id >= 10")
+        docs = spark.read.parquet(str(source), str(source / "1.parquet")).where("doc_id >= 10")
         index = write_training_shards(docs, folder, tokenizer, 64, 50).orderBy("sequence_id")
 
     sequences = list(read_sequences(folder))
