@@ -26,7 +26,8 @@ STEM_LENGTHS = (5, 3)
 GENERALISED, REMOVED = "generalised", "removed"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "context": pa.list_(pa.string())}))
+_STRINGS = pa.list_(pa.string())
+_MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "context": _STRINGS}))
 
 
 def _free_words(text: str, spans: list[Span]) -> list[tuple[int, int]]:
@@ -39,22 +40,34 @@ def _free_words(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     return [(start, end) for start, end in words if before[start] == before[end]]
 
 
-def _mentions(docs: DataFrame, context_words: int) -> DataFrame:
-    """Each identifier's document ``key``, ``entity``, and the words around it as ``context``."""
+def _identified(docs: DataFrame, context_words: int) -> DataFrame:
+    """Per row with an identifier: its ``key``, one of the ``mentions`` per entity, and its words.
+
+    Words that stand only inside identifiers are ``enclosed``, and all others are ``free``.
+    """
 
     def find(texts: pa.Array) -> pa.Array:
-        mentions = [[] for _ in range(len(texts))]
+        found = [None] * len(texts)
         for row, spans in find_identifiers(texts).items():
             text = texts[row].as_py()
             words = _free_words(text, spans)
+            mentions = {}
             for span in spans:
                 place = bisect_left(words, (span.start, span.end))
                 near = words[max(place - context_words, 0) : place + context_words]
-                mentions[row].append((entity_of(text, span), [text[slice(*word)] for word in near]))
-        return pa.array(mentions, _MENTIONS)
-
-    found = map_texts(find, "ARRAY<STRUCT<entity: STRING, context: ARRAY<STRING>>>")
-    return docs.select(doc_key(), found.alias("found")).select("key", F.inline("found"))
+                mentions.setdefault(entity_of(text, span), []).extend(text[a:b] for a, b in near)
+            free = {text[start:end] for start, end in words}
+            found[row] = list(mentions.items()), sorted(set(regex.findall(TERM, text)) - free)
+        return pa.array(found, pa.struct({"mentions": _MENTIONS, "enclosed": _STRINGS}))
+
+    mentions = "ARRAY<STRUCT<entity: STRING, context: ARRAY<STRING>>>"
+    found = map_texts(find, f"mentions {mentions}, enclosed ARRAY<STRING>")
+    free = F.array_except(_written_words(), "found.enclosed")
+    return (
+        docs.select("doc_id", "text", found.alias("found"))
+        .where("found IS NOT NULL")
+        .select(doc_key(), "found.*", free.alias("free"))
+    )
 
 
 def _written_words() -> Column:
@@ -85,33 +98,70 @@ def _document_counts(docs: DataFrame, forms: DataFrame) -> DataFrame:
     return occurrences.groupBy("form").agg(F.count("*").alias("form_docs"))
 
 
+def _forms(identified: DataFrame) -> DataFrame:
+    """Each ``form`` of each row, with the row's ``key`` and whether the form ``is_free`` there."""
+
+    def marked(forms: Column, is_free: bool) -> Column:
+        mark = F.lit(is_free).alias("is_free")
+        return F.transform(forms, lambda form: F.struct(form.alias("form"), mark))
+
+    free = F.col("free")
+    enclosed = F.array_except(_with_stems(F.col("enclosed")), free)
+    return identified.withColumn("free", _with_stems(free)).select(
+        "key", F.inline(F.concat(marked(free, True), marked(enclosed, False)))
+    )
+
+
+def _disclosure(together: Column, total: int) -> Column:
+    information = F.log(total / F.col("entity_docs"))
+    return F.try_divide(information + F.log(together / F.col("form_docs")), information)
+
+
 def revealing_terms(
     docs: DataFrame, max_disclosure: float = 0.95, context_words: int = 10, min_contexts: int = 2
 ) -> DataFrame:
     """Each ``term`` whose ``disclosure`` of some entity is too high, with its ``stem_length``.
 
-    A term occurs *with* an entity if it is within ``context_words`` of it. It has to do so in
-    ``min_contexts`` different surroundings, so that one passage and its copies prove nothing.
+    A term occurs *with* an entity if one document has both, however far apart. The documents in
+    which it does so outside an identifier have to show the entity in ``min_contexts`` different
+    surroundings of ``context_words`` a side, so that one passage and its copies prove nothing.
     ``stem_length`` is that of the longest generalisation that is safe for all entities, or 0.
     """
-    mentions = materialize(_mentions(docs, context_words), "mentions")
-    pairs = materialize(
-        mentions.withColumn("form", F.explode(_with_stems(F.col("context"))))
-        .select("entity", "form", "key", F.xxhash64("context").alias("context"))
-        .groupBy("entity", "form")
-        .agg(F.expr("count(DISTINCT key) AS together"), F.expr("count(DISTINCT context) AS seen"))
-        .where(F.col("seen") >= min_contexts),
-        "co-occurrences",
+    total = docs.count()
+    identified = materialize(_identified(docs, context_words), "identified")
+    mentions = (
+        identified.select("key", F.inline("mentions"))
+        .groupBy("key", "entity", F.xxhash64("context").alias("context"))
+        .agg(F.count("*").alias("copies"))
     )
-    entities = mentions.groupBy("entity").agg(F.expr("count(DISTINCT key) AS entity_docs"))
-    form_counts = _document_counts(docs, pairs.select("form").distinct())
-    counted = lookup(lookup(pairs, entities, ["entity"]), form_counts, ["form"])
-
-    information = F.log(docs.count() / F.col("entity_docs"))
-    revealed = information + F.log(F.col("together") / F.col("form_docs"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), F.expr("count(DISTINCT context) AS seen"))
+        .where((F.col("seen") >= min_contexts) & (F.col("entity_docs") < total))
+        .drop("seen")
+    )
+    mentions = materialize(lookup(mentions, entities, ["entity"], "inner"), "mentions")
+    commonest = materialize(
+        mentions.groupBy("key").agg(F.max("entity_docs").alias("entity_docs")), "commonest-entities"
+    )
+    forms = _forms(lookup(identified, commonest.select("key"), ["key"], "inner"))
+    form_counts = _document_counts(docs, forms.select("form").distinct())
+
+    # A pair shares at most all documents of its rarer side. The disclosure that would give never
+    # falls as the entity gets commoner, so a form that can't reveal a document's commonest entity
+    # reveals none of them, and goes before any pairs are made.
+    may_reveal = _disclosure(F.least("entity_docs", "form_docs"), total) > max_disclosure
+    counted = lookup(lookup(forms, form_counts, ["form"], "inner"), commonest, ["key"], "inner")
+    suspects = counted.where(may_reveal).drop("entity_docs").distinct()
+    seen = F.expr("count(DISTINCT IF(is_free, context, NULL)) AS seen")
     unsafe = materialize(
-        counted.groupBy("form")
-        .agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
+        suspects.join(mentions, "key")
+        .where(may_reveal)
+        .groupBy("entity", "entity_docs", "form", "form_docs")
+        .agg(F.sum("copies").alias("together"), seen)
+        .where(F.col("seen") >= min_contexts)
+        .groupBy("form")
+        .agg(F.max(_disclosure(F.col("together"), total)).alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure),
         "unsafe-forms",
     )

@@ -86,6 +86,39 @@ def test_texts_are_rewritten_and_clean_ones_left_alone(spark, no_broadcasts):
         assert (by_id[doc_id]["text"], by_id[doc_id]["spans"]) == (text, [])
 
 
+def among_others(texts):
+    """The texts, and a hundred that have only their everyday words."""
+    return list(enumerate([*texts, *(f"{n} and so on" for n in range(100))]))
+
+
+def disclosures(spark, rows):
+    return dict(revealing_terms(documents(spark, rows)).select("term", "disclosure").collect())
+
+
+def test_a_name_far_from_its_identifier_is_masked(spark):
+    filler = "and so on " * 200
+    rows = among_others(f"Quixby\n{filler}{n} qx@example.org" for n in range(3))
+    texts = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert texts == dict(among_others(f"[REMOVED]\n{filler}{n} [EMAIL]" for n in range(3)))
+
+
+def test_no_document_with_both_term_and_entity_counts_against_their_link(spark):
+    near = [f"{n} Quixby quixby@example.org" for n in range(3)]
+    far, enclosed = f"Quixby {'and so on ' * 4}quixby@example.org", "so quixby@example.org"
+    rows = among_others([*near, far, enclosed])
+    assert disclosures(spark, [*rows, rows[0]]) == {"quixby": pytest.approx(1)}
+
+
+def test_terms_are_judged_against_each_entity_of_a_document(spark):
+    filler = "and so on " * 10
+    texts = [f"Quixby Halvesson {filler}{n} qx@example.org" for n in range(12)]
+    texts[:2] = [f"Jorvik {text} 192.0.2.7" for text in texts[:2]]
+    rows = among_others([*texts, "Quixby Halvesson", "Halvesson"])
+    found = disclosures(spark, [(n, f"{text} all@example.org") for n, text in rows])
+    # log(114 / 13) / log(114 / 12); with 14 documents, Halvesson is just under the threshold.
+    assert found == pytest.approx({"quixby": 0.96445, "jorvik": 1}, abs=1e-5)
+
+
 def test_an_entity_of_every_document_has_no_information_to_disclose(spark):
     docs = documents(spark, [(0, "mail me a@b.c"), (1, "mail you a@b.c")])
     assert sorted(row.text for row in sanitise(docs).collect()) == [
