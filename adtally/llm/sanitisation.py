@@ -6,8 +6,6 @@ it, and PMI / IC is the term's *disclosure*: 1 if it never occurs without the en
 nothing about it. All probabilities are shares of the corpus's documents.
 """
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 import regex
@@ -27,7 +25,6 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 _STRINGS = pa.list_(pa.string())
-_MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "context": _STRINGS}))
 
 
 def _free_words(text: str, spans: list[Span]) -> list[tuple[int, int]]:
@@ -40,8 +37,8 @@ def _free_words(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     return [(start, end) for start, end in words if before[start] == before[end]]
 
 
-def _identified(docs: DataFrame, context_words: int) -> DataFrame:
-    """Per row with an identifier: its ``key``, one of the ``mentions`` per entity, and its words.
+def _identified(docs: DataFrame) -> DataFrame:
+    """Per row with an identifier: its ``key``, ``text_hash``, distinct ``entities`` and words.
 
     Words that stand only inside identifiers are ``enclosed``, and all others are ``free``.
     """
@@ -50,23 +47,17 @@ def _identified(docs: DataFrame, context_words: int) -> DataFrame:
         found = [None] * len(texts)
         for row, spans in find_identifiers(texts).items():
             text = texts[row].as_py()
-            words = _free_words(text, spans)
-            mentions = {}
-            for span in spans:
-                place = bisect_left(words, (span.start, span.end))
-                near = words[max(place - context_words, 0) : place + context_words]
-                mentions.setdefault(entity_of(text, span), []).extend(text[a:b] for a, b in near)
-            free = {text[start:end] for start, end in words}
-            found[row] = list(mentions.items()), sorted(set(regex.findall(TERM, text)) - free)
-        return pa.array(found, pa.struct({"mentions": _MENTIONS, "enclosed": _STRINGS}))
-
-    mentions = "ARRAY<STRUCT<entity: STRING, context: ARRAY<STRING>>>"
-    found = map_texts(find, f"mentions {mentions}, enclosed ARRAY<STRING>")
+            entities = {entity_of(text, span) for span in spans}
+            free = {text[start:end] for start, end in _free_words(text, spans)}
+            found[row] = sorted(entities), sorted(set(regex.findall(TERM, text)) - free)
+        return pa.array(found, pa.struct({"entities": _STRINGS, "enclosed": _STRINGS}))
+
+    found = map_texts(find, "entities ARRAY<STRING>, enclosed ARRAY<STRING>")
     free = F.array_except(_written_words(), "found.enclosed")
     return (
         docs.select("doc_id", "text", found.alias("found"))
         .where("found IS NOT NULL")
-        .select(doc_key(), "found.*", free.alias("free"))
+        .select(doc_key(), F.xxhash64("text").alias("text_hash"), "found.*", free.alias("free"))
     )
 
 
@@ -117,27 +108,25 @@ def _disclosure(together: Column, total: int) -> Column:
     return F.try_divide(information + F.log(together / F.col("form_docs")), information)
 
 
-def revealing_terms(
-    docs: DataFrame, max_disclosure: float = 0.95, context_words: int = 10, min_contexts: int = 2
-) -> DataFrame:
+def revealing_terms(docs: DataFrame, max_disclosure: float = 0.95, min_texts: int = 2) -> DataFrame:
     """Each ``term`` whose ``disclosure`` of some entity is too high, with its ``stem_length``.
 
-    A term occurs *with* an entity if one document has both, however far apart. The documents in
-    which it does so outside an identifier have to show the entity in ``min_contexts`` different
-    surroundings of ``context_words`` a side, so that one passage and its copies prove nothing.
+    A term occurs *with* an entity if one document has both, however far apart. It has to do so,
+    outside any identifier, in ``min_texts`` different texts: in a single text and its exact copies,
+    every word that no other document has would seem to disclose the entity.
     ``stem_length`` is that of the longest generalisation that is safe for all entities, or 0.
     """
     total = docs.count()
-    identified = materialize(_identified(docs, context_words), "identified")
+    identified = materialize(_identified(docs), "identified")
     mentions = (
-        identified.select("key", F.inline("mentions"))
-        .groupBy("key", "entity", F.xxhash64("context").alias("context"))
+        identified.select("key", "text_hash", F.explode("entities").alias("entity"))
+        .groupBy("key", "text_hash", "entity")
         .agg(F.count("*").alias("copies"))
     )
     entities = (
         mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("entity_docs"), F.expr("count(DISTINCT context) AS seen"))
-        .where((F.col("seen") >= min_contexts) & (F.col("entity_docs") < total))
+        .agg(F.sum("copies").alias("entity_docs"), F.expr("count(DISTINCT text_hash) AS seen"))
+        .where((F.col("seen") >= min_texts) & (F.col("entity_docs") < total))
         .drop("seen")
     )
     mentions = materialize(lookup(mentions, entities, ["entity"], "inner"), "mentions")
@@ -153,13 +142,13 @@ def revealing_terms(
     may_reveal = _disclosure(F.least("entity_docs", "form_docs"), total) > max_disclosure
     counted = lookup(lookup(forms, form_counts, ["form"], "inner"), commonest, ["key"], "inner")
     suspects = counted.where(may_reveal).drop("entity_docs").distinct()
-    seen = F.expr("count(DISTINCT IF(is_free, context, NULL)) AS seen")
+    seen = F.expr("count(DISTINCT IF(is_free, text_hash, NULL)) AS seen")
     unsafe = materialize(
         suspects.join(mentions, "key")
         .where(may_reveal)
         .groupBy("entity", "entity_docs", "form", "form_docs")
         .agg(F.sum("copies").alias("together"), seen)
-        .where(F.col("seen") >= min_contexts)
+        .where(F.col("seen") >= min_texts)
         .groupBy("form")
         .agg(F.max(_disclosure(F.col("together"), total)).alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure),

@@ -51,7 +51,10 @@ def test_long_runs_take_linear_time():
 
 
 def revealing_corpus():
-    """Two names go with one address. Only one of them has a stem that other words share."""
+    """Two names go with one address. Only one of them has a stem that other words share.
+
+    Five different texts share a passage with an IP address, and no other text has its words.
+    """
     rng = random.Random(0)
     rows = [(n, f"{prose(rng, 20)} write to the halvers") for n in range(100)]
     rows += [
@@ -65,9 +68,15 @@ def revealing_corpus():
 
 def test_only_terms_that_disclose_an_entity_are_revealing(spark):
     terms = revealing_terms(documents(spark, revealing_corpus())).collect()
-    assert {(row.term, row.stem_length) for row in terms} == {("halvesson", 5), ("quixby", 0)}
     # log((12 / 13) / (12 / 118)) / log(118 / 12)
-    assert [row.disclosure for row in terms] == pytest.approx([0.96498] * 2, abs=1e-5)
+    nearly, fully = pytest.approx(0.96498, abs=1e-5), pytest.approx(1)
+    assert sorted((row.term, row.stem_length, row.disclosure) for row in terms) == [
+        ("copied", 0, fully),
+        ("halvesson", 5, nearly),
+        ("jorvik", 0, fully),
+        ("quixby", 0, nearly),
+        ("so", 0, fully),
+    ]
 
 
 def test_texts_are_rewritten_and_clean_ones_left_alone(spark, no_broadcasts):
@@ -78,7 +87,7 @@ def test_texts_are_rewritten_and_clean_ones_left_alone(spark, no_broadcasts):
     by_id = {row["doc_id"]: row for row in result}
     assert by_id[120]["text"] == "Ask [REMOVED] and Halve*."
     assert "write to Halve* [REMOVED] [EMAIL] " in by_id[100]["text"]
-    assert by_id[130]["text"].endswith("copied Jorvik [IP]")
+    assert by_id[130]["text"] == f"0. {'[REMOVED] ' * 12}[IP]"
     assert by_id[300]["text"] == "\U0001f600 [PHONE]!"
     spans = [tuple(span.values()) for span in by_id[300]["spans"] + by_id[120]["spans"]]
     assert spans == [("phone", 2, 18), ("card", 3, 18), ("removed", 4, 10), ("generalised", 15, 24)]
@@ -119,6 +128,17 @@ def test_terms_are_judged_against_each_entity_of_a_document(spark):
     assert found == pytest.approx({"quixby": 0.96445, "jorvik": 1}, abs=1e-5)
 
 
+def test_a_passage_that_different_documents_share_counts_in_each(spark):
+    passage = f"{'and so on ' * 4}Jorvik 192.0.2.7"
+    rows = among_others(f"{prose(random.Random(n), 10)} {passage}" for n in range(2))
+    assert disclosures(spark, rows) == {"jorvik": pytest.approx(1)}
+
+
+def test_one_text_and_its_exact_copies_prove_nothing(spark):
+    copied = f"Jorvik 192.0.2.7 {'and so on ' * 8}Jorvik 192.0.2.7"
+    assert disclosures(spark, among_others([*[copied] * 30, "so 192.0.2.7"])) == {}
+
+
 def test_an_entity_of_every_document_has_no_information_to_disclose(spark):
     docs = documents(spark, [(0, "mail me a@b.c"), (1, "mail you a@b.c")])
     assert sorted(row.text for row in sanitise(docs).collect()) == [
