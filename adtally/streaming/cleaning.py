stream_event_time_ctr: sum windows before copying them

Symptom: Every pane was copied into its 12 windows, and the copies were shuffled, summed again, cached and scanned twice.
Evidence: On 2.1 million events, the copies were 16.2 of 20.0 million shuffled rows and 287 of 438 shuffled MB, and their stage had the largest task, at 138 MB.
Fix: A pane adds its counts where its windows begin and takes them away after them. A running sum per ad and short stretch of time gives the totals, which become single windows only as they are written.
Effect: at 1 GB of input CPU 940 -> 702 s, shuffle 3.87 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 5.88 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 419 -> 103 MB; at 6 GB of input CPU 2583 -> 1894 s, shuffle 14.26 -> 8.89 GB, spill 0.86 -> 0.00 GB, read 33.79 -> 32.16 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 738 -> 104 MB; with hot keys, at 1 GB of input CPU 861 -> 739 s, shuffle 3.53 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 5.62 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 386 -> 103 MB.

@@ -30,6 +30,8 @@ from adtally.streaming.runner import DEFAULT_LATENESS, Run, run_batches, state_t
 RESEND_SECONDS = 10
 # How long after its end a window still takes rows in.
 GRACE_SECONDS = 20
+# An ad's windows are summed in stretches of this many window lengths, so no ad is tied to one task.
+STRETCH_LENGTHS = 5
 
 _MINUTES_SCHEMA = (
     "ad_id STRING, minute_start TIMESTAMP, impressions BIGINT, clicks BIGINT, "
@@ -96,6 +98,37 @@ def stream_dedup_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_deduplicated_ctr(replay.stream(), scratch_path(spark, "dedup-ctr"), replay.run)
 
 
+def _window_spans(panes: DataFrame, windows: Windows) -> DataFrame:
+    """The counts of an ad's windows, in one row for consecutive windows that hold the same panes.
+
+    A pane, like a span, stands for the windows from ``first_open`` to the last that holds its
+    ``ts``. It adds its counts where those begin and takes them away after them, so a running sum
+    gives the totals from two rows per pane and stretch, however many windows overlap.
+    """
+    counts, keys = ("impressions", "clicks"), ("ad_id", "stretch")
+    first, last = F.col("first_open"), windows.last_number("ts")
+    per_stretch = STRETCH_LENGTHS * windows.length // windows.slide
+    stretches = F.sequence(F.floor(first / per_stretch), F.floor(last / per_stretch))
+    stretch_start = F.col("stretch") * per_stretch
+    changes = (
+        panes.where(first <= last)
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("enters", F.greatest(first, stretch_start))
+        .withColumn("leaves", F.least(last + 1, stretch_start + per_stretch))
+        .selectExpr(*keys, *counts, "stack(2, enters, 1, leaves, -1) AS (first_open, sign)")
+        .select(*keys, "first_open", *(F.expr(f"sign * {name} AS {name}") for name in counts))
+        # One shuffle serves both the aggregate and the running sum.
+        .repartition(*keys)
+        .groupBy(*keys, "first_open")
+        .agg(*sums(*counts))
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first_open")
+    last_start = F.timestamp_seconds((F.lead("first_open").over(in_order) - 1) * windows.slide)
+    totals = (F.sum(name).over(in_order).alias(name) for name in counts)
+    spans = changes.select("ad_id", "first_open", last_start.alias("ts"), *totals)
+    return spans.where("impressions + clicks > 0")
+
+
 def run_event_time_ctr(
     history: DataFrame,
     output: str,
@@ -111,26 +144,34 @@ def run_event_time_ctr(
     that missed any of their windows also go to ``output/late``. ``lateness`` is how far the
     stream itself may be out of arrival order. Windows wait in ``output/open`` until they close.
     """
-    spark, window = history.sparkSession, ["window_start", "window_end", "ad_id"]
+    spark = history.sparkSession
     table = VersionedTable(spark, f"{output}/windows", WINDOWED_CTR_SCHEMA)
     still_open = state_table(spark, f"{output}/open", WINDOWED_CTR_SCHEMA)
     late = VersionedTable(spark, f"{output}/late", AD_EVENTS.schema)
 
+    def each_window(spans: DataFrame) -> DataFrame:
+        return spread_over_windows(spans, windows, F.col("first_open"), windows.last_number("ts"))
+
     def count(batch: DataFrame, batch_id: int) -> None:
         since = (still_open.latest_note(batch_id) or {}).get("closed_until", BEGINNING)
         until = max(since, time_span(batch, "arrived_at")[1] - micros(grace + lateness))
         in_time = windows.first_number(shifted("arrived_at", -grace))
-        first_open = F.greatest(in_time, F.lit(windows.last_closed(since) + 1))
+        unpublished = F.lit(windows.last_closed(since) + 1)
+        first_open = F.greatest(windows.first_number("ts"), in_time, unpublished)
         rows = countable_rows(batch).withColumn("first_open", first_open)
         pane = period_start("ts", windows.pane).alias("ts")
         panes = rows.groupBy("ad_id", "first_open", pane).agg(*kind_counts())
-        added = spread_over_windows(panes, windows, F.col("first_open"), windows.last_number("ts"))
-        held = added.unionByName(still_open.read_latest(batch_id), allowMissingColumns=True)
+        # A waiting window joins in as a pane that counts in that window alone.
+        waiting = still_open.read_latest(batch_id).withColumnRenamed("window_start", "ts")
+        waiting = waiting.withColumn("first_open", windows.last_number("ts"))
+        held = panes.unionByName(waiting.select(*panes.columns))
 
         has_closed = F.col("window_end") <= instant(until)
-        with cached(held.groupBy(*window).agg(*sums("impressions", "clicks"))) as totals:
-            table.write(batch_id, rates_of_shown(totals.where(has_closed)))
-            still_open.write(batch_id, totals.where(~has_closed).select("*", count_ctr()))
+        ends_open = windows.last_number("ts") > windows.last_closed(until)
+        with cached(_window_spans(held, windows)) as spans:
+            table.write(batch_id, rates_of_shown(each_window(spans).where(has_closed)))
+            unfinished = each_window(spans.where(ends_open)).where(~has_closed)
+            still_open.write(batch_id, unfinished.select("*", count_ctr()))
         still_open.write_note(batch_id, {"closed_until": until})
         missed_some = rows.where(F.col("first_open") > windows.first_number("ts"))
         late.write(batch_id, missed_some.select("*", kind_name()))
